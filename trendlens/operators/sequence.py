@@ -1,29 +1,44 @@
-"""Numbering rows within a group without gathering the group into one task."""
+"""Running totals and row numbers within a group, without gathering a group into one task.
+
+A group is split into blocks of consecutive integer order values.  Each block
+is summed on its own (a small window over at most ``block_size`` distinct
+order values), and offset by the totals of the group's earlier blocks, which
+come from a small per-block table.  A group holding a third of all rows is
+therefore still spread over many tasks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK_SIZE = 4096
+
+
+def _over(group_cols: list[str]) -> Window:
+    return Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
+
+
+def running_sum_within(df: DataFrame, group_cols: list[str], order_col: str, value_col: str, out_col: str,
+                       block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add the running sum of ``value_col`` over rows of the group up to and including this one,
+    in ascending integer ``order_col`` (ties are summed in an arbitrary order)."""
+    blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
+    sizes = blocked.groupBy(*group_cols, "_block").agg(F.sum(value_col).alias("_block_sum"))
+    before = _over(group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_block_sum").over(before), F.lit(0)))
+                    .drop("_block_sum"))
+    inner = (Window.partitionBy(*group_cols, "_block").orderBy(order_col)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = blocked.withColumn("_inner", F.sum(value_col).over(inner))
+    return (summed.join(offsets, on=[*group_cols, "_block"], how="inner")
+                  .withColumn(out_col, F.col("_offset") + F.col("_inner"))
+                  .drop("_block", "_offset", "_inner"))
+
 
 def ordinal_within(df: DataFrame, group_cols: list[str], order_col: str, out_col: str,
-                   block_size: int = 4096) -> DataFrame:
-    """Number the rows of each group 1, 2, 3 by an integer ``order_col``.
-
-    A group is split into blocks of ``block_size`` consecutive order values.
-    Rows are numbered inside their block, and each block is offset by the rows
-    of the group's earlier blocks, found from a small per-block count table.
-    No task ever holds more than one block of one group, so a group holding a
-    third of all rows is still spread over many tasks.  Ties in ``order_col``
-    are numbered in an arbitrary order.
-    """
-    block = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
-    blocked = df.withColumn("_block", block)
-    sizes = blocked.groupBy(*group_cols, "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
-    inner = Window.partitionBy(*group_cols, "_block").orderBy(order_col)
-    numbered = blocked.withColumn("_inner", F.row_number().over(inner))
-    return (numbered.join(offsets, on=[*group_cols, "_block"], how="inner")
-                    .withColumn(out_col, (F.col("_offset") + F.col("_inner")).cast("long"))
-                    .drop("_block", "_offset", "_inner"))
+                   block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Number the rows of each group 1, 2, 3 by ascending integer ``order_col``."""
+    ones = df.withColumn("_one", F.lit(1).cast("long"))
+    out = running_sum_within(ones, group_cols, order_col, "_one", out_col, block_size)
+    return out.withColumn(out_col, F.col(out_col).cast("long")).drop("_one")
