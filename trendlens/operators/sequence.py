@@ -19,23 +19,36 @@ def _over(group_cols: list[str]) -> Window:
     return Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
 
 
-def running_sum_within(df: DataFrame, group_cols: list[str], order_col: str, value_col: str, out_col: str,
-                       block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Add the running sum of ``value_col`` over rows of the group up to and including this one,
-    in ascending integer ``order_col`` (ties are summed in an arbitrary order)."""
+def _running(df: DataFrame, group_cols: list[str], order_col: str, value_col: str, out_col: str,
+             block_size: int, agg, combine) -> DataFrame:
     blocked = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
-    sizes = blocked.groupBy(*group_cols, "_block").agg(F.sum(value_col).alias("_block_sum"))
+    sizes = blocked.groupBy(*group_cols, "_block").agg(agg(value_col).alias("_block_total"))
     before = _over(group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_block_sum").over(before), F.lit(0)))
-                    .drop("_block_sum"))
+    offsets = (sizes.withColumn("_offset", agg("_block_total").over(before)).drop("_block_total"))
     inner = (Window.partitionBy(*group_cols, "_block").orderBy(order_col)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = blocked.withColumn("_inner", F.sum(value_col).over(inner))
+    summed = blocked.withColumn("_inner", agg(value_col).over(inner))
     return (summed.join(offsets, on=[*group_cols, "_block"], how="inner")
-                  .withColumn(out_col, F.col("_offset") + F.col("_inner"))
+                  .withColumn(out_col, combine(F.col("_offset"), F.col("_inner")))
                   .drop("_block", "_offset", "_inner"))
 
 
+def running_sum_within(df: DataFrame, group_cols: list[str], order_col: str, value_col: str, out_col: str,
+                       block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add the running sum of ``value_col`` over rows of the group up to and including this one,
+    in ascending integer ``order_col`` (ties are summed in an arbitrary order)."""
+    return _running(df, group_cols, order_col, value_col, out_col, block_size, F.sum,
+                    lambda before, inner: F.coalesce(before, F.lit(0)) + inner)
+
+
+def running_max_within(df: DataFrame, group_cols: list[str], order_col: str, value_col: str, out_col: str,
+                       block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add the greatest ``value_col`` over rows of the group up to and including this one,
+    in ascending integer ``order_col``; nulls are skipped."""
+    return _running(df, group_cols, order_col, value_col, out_col, block_size, F.max,
+                    lambda before, inner: F.greatest(before, inner))
+
+
 def ordinal_within(df: DataFrame, group_cols: list[str], order_col: str, out_col: str,
                    block_size: int = BLOCK_SIZE) -> DataFrame:
     """Number the rows of each group 1, 2, 3 by ascending integer ``order_col``."""

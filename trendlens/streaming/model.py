@@ -1,0 +1,102 @@
+"""Exact batch evaluation of the streaming jobs' micro-batch semantics over a recorded topic.
+
+Replaying hours of a topic through a live query costs one trigger per 10-second
+interval, each with fixed scheduling and state-store overhead.  What the
+stream computes, though, is a pure function of the recording and its
+micro-batch boundaries (``replay``), so it can be evaluated as ordinary
+distributed batch jobs:
+
+* Batch ``b`` drops an (event, window) pair when the window ends at or before
+  its watermark: the latest event time of batches up to ``b - 2`` minus the
+  delay (Spark filters late rows with the watermark the previous batch ran
+  with, which the batch before that produced).
+* A group's final running total is the number of pairs that were kept.
+* The running total of a group after batch ``b`` is the kept pairs of batches
+  up to ``b``.
+
+All per-batch tables here have one row per micro-batch (bounded by the
+recording's length, not its volume) and are numbered and scanned with the
+blocked running operators, never gathered into one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trendlens.functions.times import duration_micros, epoch_micros
+from trendlens.operators.sequence import running_max_within
+from trendlens.streaming.replay import batch_ids, with_bucket
+
+SIZE = "5 minutes"
+SLIDE = "1 minute"
+DELAY = "30 seconds"
+
+
+def bucketed_events(decoded: DataFrame) -> DataFrame:
+    """Decoded messages (with broker ``timestamp``... renamed ``broker_ts``) -> bucket and batch id."""
+    b = with_bucket(decoded, ts_col="broker_ts")
+    return b.join(batch_ids(b), on="bucket")
+
+
+def watermarks(events: DataFrame, delay: str = DELAY) -> DataFrame:
+    """Per micro-batch: ``batch_id``, ``bucket``, ``clock_us`` and the late-row watermark ``wm_us``.
+
+    ``wm_us`` is null until some batch two or more before has an event time.
+    """
+    per_batch = events.groupBy("batch_id", "bucket", "clock_us").agg(
+        F.max(epoch_micros("event_time")).alias("_max_us"))
+    running = running_max_within(per_batch, [], "batch_id", "_max_us", "_seen_us")
+    shifted = running.select((F.col("batch_id") + 2).alias("batch_id"),
+                             (F.col("_seen_us") - F.lit(duration_micros(delay))).alias("wm_us"))
+    return per_batch.drop("_max_us").join(shifted, on="batch_id", how="left")
+
+
+def window_pairs(events: DataFrame, keys: list[str], wms: DataFrame, size: str = SIZE,
+                 slide: str = SLIDE) -> DataFrame:
+    """(batch, window, keys) -> ``pairs`` (all event-window pairs) and ``kept`` (pairs the watermark let in).
+
+    Events are first counted per (batch, slide-long pane, keys); only those
+    counts are fanned out to the windows each pane belongs to.
+    """
+    size_us, slide_us = duration_micros(size), duration_micros(slide)
+    n = size_us // slide_us
+    t = epoch_micros("event_time")
+    panes = (events.where(F.col("event_time").isNotNull())
+                   .groupBy("batch_id", (t - F.pmod(t, F.lit(slide_us))).alias("_pane"), *keys)
+                   .agg(F.count(F.lit(1)).alias("_n")))
+    starts = F.array(*[F.col("_pane") - F.lit(i * slide_us) for i in range(n)])
+    fanned = (panes.join(wms.select("batch_id", "wm_us"), on="batch_id")
+                   .select("batch_id", *keys, "_n", "wm_us", F.explode(starts).alias("window_start_us")))
+    keep = F.col("wm_us").isNull() | (F.col("window_start_us") + F.lit(size_us) > F.col("wm_us"))
+    return (fanned.groupBy("batch_id", "window_start_us", *keys)
+                  .agg(F.sum("_n").alias("pairs"), F.sum(F.when(keep, F.col("_n")).otherwise(0)).alias("kept")))
+
+
+def final_counts(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (window, keys): ``batch_count`` (every pair) and ``stream_count`` (kept pairs)."""
+    return pairs.groupBy("window_start_us", *keys).agg(
+        F.sum("pairs").alias("batch_count"), F.sum("kept").alias("stream_count"))
+
+
+def late_profile(events: DataFrame, wms: DataFrame, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
+    """Per micro-batch: watermark, input rows, timed rows, dropped (event, window) pairs and late events.
+
+    An event's dropped windows follow from arithmetic: its windows end at its
+    pane end plus 0..n-1 slides, and those ending at or before the watermark
+    are dropped.
+    """
+    size_us, slide_us = duration_micros(size), duration_micros(slide)
+    n = size_us // slide_us
+    t = epoch_micros("event_time")
+    first_end = t - F.pmod(t, F.lit(slide_us)) + F.lit(slide_us)
+    reach = F.floor((F.col("wm_us") - first_end) / F.lit(slide_us)) + 1
+    dropped = F.when(F.col("event_time").isNull() | F.col("wm_us").isNull(), F.lit(0)).otherwise(
+        F.least(F.greatest(reach, F.lit(0)), F.lit(n)))
+    per_event = events.join(wms.select("batch_id", "wm_us"), on="batch_id").withColumn("_dropped", dropped)
+    agg = per_event.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count("event_time").alias("timed_rows"),
+        F.sum("_dropped").cast("long").alias("dropped_pairs"),
+        F.count(F.when(F.col("_dropped") > 0, 1)).alias("late_events"))
+    return agg.join(wms.select("batch_id", "wm_us"), on="batch_id")
