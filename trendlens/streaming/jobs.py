@@ -38,6 +38,13 @@ TRIGGER = "10 seconds"
 
 
 def _start(writer, trigger: str | None, available_now: bool, timeout: float | None) -> StreamingQuery:
+    """Start a query with one micro-batch per trigger that has data.
+
+    Extra no-data batches (run when only the watermark moved) are turned off,
+    so batch ids count the triggers that received data and the late-row
+    watermark of batch ``b`` comes from the data of batches up to ``b - 2``.
+    """
+    SparkSession.getActiveSession().conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:
