@@ -1,4 +1,10 @@
-"""Latency and throughput of micro-batches: exact and sketched percentiles, rounded as logged."""
+"""Latency and throughput of micro-batches: exact and sketched percentiles, rounded as logged.
+
+Exact figures are computed from a latency histogram - counts per (group,
+latency) - which a map-side-combined aggregate builds in one pass.  Record
+counts, means and percentiles all follow from it, so raw rows are read once
+and no group's raw values ever meet in one task.
+"""
 
 from __future__ import annotations
 
@@ -14,29 +20,33 @@ def latency_ms(clock_us: Column, sent: Column) -> Column:
     return F.floor((clock_us - F.unix_micros(sent)) / F.lit(1000)).cast("long")
 
 
-def exact_percentiles(values: DataFrame, group_cols: list[str], value_col: str,
-                      percents=(95, 99)) -> DataFrame:
-    """Per group, the smallest value with at least p% of the group's values at or below it.
+def latency_histogram(latencies: DataFrame, group_cols: list[str], latency_col: str = "latency_ms") -> DataFrame:
+    """Records per (group, latency); null latencies form their own row."""
+    return latencies.groupBy(*group_cols, latency_col).agg(F.count(F.lit(1)).alias("records"))
+
+
+def histogram_percentiles(hist: DataFrame, group_cols: list[str], latency_col: str = "latency_ms",
+                          percents=(95, 99)) -> DataFrame:
+    """Per group, the smallest positive latency with at least p% of positive latencies at or below it.
 
-    Values are first counted per (group, value) - a map-side-combined histogram
-    - and the histogram's running counts come from ``running_sum_within``, so a
-    group's raw values never meet in one task.  Result columns are ``p<p>``.
+    Running counts over the histogram come from ``running_sum_within``.  Result
+    columns are ``p<p>``.
     """
-    keyed = values if group_cols else values.withColumn("_all", F.lit(0))
+    keyed = hist if group_cols else hist.withColumn("_all", F.lit(0))
     groups = group_cols or ["_all"]
-    hist = keyed.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_sum_within(hist, groups, value_col, "_c", "_cum")
-    totals = hist.groupBy(*groups).agg(F.sum("_c").alias("_tot"))
+    pos = keyed.where(F.col(latency_col) > 0)
+    cum = running_sum_within(pos, groups, latency_col, "records", "_cum")
+    totals = pos.groupBy(*groups).agg(F.sum("records").alias("_tot"))
     joined = cum.join(totals if group_cols else F.broadcast(totals), on=groups)
-    picks = [F.min(F.when(F.col("_cum") * 100 >= F.col("_tot") * p, F.col(value_col))).alias(f"p{p}")
+    picks = [F.min(F.when(F.col("_cum") * 100 >= F.col("_tot") * p, F.col(latency_col))).alias(f"p{p}")
              for p in percents]
     out = joined.groupBy(*groups).agg(*picks)
     return out if group_cols else out.drop("_all")
 
 
-def batch_figures(latencies: DataFrame, group_cols: list[str], latency_col: str = "latency_ms",
-                  interval_sec: int = 10) -> DataFrame:
-    """Per micro-batch: record count, positive count, mean positive latency and throughput.
+def histogram_figures(hist: DataFrame, group_cols: list[str], latency_col: str = "latency_ms",
+                      interval_sec: int = 10) -> DataFrame:
+    """Per group: record count, positive count, mean positive latency and throughput.
 
     ``record_count`` counts every record (also null or non-positive latency);
     the mean is over positive latencies, rounded half-even to 2 decimals from the
@@ -45,15 +55,27 @@ def batch_figures(latencies: DataFrame, group_cols: list[str], latency_col: str
     """
     lat = F.col(latency_col)
     pos = lat > 0
-    agg = latencies.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("record_count"),
-        F.count(F.when(pos, 1)).alias("positive_count"),
-        F.sum(F.when(pos, lat)).alias("_pos_sum"))
+    agg = hist.groupBy(*group_cols).agg(
+        F.sum("records").alias("record_count"),
+        F.sum(F.when(pos, F.col("records")).otherwise(0)).alias("positive_count"),
+        F.sum(F.when(pos, lat * F.col("records"))).alias("_pos_sum"))
     return (agg.withColumn("avg_latency_ms", div_round_half_even(F.col("_pos_sum"), F.col("positive_count"), 2))
                .withColumn("throughput", div_round_half_even(F.col("record_count"), interval_sec, 0).cast("long"))
                .drop("_pos_sum"))
 
 
+def exact_percentiles(values: DataFrame, group_cols: list[str], value_col: str, percents=(95, 99)) -> DataFrame:
+    """Per group, exact percentiles of the positive values (see ``histogram_percentiles``)."""
+    return histogram_percentiles(latency_histogram(values, group_cols, value_col), group_cols, value_col, percents)
+
+
+def batch_figures(latencies: DataFrame, group_cols: list[str], latency_col: str = "latency_ms",
+                  interval_sec: int = 10) -> DataFrame:
+    """Per group figures from raw latencies (see ``histogram_figures``)."""
+    return histogram_figures(latency_histogram(latencies, group_cols, latency_col), group_cols, latency_col,
+                             interval_sec)
+
+
 def sketched_percentiles(latencies: DataFrame, group_cols: list[str], latency_col: str = "latency_ms",
                          accuracy: int = 10_000) -> DataFrame:
     """Per group, P95 and P99 of positive latencies from one quantile sketch.

@@ -62,14 +62,18 @@ def sliding_counts(df: DataFrame, time_col: str, keys, size: str = "5 minutes",
     if size_us % slide_us == 0:
         n = size_us // slide_us
         t = epoch_micros(time_col)
-        panes = (df.where(F.col(time_col).isNotNull())
-                   .groupBy((t - F.pmod(t, F.lit(slide_us))).alias("_pane"), *keys)
+        # Rows without a time form one null pane that is dropped only after the windows are
+        # fanned out: a filter any earlier would be pushed below the count and parse every
+        # row's time twice.
+        panes = (df.groupBy((t - F.pmod(t, F.lit(slide_us))).alias("_pane"), *keys)
                    .agg(F.count(F.lit(1)).alias("_n")))
         if n == 1:
-            counted = panes.withColumnRenamed("_pane", "_ws").withColumnRenamed("_n", count_col)
+            counted = (panes.withColumnRenamed("_pane", "_ws").withColumnRenamed("_n", count_col)
+                            .where(F.col("_ws").isNotNull()))
         else:
             starts = F.array(*[F.col("_pane") - F.lit(i * slide_us) for i in range(n)])
             counted = (panes.select(*key_names, "_n", F.explode(starts).alias("_ws"))
+                            .where(F.col("_ws").isNotNull())
                             .groupBy("_ws", *key_names)
                             .agg(F.sum("_n").alias(count_col)))
     else:

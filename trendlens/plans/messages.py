@@ -9,16 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trendlens.functions.codec import decode_payload
 from trendlens.functions.times import parse_wire_time
-from trendlens.operators.latency import batch_figures, exact_percentiles, latency_ms, sketched_percentiles
+from trendlens.operators.latency import (
+    histogram_figures,
+    histogram_percentiles,
+    latency_histogram,
+    latency_ms,
+    sketched_percentiles,
+)
 from trendlens.operators.sequence import ordinal_within
 from trendlens.plans.common import load, wire_time_sql
 from trendlens.schemas import BROWSE_TOPIC, SEARCH_TOPIC
 from trendlens.sources.messages import decode_browse, decode_search
 from trendlens.streaming.replay import batch_ids, with_bucket
-from pyspark.sql.types import StringType, StructField, StructType
 
 SEND_TIME_ONLY = StructType([StructField("producer_timestamp", StringType(), True)])
 
@@ -62,11 +68,14 @@ def latency_log(latencies: DataFrame, interval_sec: int = 10) -> DataFrame:
 
     One line per micro-batch with a positive latency: batch id, ordinal of the
     written line, record count, mean/P95/P99 of positive latencies,
-    throughput and the batch clock in epoch seconds.
+    throughput and the batch clock in epoch seconds.  Records are first
+    reduced to a histogram per (bucket, latency), checkpointed, and every
+    figure is derived from it.
     """
-    figures = batch_figures(latencies, ["bucket", "clock_us"], interval_sec=interval_sec)
-    ids = batch_ids(latencies)
-    pct = exact_percentiles(latencies.where(F.col("latency_ms") > 0), ["bucket"], "latency_ms")
+    hist = latency_histogram(latencies, ["bucket", "clock_us"]).checkpoint(eager=True)
+    figures = histogram_figures(hist, ["bucket", "clock_us"], interval_sec=interval_sec)
+    ids = batch_ids(hist)
+    pct = histogram_percentiles(hist, ["bucket"])
     lines = (figures.join(ids, on="bucket").where(F.col("positive_count") > 0)
                     .join(pct, on="bucket"))
     numbered = ordinal_within(lines, [], "batch_id", "batch_num")
@@ -93,11 +102,15 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True latency percentiles over the whole browse run, not means of per-batch figures."""
-    lat = browse_latencies(_messages(spark, data_dir))
-    figures = batch_figures(lat.withColumn("_run", F.lit(0)), ["_run"])
-    pct = exact_percentiles(lat.where(F.col("latency_ms") > 0).withColumn("_run", F.lit(0)), ["_run"],
-                            "latency_ms")
+    """True latency percentiles over the whole browse run, not means of per-batch figures.
+
+    Per-batch clocks give each record its latency; the run's histogram (one
+    row per distinct latency) then yields the exact figures.
+    """
+    lat = browse_latencies(_messages(spark, data_dir)).withColumn("_run", F.lit(0))
+    hist = latency_histogram(lat, ["_run"]).checkpoint(eager=True)
+    figures = histogram_figures(hist, ["_run"])
+    pct = histogram_percentiles(hist, ["_run"])
     return figures.join(pct, on="_run", how="left").select(
         "record_count", "positive_count", "avg_latency_ms",
         F.col("p95").cast("double").alias("p95_latency_ms"),

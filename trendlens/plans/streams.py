@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.functions.times import duration_micros, epoch_micros, from_epoch_micros
+from trendlens.functions.times import duration_micros, from_epoch_micros
 from trendlens.operators.ranking import leaderboard_order, top_n, top_n_per_group
-from trendlens.operators.sequence import running_max_within
 from trendlens.operators.shares import share_within
 from trendlens.operators.windows import window_columns
 from trendlens.plans.common import load
 from trendlens.plans.messages import browse_latencies, latency_log
-from trendlens.schemas import BROWSE_TOPIC, SEARCH_TOPIC
+from trendlens.schemas import BROWSE_TOPIC, METRICS_LINE, SEARCH_TOPIC
 from trendlens.session import run_folder
 from trendlens.sources.messages import decode_browse, decode_search
 from trendlens.streaming import model
@@ -33,18 +32,24 @@ def _renamed(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "topic_messages").withColumnRenamed("timestamp", "broker_ts")
 
 
-def browse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Browse-topic messages decoded, with micro-batch bucket, batch id and clock."""
-    return model.bucketed_events(decode_browse(_renamed(spark, data_dir), BROWSE_TOPIC, keep=("broker_ts",)))
+def browse_panes(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+    """Browse-topic messages decoded and counted per (micro-batch bucket, minute pane, keys).
+
+    The counts are checkpointed: every later step reads this table, so the
+    topic is scanned and its payloads parsed once.
+    """
+    decoded = decode_browse(_renamed(spark, data_dir), BROWSE_TOPIC, keep=("broker_ts",))
+    return model.pane_counts(decoded, keys).checkpoint(eager=True)
 
 
-def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search-topic messages decoded, with micro-batch bucket, batch id and clock."""
-    return model.bucketed_events(decode_search(_renamed(spark, data_dir), SEARCH_TOPIC, keep=("broker_ts",)))
+def search_panes(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+    """Search-topic messages decoded and counted per (micro-batch bucket, minute pane, keys)."""
+    decoded = decode_search(_renamed(spark, data_dir), SEARCH_TOPIC, keep=("broker_ts",))
+    return model.pane_counts(decoded, keys).checkpoint(eager=True)
 
 
-def _stream_counts(events: DataFrame, keys: list[str], count_col: str) -> DataFrame:
-    counts = model.final_counts(model.window_pairs(events, keys, model.watermarks(events)), keys)
+def _stream_counts(panes: DataFrame, keys: list[str], count_col: str) -> DataFrame:
+    counts = model.final_counts(model.window_pairs(panes, keys, model.watermarks(panes)), keys)
     return (counts.where(F.col("stream_count") > 0)
                   .select(*window_columns(F.col("window_start_us"), model.SIZE), *keys,
                           F.col("stream_count").alias(count_col)))
@@ -52,18 +57,19 @@ def _stream_counts(events: DataFrame, keys: list[str], count_col: str) -> DataFr
 
 def stream_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final running view counts per (sliding window, product) of the browse stream, late pairs dropped."""
-    return _stream_counts(browse_events(spark, data_dir), PRODUCT_KEYS, "view_count")
+    return _stream_counts(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count")
 
 
 def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final running search counts per (sliding window, keyword) of the search stream, late pairs dropped."""
-    return _stream_counts(search_events(spark, data_dir), ["keyword"], "search_count")
+    return _stream_counts(search_panes(spark, data_dir, ["keyword"]), ["keyword"], "search_count")
 
 
 def stream_keyword_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming search counts per (window, keyword, platform) and each platform's share of the
     keyword's window count."""
-    counts = _stream_counts(search_events(spark, data_dir), ["keyword", "platform"], "search_count")
+    keys = ["keyword", "platform"]
+    counts = _stream_counts(search_panes(spark, data_dir, keys), keys, "search_count")
     return share_within(counts, "search_count", ["window_start", "keyword"])
 
 
@@ -73,8 +79,8 @@ def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     Both counts come from one aggregate over the (event, window) pairs, so no
     join is needed; ``difference`` is what the watermark dropped.
     """
-    events = browse_events(spark, data_dir)
-    counts = model.final_counts(model.window_pairs(events, PRODUCT_KEYS, model.watermarks(events)), PRODUCT_KEYS)
+    panes = browse_panes(spark, data_dir, PRODUCT_KEYS)
+    counts = model.final_counts(model.window_pairs(panes, PRODUCT_KEYS, model.watermarks(panes)), PRODUCT_KEYS)
     return counts.select(
         *window_columns(F.col("window_start_us"), model.SIZE), *PRODUCT_KEYS,
         F.col("stream_count").cast("long").alias("stream_count"),
@@ -84,41 +90,44 @@ def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of the browse stream: the watermark it applies and the late pairs it drops."""
-    events = browse_events(spark, data_dir)
-    prof = model.late_profile(events, model.watermarks(events))
+    panes = browse_panes(spark, data_dir, [])
+    prof = model.late_profile(panes, model.watermarks(panes))
     return prof.select("batch_id", from_epoch_micros(F.col("wm_us")).alias("watermark"), "input_rows",
                        "timed_rows", "dropped_pairs", "late_events")
 
 
-def _last_publication(events: DataFrame) -> DataFrame:
-    """Batch id and processing clock of the last trigger that published (the last with an event time)."""
-    last = (events.where(F.col("event_time").isNotNull())
-                  .agg(F.max(F.struct("batch_id", "clock_us")).alias("_l")))
-    return last.select(F.col("_l.batch_id").alias("batch_id"),
-                       from_epoch_micros(F.col("_l.clock_us")).alias("process_time"))
-
-
-def _published_board(events: DataFrame, keys: list[str], count_col: str, trailing: bool, n: int) -> DataFrame:
-    from trendlens.plans.windowed import newest_window_board
-    board = newest_window_board(events, keys, count_col, n, trailing=trailing)
-    pub = _last_publication(events)
-    return board.join(F.broadcast(pub)).select(*keys, count_col, "window_start", "window_end", "batch_id",
-                                               "process_time")
+def _published_board(panes: DataFrame, keys: list[str], count_col: str, trailing: bool, n: int) -> DataFrame:
+    counts = model.newest_window_counts(panes, keys, trailing).withColumnRenamed("count", count_col)
+    board = top_n(counts, leaderboard_order(count_col, keys), n)
+    wms = model.watermarks(panes)
+    last = (wms.where(F.col("max_us").isNotNull())
+               .agg(F.max(F.struct("batch_id", "clock_us")).alias("_l"))
+               .select(F.col("_l.batch_id").alias("batch_id"),
+                       from_epoch_micros(F.col("_l.clock_us")).alias("process_time")))
+    return board.join(F.broadcast(last)).select(
+        *keys, F.col(count_col).cast("long").alias(count_col),
+        *window_columns(F.col("window_start_us"), model.SIZE), "batch_id", "process_time")
 
 
 def trending_products_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The last snapshot the trending-products stream publishes: top products of the newest window."""
-    return _published_board(browse_events(spark, data_dir), PRODUCT_KEYS, "view_count", False, n)
+    """The last snapshot the trending-products stream publishes: top products of the newest window.
+
+    Every trigger with an event time publishes, and the newest window can
+    never lose a late row (its end is past every watermark), so the last
+    snapshot is the board of the newest window over all messages, stamped
+    with the last trigger that had an event time.
+    """
+    return _published_board(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count", False, n)
 
 
 def trending_keywords_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The last snapshot the trending-keywords stream publishes: top keywords of the newest window."""
-    return _published_board(search_events(spark, data_dir), ["keyword"], "search_count", False, n)
+    return _published_board(search_panes(spark, data_dir, ["keyword"]), ["keyword"], "search_count", False, n)
 
 
 def trailing_products_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The last snapshot of the trailing-five-minutes products stream."""
-    return _published_board(browse_events(spark, data_dir), PRODUCT_KEYS, "view_count", True, n)
+    return _published_board(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count", True, n)
 
 
 def leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -126,18 +135,18 @@ def leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 
     For each batch with an event time, the newest window is the one holding the
     latest event time seen so far; its groups are ranked by their counts over
-    batches up to that one.  Per (window, group) running counts are kept only
-    at batches where the group changed, and each board takes, per group, the
-    latest running count at or before its batch.
+    batches up to that one (the newest window never loses a late row).  Per
+    (window, group) running counts are kept only at batches where the group
+    changed, and each board takes, per group, the latest running count at or
+    before its batch.
     """
-    events = browse_events(spark, data_dir)
-    per_batch = events.groupBy("batch_id").agg(F.max(epoch_micros("event_time")).alias("_max_us"))
-    seen = running_max_within(per_batch, [], "batch_id", "_max_us", "_seen_us")
-    boards = (seen.where(F.col("_max_us").isNotNull())
-                  .select(F.col("batch_id").alias("board_batch"),
-                          (F.col("_seen_us") - F.pmod(F.col("_seen_us"), F.lit(SLIDE_US))).alias("window_start_us")))
+    panes = browse_panes(spark, data_dir, PRODUCT_KEYS)
+    wms = model.watermarks(panes)
+    boards = (wms.where(F.col("max_us").isNotNull())
+                 .select(F.col("batch_id").alias("board_batch"),
+                         (F.col("seen_us") - F.pmod(F.col("seen_us"), F.lit(SLIDE_US))).alias("window_start_us")))
     newest = boards.select("window_start_us").distinct()
-    pairs = (model.window_pairs(events, PRODUCT_KEYS, model.watermarks(events))
+    pairs = (model.window_pairs(panes, PRODUCT_KEYS, wms)
                   .join(newest, on="window_start_us", how="left_semi"))
     w = Window.partitionBy("window_start_us", *PRODUCT_KEYS).orderBy("batch_id")
     running = (pairs.withColumn("view_count", F.sum("pairs").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -151,9 +160,9 @@ def leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10) -> Data
                          F.col("view_count").cast("long").alias("view_count"))
 
 
-def changed_groups(events: DataFrame, keys: list[str]) -> DataFrame:
+def changed_groups(panes: DataFrame, keys: list[str]) -> DataFrame:
     """Per micro-batch, the (window, keys) groups it changed, with their running totals (update mode)."""
-    pairs = model.window_pairs(events, keys, model.watermarks(events)).where(F.col("kept") > 0)
+    pairs = model.window_pairs(panes, keys, model.watermarks(panes)).where(F.col("kept") > 0)
     w = (Window.partitionBy("window_start_us", *keys).orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return pairs.withColumn("running", F.sum("kept").over(w).cast("long"))
@@ -161,7 +170,7 @@ def changed_groups(events: DataFrame, keys: list[str]) -> DataFrame:
 
 def changed_top_products_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Each trigger's ``n`` highest running window counts among product groups it changed."""
-    changed = changed_groups(browse_events(spark, data_dir), PRODUCT_KEYS)
+    changed = changed_groups(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS)
     order = leaderboard_order("running", PRODUCT_KEYS, [F.col("window_start_us").asc()])
     ranked = top_n_per_group(changed, ["batch_id"], order, n)
     return ranked.select("batch_id", "rank", *window_columns(F.col("window_start_us"), model.SIZE),
@@ -184,14 +193,13 @@ def stream_resume_products(spark: SparkSession, data_dir: str, fail_after_batch:
     greatest batch id gives the final counts, with nothing lost or doubled.
     ``k`` defaults to the middle batch.
     """
-    events = browse_events(spark, data_dir)
-    updates = changed_groups(events, PRODUCT_KEYS).select(
-        "batch_id", *window_columns(F.col("window_start_us"), model.SIZE), *PRODUCT_KEYS,
-        F.col("running").alias("view_count"))
+    changed = changed_groups(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS)
+    updates = changed.select("batch_id", *window_columns(F.col("window_start_us"), model.SIZE), *PRODUCT_KEYS,
+                             F.col("running").alias("view_count")).checkpoint(eager=True)
     path = sink_path or run_folder(spark, "product-counts-sink")
     k = fail_after_batch
     if k is None:
-        k = events.select((F.max("batch_id") / 2).cast("long")).first()[0] or 0
+        k = updates.select((F.max("batch_id") / 2).cast("long")).first()[0] or 0
     write_batch_partition(updates.where(F.col("batch_id") <= k), path)
     write_batch_partition(updates.where(F.col("batch_id") >= k), path)
     keys = ["window_start", "window_end", *PRODUCT_KEYS]
@@ -206,14 +214,13 @@ def latency_log_resume(spark: SparkSession, data_dir: str, fail_after_batch: int
     batch replaces its own line; ``batch_num`` counts written lines in batch
     order across the restart.
     """
-    lines = latency_log(browse_latencies(load(spark, data_dir, "topic_messages")))
+    lines = latency_log(browse_latencies(load(spark, data_dir, "topic_messages"))).checkpoint(eager=True)
     path = log_path or run_folder(spark, "latency-log")
     k = fail_after_batch
     if k is None:
         k = lines.select((F.max("batch_id") / 2).cast("long")).first()[0] or 0
     write_batch_partition(lines.where(F.col("batch_id") <= k), path)
     write_batch_partition(lines.where(F.col("batch_id") >= k), path)
-    from trendlens.schemas import METRICS_LINE
     return spark.read.schema(METRICS_LINE).parquet(path).select(*METRICS_LINE.fieldNames())
 
 

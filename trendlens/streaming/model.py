@@ -14,9 +14,14 @@ distributed batch jobs:
 * The running total of a group after batch ``b`` is the kept pairs of batches
   up to ``b``.
 
-All per-batch tables here have one row per micro-batch (bounded by the
-recording's length, not its volume) and are numbered and scanned with the
-blocked running operators, never gathered into one task.
+The raw messages are read once, into counts per (bucket, one-minute pane,
+keys) with the pane's latest event time.  Windows are unions of panes, so every
+later step - micro-batch numbering, watermarks, window fan-out, late-pair
+counts, newest-window boards - works on that far smaller table, and Spark
+reuses its exchange wherever the plan needs it again.  Per-batch tables have
+one row per micro-batch (bounded by the recording's length, not its volume)
+and are numbered and scanned with the blocked running operators, never
+gathered into one task.
 """
 
 from __future__ import annotations
@@ -25,52 +30,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.times import duration_micros, epoch_micros
-from trendlens.operators.sequence import running_max_within
-from trendlens.streaming.replay import batch_ids, with_bucket
+from trendlens.operators.sequence import ordinal_within, running_max_within
+from trendlens.streaming.replay import with_bucket
 
 SIZE = "5 minutes"
 SLIDE = "1 minute"
 DELAY = "30 seconds"
 
 
-def bucketed_events(decoded: DataFrame) -> DataFrame:
-    """Decoded messages (with broker ``timestamp``... renamed ``broker_ts``) -> bucket and batch id."""
-    b = with_bucket(decoded, ts_col="broker_ts")
-    return b.join(batch_ids(b), on="bucket")
+def pane_counts(decoded: DataFrame, keys: list[str], slide: str = SLIDE) -> DataFrame:
+    """Decoded messages (broker time in ``broker_ts``) -> rows per (bucket, pane, keys).
 
+    ``pane_us`` is the slide-aligned start of the event time (null without a
+    time); ``n`` counts messages and ``max_us`` is their latest event time.
+    """
+    slide_us = duration_micros(slide)
+    t = epoch_micros("event_time")
+    b = with_bucket(decoded, ts_col="broker_ts")
+    return b.groupBy("bucket", "clock_us", (t - F.pmod(t, F.lit(slide_us))).alias("pane_us"), *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.max(t).alias("max_us"))
 
-def watermarks(events: DataFrame, delay: str = DELAY) -> DataFrame:
-    """Per micro-batch: ``batch_id``, ``bucket``, ``clock_us`` and the late-row watermark ``wm_us``.
 
-    ``wm_us`` is null until some batch two or more before has an event time.
-    """
-    per_batch = events.groupBy("batch_id", "bucket", "clock_us").agg(
-        F.max(epoch_micros("event_time")).alias("_max_us"))
-    running = running_max_within(per_batch, [], "batch_id", "_max_us", "_seen_us")
-    shifted = running.select((F.col("batch_id") + 2).alias("batch_id"),
-                             (F.col("_seen_us") - F.lit(duration_micros(delay))).alias("wm_us"))
-    return per_batch.drop("_max_us").join(shifted, on="batch_id", how="left")
+def watermarks(panes: DataFrame, delay: str = DELAY) -> DataFrame:
+    """Per micro-batch: ``bucket, clock_us, batch_id``, its latest event time ``max_us``, the latest
+    so far ``seen_us``, and the late-row watermark ``wm_us`` (null until a batch two or more
+    before has an event time)."""
+    per_bucket = panes.groupBy("bucket", "clock_us").agg(F.max("max_us").alias("max_us"))
+    numbered = ordinal_within(per_bucket, [], "bucket", "batch_id").withColumn(
+        "batch_id", F.col("batch_id") - 1)
+    seen = running_max_within(numbered, [], "batch_id", "max_us", "seen_us")
+    shifted = seen.select((F.col("batch_id") + 2).alias("batch_id"),
+                          (F.col("seen_us") - F.lit(duration_micros(delay))).alias("wm_us"))
+    return seen.join(shifted, on="batch_id", how="left")
 
 
-def window_pairs(events: DataFrame, keys: list[str], wms: DataFrame, size: str = SIZE,
+def window_pairs(panes: DataFrame, keys: list[str], wms: DataFrame, size: str = SIZE,
                  slide: str = SLIDE) -> DataFrame:
-    """(batch, window, keys) -> ``pairs`` (all event-window pairs) and ``kept`` (pairs the watermark let in).
-
-    Events are first counted per (batch, slide-long pane, keys); only those
-    counts are fanned out to the windows each pane belongs to.
-    """
+    """(batch, window, keys) -> ``pairs`` (all event-window pairs) and ``kept`` (pairs the watermark let in)."""
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     n = size_us // slide_us
-    t = epoch_micros("event_time")
-    panes = (events.where(F.col("event_time").isNotNull())
-                   .groupBy("batch_id", (t - F.pmod(t, F.lit(slide_us))).alias("_pane"), *keys)
-                   .agg(F.count(F.lit(1)).alias("_n")))
-    starts = F.array(*[F.col("_pane") - F.lit(i * slide_us) for i in range(n)])
-    fanned = (panes.join(wms.select("batch_id", "wm_us"), on="batch_id")
-                   .select("batch_id", *keys, "_n", "wm_us", F.explode(starts).alias("window_start_us")))
+    starts = F.array(*[F.col("pane_us") - F.lit(i * slide_us) for i in range(n)])
+    fanned = (panes.join(wms.select("bucket", "batch_id", "wm_us"), on="bucket")
+                   .select("batch_id", *keys, "n", "wm_us", F.explode(starts).alias("window_start_us"))
+                   .where(F.col("window_start_us").isNotNull()))
     keep = F.col("wm_us").isNull() | (F.col("window_start_us") + F.lit(size_us) > F.col("wm_us"))
     return (fanned.groupBy("batch_id", "window_start_us", *keys)
-                  .agg(F.sum("_n").alias("pairs"), F.sum(F.when(keep, F.col("_n")).otherwise(0)).alias("kept")))
+                  .agg(F.sum("n").alias("pairs"), F.sum(F.when(keep, F.col("n")).otherwise(0)).alias("kept")))
 
 
 def final_counts(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,24 +84,36 @@ def final_counts(pairs: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("pairs").alias("batch_count"), F.sum("kept").alias("stream_count"))
 
 
-def late_profile(events: DataFrame, wms: DataFrame, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
+def late_profile(panes: DataFrame, wms: DataFrame, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
     """Per micro-batch: watermark, input rows, timed rows, dropped (event, window) pairs and late events.
 
-    An event's dropped windows follow from arithmetic: its windows end at its
-    pane end plus 0..n-1 slides, and those ending at or before the watermark
-    are dropped.
+    An event's windows end at its pane end plus 0..n-1 slides; those ending at
+    or before the watermark are dropped, so the count follows from the pane.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     n = size_us // slide_us
-    t = epoch_micros("event_time")
-    first_end = t - F.pmod(t, F.lit(slide_us)) + F.lit(slide_us)
+    first_end = F.col("pane_us") + F.lit(slide_us)
     reach = F.floor((F.col("wm_us") - first_end) / F.lit(slide_us)) + 1
-    dropped = F.when(F.col("event_time").isNull() | F.col("wm_us").isNull(), F.lit(0)).otherwise(
+    dropped = F.when(F.col("pane_us").isNull() | F.col("wm_us").isNull(), F.lit(0)).otherwise(
         F.least(F.greatest(reach, F.lit(0)), F.lit(n)))
-    per_event = events.join(wms.select("batch_id", "wm_us"), on="batch_id").withColumn("_dropped", dropped)
-    agg = per_event.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count("event_time").alias("timed_rows"),
-        F.sum("_dropped").cast("long").alias("dropped_pairs"),
-        F.count(F.when(F.col("_dropped") > 0, 1)).alias("late_events"))
-    return agg.join(wms.select("batch_id", "wm_us"), on="batch_id")
+    per_pane = (panes.join(wms.select("bucket", "batch_id", "wm_us"), on="bucket")
+                     .withColumn("_dropped", dropped))
+    return per_pane.groupBy("batch_id", "wm_us").agg(
+        F.sum("n").alias("input_rows"),
+        F.sum(F.when(F.col("pane_us").isNotNull(), F.col("n")).otherwise(0)).alias("timed_rows"),
+        F.sum(F.col("n") * F.col("_dropped")).cast("long").alias("dropped_pairs"),
+        F.sum(F.when(F.col("_dropped") > 0, F.col("n")).otherwise(0)).alias("late_events"))
+
+
+def newest_window_counts(panes: DataFrame, keys: list[str], trailing: bool = False, size: str = SIZE,
+                         slide: str = SLIDE) -> DataFrame:
+    """Per keys, events in the newest window (greatest start) or, with ``trailing``, in the earliest
+    window holding the newest event; with ``window_start_us``."""
+    size_us, slide_us = duration_micros(size), duration_micros(slide)
+    newest = panes.select(F.max("max_us")).scalar()
+    start = newest - F.pmod(newest, F.lit(slide_us))
+    if trailing:
+        start = start - F.lit(size_us - slide_us)
+    inside = (F.col("pane_us") >= start) & (F.col("pane_us") < start + F.lit(size_us))
+    return (panes.where(inside).groupBy(*keys).agg(F.sum("n").alias("count"))
+                 .withColumn("window_start_us", start))
