@@ -130,8 +130,8 @@ def trailing_products_stream(spark: SparkSession, data_dir: str, n: int = 10) ->
     return _published_board(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count", True, n)
 
 
-def leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Every trigger's published top-``n`` product board for the newest window.
+def board_history(panes: DataFrame, keys: list[str], count_col: str, n: int = 10) -> DataFrame:
+    """Every trigger's published top-``n`` board of ``keys`` for the newest window.
 
     For each batch with an event time, the newest window is the one holding the
     latest event time seen so far; its groups are ranked by their counts over
@@ -140,24 +140,33 @@ def leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     changed, and each board takes, per group, the latest running count at or
     before its batch.
     """
-    panes = browse_panes(spark, data_dir, PRODUCT_KEYS)
     wms = model.watermarks(panes)
     boards = (wms.where(F.col("max_us").isNotNull())
                  .select(F.col("batch_id").alias("board_batch"),
                          (F.col("seen_us") - F.pmod(F.col("seen_us"), F.lit(SLIDE_US))).alias("window_start_us")))
     newest = boards.select("window_start_us").distinct()
-    pairs = (model.window_pairs(panes, PRODUCT_KEYS, wms)
+    pairs = (model.window_pairs(panes, keys, wms)
                   .join(newest, on="window_start_us", how="left_semi"))
-    w = Window.partitionBy("window_start_us", *PRODUCT_KEYS).orderBy("batch_id")
-    running = (pairs.withColumn("view_count", F.sum("pairs").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    w = Window.partitionBy("window_start_us", *keys).orderBy("batch_id")
+    running = (pairs.withColumn(count_col, F.sum("pairs").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                     .withColumn("_next", F.lead("batch_id").over(w)))
     valid = (running.join(boards, on="window_start_us")
                     .where((F.col("board_batch") >= F.col("batch_id"))
                            & (F.col("_next").isNull() | (F.col("board_batch") < F.col("_next")))))
-    ranked = top_n_per_group(valid, ["board_batch"], leaderboard_order("view_count", PRODUCT_KEYS), n)
+    ranked = top_n_per_group(valid, ["board_batch"], leaderboard_order(count_col, keys), n)
     return ranked.select(F.col("board_batch").alias("batch_id"), "rank",
-                         *window_columns(F.col("window_start_us"), model.SIZE), *PRODUCT_KEYS,
-                         F.col("view_count").cast("long").alias("view_count"))
+                         *window_columns(F.col("window_start_us"), model.SIZE), *keys,
+                         F.col(count_col).cast("long").alias(count_col))
+
+
+def leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Every trigger's published top-``n`` product board for the newest window of the browse stream."""
+    return board_history(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count", n)
+
+
+def keyword_leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Every trigger's published top-``n`` keyword board for the newest window of the search stream."""
+    return board_history(search_panes(spark, data_dir, ["keyword"]), ["keyword"], "search_count", n)
 
 
 def changed_groups(panes: DataFrame, keys: list[str]) -> DataFrame:
@@ -312,17 +321,23 @@ TRENDING_PRODUCTS_STREAM_SQL = _published_sql(_BROWSE_EVENTS, PRODUCT_KEYS, "vie
 TRENDING_KEYWORDS_STREAM_SQL = _published_sql(_SEARCH_EVENTS, ["keyword"], "search_count", 0)
 TRAILING_PRODUCTS_STREAM_SQL = _published_sql(_BROWSE_EVENTS, PRODUCT_KEYS, "view_count", 4)
 
-LEADERBOARD_HISTORY_SQL = _batches_sql(_BROWSE_EVENTS) + """,
+def _board_history_sql(events: str, keys: list[str], count_col: str) -> str:
+    k = ", ".join(keys)
+    order = ", ".join(f"{x} NULLS LAST" for x in keys)
+    return _batches_sql(events) + f""",
      s AS (SELECT batch_id, (seen // 60000000) * 60000000 AS ws
            FROM (SELECT batch_id, mx, max(mx) OVER (ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS seen FROM w)
            WHERE mx IS NOT NULL),
      e AS (SELECT m.*, w.batch_id AS eb FROM m JOIN w USING (bucket) WHERE m.event_time IS NOT NULL)
 SELECT s.batch_id,
-       row_number() OVER (PARTITION BY s.batch_id ORDER BY count(*) DESC, product_id NULLS LAST,
-                          product_name NULLS LAST, category NULLS LAST) AS rank,
+       row_number() OVER (PARTITION BY s.batch_id ORDER BY count(*) DESC, {order}) AS rank,
        make_timestamp(s.ws) AS window_start, make_timestamp(s.ws + 300000000) AS window_end,
-       product_id, product_name, category, count(*) AS view_count
+       {k}, count(*) AS {count_col}
 FROM s JOIN e ON e.eb <= s.batch_id AND epoch_us(e.event_time) >= s.ws AND epoch_us(e.event_time) < s.ws + 300000000
-GROUP BY s.batch_id, s.ws, product_id, product_name, category
+GROUP BY s.batch_id, s.ws, {k}
 QUALIFY rank <= 10
 """
+
+
+LEADERBOARD_HISTORY_SQL = _board_history_sql(_BROWSE_EVENTS, PRODUCT_KEYS, "view_count")
+KEYWORD_LEADERBOARD_HISTORY_SQL = _board_history_sql(_SEARCH_EVENTS, ["keyword"], "search_count")
