@@ -8,7 +8,8 @@ Reports (one row per position):
 * ``category_views``       - every category with its browse rows.
 
 The archive is scanned once (declared schema, only the needed columns) into
-per-minute counts by (topic, minute, product, category, keyword); rows
+per-minute counts by (topic, minute, product, category, keyword), which also
+give the record counts; rows
 without a valid event time keep a null minute and still count in the
 all-time reports.  That small table is checkpointed, and every report is
 derived from it, so the raw rows are hashed and shuffled once.  Each report
@@ -31,7 +32,7 @@ from trendlens.functions.times import duration_micros, epoch_micros, from_epoch_
 from trendlens.operators.ranking import leaderboard_order, rank_all, top_n
 from trendlens.plans.common import load, sliding_pairs_sql
 from trendlens.schemas import BROWSE_TOPIC, SEARCH_TOPIC
-from trendlens.session import run_folder
+from trendlens.session import materialize, run_folder
 from trendlens.sources.snapshots import read_json_output, write_snapshot
 
 REPORT = StructType([
@@ -52,10 +53,10 @@ PANE_KEYS = ["topic", "_pane", "product_id", "product_name", "category", "keywor
 
 
 def minute_counts(archive: DataFrame) -> DataFrame:
-    """Rows of the two known topics per (topic, minute pane, product, category, keyword)."""
+    """Archive rows per (topic, minute pane, product, category, keyword); every topic is kept so
+    the record counts come from the same table."""
     t = epoch_micros(parse_wire_time("timestamp"))
-    return (archive.where(F.col("topic").isin(BROWSE_TOPIC, SEARCH_TOPIC))
-                   .groupBy("topic", (t - F.pmod(t, F.lit(SLIDE_US))).alias("_pane"),
+    return (archive.groupBy("topic", (t - F.pmod(t, F.lit(SLIDE_US))).alias("_pane"),
                             "product_id", "product_name", "category", "keyword")
                    .agg(F.count(F.lit(1)).alias("_n")))
 
@@ -118,11 +119,12 @@ def run_batch_report(spark: SparkSession, archive: DataFrame, output_dir: str) -
     """Run the four reports over ``archive`` into ``output_dir``; returns (report rows, run report)."""
     timings: dict[str, float] = {}
     start = time.perf_counter()
-    panes = minute_counts(archive).checkpoint(eager=True)
-    totals = archive.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.when(F.col("topic") == BROWSE_TOPIC, 1)).alias("browse"),
-        F.count(F.when(F.col("topic") == SEARCH_TOPIC, 1)).alias("search")).first()
+    panes = materialize(minute_counts(archive))
+    topic = F.col("topic")
+    totals = panes.agg(
+        F.sum("_n").alias("total"),
+        F.sum(F.when(topic == BROWSE_TOPIC, F.col("_n")).otherwise(0)).alias("browse"),
+        F.sum(F.when(topic == SEARCH_TOPIC, F.col("_n")).otherwise(0)).alias("search")).first()
     timings["load"] = time.perf_counter() - start
     for stage, build in STAGES:
         t0 = time.perf_counter()

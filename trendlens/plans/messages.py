@@ -25,6 +25,7 @@ from trendlens.plans.common import load, wire_time_sql
 from trendlens.schemas import BROWSE_TOPIC, SEARCH_TOPIC
 from trendlens.sources.messages import decode_browse, decode_search
 from trendlens.streaming.replay import batch_ids, with_bucket
+from trendlens.session import materialize
 
 SEND_TIME_ONLY = StructType([StructField("producer_timestamp", StringType(), True)])
 
@@ -72,7 +73,7 @@ def latency_log(latencies: DataFrame, interval_sec: int = 10) -> DataFrame:
     reduced to a histogram per (bucket, latency), checkpointed, and every
     figure is derived from it.
     """
-    hist = latency_histogram(latencies, ["bucket", "clock_us"]).checkpoint(eager=True)
+    hist = materialize(latency_histogram(latencies, ["bucket", "clock_us"]))
     figures = histogram_figures(hist, ["bucket", "clock_us"], interval_sec=interval_sec)
     ids = batch_ids(hist)
     pct = histogram_percentiles(hist, ["bucket"])
@@ -108,7 +109,7 @@ def run_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     row per distinct latency) then yields the exact figures.
     """
     lat = browse_latencies(_messages(spark, data_dir)).withColumn("_run", F.lit(0))
-    hist = latency_histogram(lat, ["_run"]).checkpoint(eager=True)
+    hist = materialize(latency_histogram(lat, ["_run"]))
     figures = histogram_figures(hist, ["_run"])
     pct = histogram_percentiles(hist, ["_run"])
     return figures.join(pct, on="_run", how="left").select(

@@ -18,7 +18,7 @@ from trendlens.operators.windows import window_columns
 from trendlens.plans.common import load
 from trendlens.plans.messages import browse_latencies, latency_log
 from trendlens.schemas import BROWSE_TOPIC, METRICS_LINE, SEARCH_TOPIC
-from trendlens.session import run_folder
+from trendlens.session import materialize, run_folder
 from trendlens.sources.messages import decode_browse, decode_search
 from trendlens.streaming import model
 from trendlens.streaming.sinks import read_latest_per_key, write_batch_partition
@@ -39,13 +39,13 @@ def browse_panes(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFra
     topic is scanned and its payloads parsed once.
     """
     decoded = decode_browse(_renamed(spark, data_dir), BROWSE_TOPIC, keep=("broker_ts",))
-    return model.pane_counts(decoded, keys).checkpoint(eager=True)
+    return materialize(model.pane_counts(decoded, keys))
 
 
 def search_panes(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
     """Search-topic messages decoded and counted per (micro-batch bucket, minute pane, keys)."""
     decoded = decode_search(_renamed(spark, data_dir), SEARCH_TOPIC, keep=("broker_ts",))
-    return model.pane_counts(decoded, keys).checkpoint(eager=True)
+    return materialize(model.pane_counts(decoded, keys))
 
 
 def _stream_counts(panes: DataFrame, keys: list[str], count_col: str) -> DataFrame:
@@ -204,7 +204,8 @@ def stream_resume_products(spark: SparkSession, data_dir: str, fail_after_batch:
     """
     changed = changed_groups(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS)
     updates = changed.select("batch_id", *window_columns(F.col("window_start_us"), model.SIZE), *PRODUCT_KEYS,
-                             F.col("running").alias("view_count")).checkpoint(eager=True)
+                             F.col("running").alias("view_count"))
+    updates = materialize(updates)
     path = sink_path or run_folder(spark, "product-counts-sink")
     k = fail_after_batch
     if k is None:
@@ -223,7 +224,7 @@ def latency_log_resume(spark: SparkSession, data_dir: str, fail_after_batch: int
     batch replaces its own line; ``batch_num`` counts written lines in batch
     order across the restart.
     """
-    lines = latency_log(browse_latencies(load(spark, data_dir, "topic_messages"))).checkpoint(eager=True)
+    lines = materialize(latency_log(browse_latencies(load(spark, data_dir, "topic_messages"))))
     path = log_path or run_folder(spark, "latency-log")
     k = fail_after_batch
     if k is None:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -27,20 +27,30 @@ def shared_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
     when neither is set - a local session, as in tests - a private folder is
-    created and registered as the checkpoint dir.
+    created.  The folder is also registered as the context's checkpoint dir
+    when the context has none, so ``DataFrame.checkpoint`` can cut lineage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="trendlens-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for small derived tables (pane counts, histograms) that several later
+    steps read, so the raw input is scanned once.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return os.path.join(shared_root(spark), "trendlens-runs", f"{label}-{uuid.uuid4().hex[:12]}")

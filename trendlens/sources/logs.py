@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from trendlens.session import materialize
+
 
 def _missing(err: AnalysisException) -> bool:
     text = str(err)
@@ -37,7 +39,7 @@ def upsert_partitioned(spark: SparkSession, updates: DataFrame, path: str, parti
     touched = updates.select(partition_col).distinct()
     existing = read_published(spark, path, schema, fmt)
     existing = existing.join(touched, on=partition_col, how="left_semi")
-    merged = merge(existing.unionByName(updates.select(*schema.fieldNames()))).checkpoint(eager=True)
+    merged = materialize(merge(existing.unionByName(updates.select(*schema.fieldNames()))))
     (merged.repartition(partition_col)
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
