@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.ranking import leaderboard_order
+from trendlens.operators.sequence import ordinal_within
 
 ITEM_COLS = ["product_id", "product_name", "category", "keyword"]
 SNAPSHOT_KEY = ["run_id", "board", "batch_id", "process_time"]
@@ -66,14 +67,27 @@ def latest_snapshots(items: DataFrame) -> DataFrame:
 def previous_snapshot_keys(items: DataFrame) -> DataFrame:
     """Each snapshot key with the key of the run and board's preceding snapshot.
 
-    Works on one row per snapshot (not per published row), ordered by
-    batch_id then process_time.
+    Snapshots are ordered by batch_id, then process_time.  The predecessor is
+    the earlier publication of the same batch id when there is one (a
+    re-published trigger), else the latest publication of the previous batch
+    id.  Batch ids are numbered per (run, board) with the blocked ordinal, so a
+    run with a third of all snapshots is still spread over many tasks; every
+    other step works on groups of one batch id.
     """
     keys = items.select(*SNAPSHOT_KEY).distinct()
-    w = Window.partitionBy("run_id", "board").orderBy("batch_id", "process_time")
-    return keys.select(*SNAPSHOT_KEY,
-                       F.lag("batch_id").over(w).alias("prev_batch_id"),
-                       F.lag("process_time").over(w).alias("prev_process_time"))
+    same_batch = Window.partitionBy("run_id", "board", "batch_id").orderBy("process_time")
+    keys = keys.withColumn("_same_prev", F.lag("process_time").over(same_batch))
+    per_batch = keys.groupBy("run_id", "board", "batch_id").agg(F.max("process_time").alias("_latest"))
+    numbered = ordinal_within(per_batch, ["run_id", "board"], "batch_id", "_ord")
+    earlier = numbered.select("run_id", "board", (F.col("_ord") + 1).alias("_ord"),
+                              F.col("batch_id").alias("_prev_batch"), F.col("_latest").alias("_prev_latest"))
+    linked = (keys.join(numbered.select("run_id", "board", "batch_id", "_ord"), on=["run_id", "board", "batch_id"])
+                  .join(earlier, on=["run_id", "board", "_ord"], how="left"))
+    same = F.col("_same_prev").isNotNull()
+    return linked.select(
+        *SNAPSHOT_KEY,
+        F.when(same, F.col("batch_id")).otherwise(F.col("_prev_batch")).alias("prev_batch_id"),
+        F.when(same, F.col("_same_prev")).otherwise(F.col("_prev_latest")).alias("prev_process_time"))
 
 
 def rank_changes(items: DataFrame) -> DataFrame:

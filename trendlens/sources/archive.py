@@ -29,11 +29,10 @@ def tag_events(browse: DataFrame, search: DataFrame, browse_topic: str, search_t
 def write_archive(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write archive rows partitioned by topic, so a scan of one kind prunes the other.
 
-    Rows are clustered by topic before the write, so each task writes one file
-    per topic it holds instead of one per topic and input split.
+    Rows are not shuffled by topic first: with two topics that would leave the
+    whole archive to two tasks.  Each task writes one file per topic it holds.
     """
-    (df.repartition("topic")
-       .write.mode("overwrite")
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("topic")
        .format(fmt)
