@@ -187,3 +187,17 @@ def test_archive_stream_restart_appends_each_message_once(spark, scratch_dir):
     jobs.archive_stream(read(src), path, ckpt, available_now=True, timeout=300)
     got = sorted((r.topic, r.offset, r.product_id) for r in spark.read.parquet(path).collect())
     assert got == [("user_browse", 0, "a"), ("user_browse", 1, "b")]
+
+
+def test_dictionary_arrays_and_console_sink(spark, scratch_dir, capsys):
+    from trendlens.sources.dictionaries import read_product_catalog
+    from trendlens.streaming.sinks import console_sink
+    path = os.path.join(scratch_dir, "products.json")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump([{"product_id": "p_001", "product_name": "茶壶", "category": "厨房", "weight": 3},
+                   {"product_id": "p_002", "product_name": "lamp", "category": None, "weight": 10}], f,
+                  ensure_ascii=False, indent=2)
+    got = sorted(tuple(r) for r in read_product_catalog(spark, path).collect())
+    assert got == [("p_001", "茶壶", "厨房", 3), ("p_002", "lamp", None, 10)]
+    console_sink(1)(read_product_catalog(spark, path), 4)
+    assert "batch 4" in capsys.readouterr().out

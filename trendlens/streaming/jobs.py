@@ -98,14 +98,17 @@ def current_counts(spark: SparkSession, log_path: str, keys: list[str], count_co
 
 def leaderboard_sink(spark: SparkSession, log_path: str, snapshot_path: str, keys: list[str], count_col: str,
                      n: int = 10, trailing: bool = False, size: str = SIZE, slide: str = SLIDE,
-                     clock: Callable[[int], dt.datetime] | None = None) -> Callable[[DataFrame, int], None]:
+                     clock: Callable[[int], dt.datetime] | None = None,
+                     scope: str = "all") -> Callable[[DataFrame, int], None]:
     """A sink that keeps an update log and republishes the top-``n`` board of the newest window.
 
     An empty trigger publishes nothing, so the last snapshot stays in place.
     Otherwise the changed groups are written under their batch id, the newest
     window start is the greatest in the log, and all groups of the chosen window
-    (not only the changed ones) are ranked from their latest logged counts.
-    The log is read for the chosen window only.
+    are ranked from their latest logged counts (``scope="all"``).  With
+    ``scope="changed"`` only the groups this trigger changed are ranked, as a
+    board built straight from update-mode output would be.  The log is read
+    for the chosen window only.
     """
     back = duration_micros(size) - duration_micros(slide) if trailing else 0
 
@@ -117,6 +120,8 @@ def leaderboard_sink(spark: SparkSession, log_path: str, snapshot_path: str, key
         newest = log.agg(F.max("window_start")).first()[0]
         start = newest - dt.timedelta(microseconds=back)
         window_rows = log.where(F.col("window_start") == F.lit(start))
+        if scope == "changed":
+            window_rows = window_rows.where(F.col("batch_id") == batch_id)
         latest = F.max(F.struct("batch_id", count_col)).alias("_l")
         counts = (window_rows.groupBy("window_start", "window_end", *keys).agg(latest)
                              .select(*keys, F.col(f"_l.{count_col}").alias(count_col), "window_start", "window_end"))

@@ -25,3 +25,12 @@ def read_latest_per_key(spark: SparkSession, path: str, keys: list[str], value_c
     latest = F.max(F.struct("batch_id", value_col)).alias("_l")
     return (log.groupBy(*keys).agg(latest)
                .select(*keys, F.col("_l.batch_id").alias("batch_id"), F.col(f"_l.{value_col}").alias(value_col)))
+
+
+def console_sink(n: int = 10, order_by: list[str] | None = None):
+    """A ``foreachBatch`` sink printing up to ``n`` rows of each batch untruncated."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.orderBy(*order_by) if order_by else batch
+        print(f"batch {batch_id}")
+        rows.show(n, truncate=False)
+    return sink
