@@ -130,6 +130,11 @@ def trailing_products_stream(spark: SparkSession, data_dir: str, n: int = 10) ->
     return _published_board(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count", True, n)
 
 
+def trailing_keywords_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The last snapshot of the trailing-five-minutes keywords stream."""
+    return _published_board(search_panes(spark, data_dir, ["keyword"]), ["keyword"], "search_count", True, n)
+
+
 def board_history(panes: DataFrame, keys: list[str], count_col: str, n: int = 10) -> DataFrame:
     """Every trigger's published top-``n`` board of ``keys`` for the newest window.
 
@@ -321,6 +326,7 @@ LIMIT 10
 TRENDING_PRODUCTS_STREAM_SQL = _published_sql(_BROWSE_EVENTS, PRODUCT_KEYS, "view_count", 0)
 TRENDING_KEYWORDS_STREAM_SQL = _published_sql(_SEARCH_EVENTS, ["keyword"], "search_count", 0)
 TRAILING_PRODUCTS_STREAM_SQL = _published_sql(_BROWSE_EVENTS, PRODUCT_KEYS, "view_count", 4)
+TRAILING_KEYWORDS_STREAM_SQL = _published_sql(_SEARCH_EVENTS, ["keyword"], "search_count", 4)
 
 def _board_history_sql(events: str, keys: list[str], count_col: str) -> str:
     k = ", ".join(keys)
