@@ -201,3 +201,16 @@ def test_dictionary_arrays_and_console_sink(spark, scratch_dir, capsys):
     assert got == [("p_001", "茶壶", "厨房", 3), ("p_002", "lamp", None, 10)]
     console_sink(1)(read_product_catalog(spark, path), 4)
     assert "batch 4" in capsys.readouterr().out
+
+
+def test_live_replay_of_a_recorded_topic_matches_batch_evaluation(spark, scratch_dir):
+    from trendlens.streaming.live import replay_latency_monitor, replay_trending
+    rows = messages([[("a", at(10, i)), ("b", at(10, 2 * i)), ("a", at(9, 50))] for i in range(5)])
+    data_dir = lay_down(spark, os.path.join(scratch_dir, "src"), rows)
+    board = replay_trending(spark, data_dir, os.path.join(scratch_dir, "live-board"), timeout=300)
+    want = st.trending_products_stream(spark, data_dir)
+    ok, why = rows_equal(board.select(*want.columns).collect(), want.collect())
+    assert ok, why
+    log = replay_latency_monitor(spark, data_dir, os.path.join(scratch_dir, "live-monitor"), timeout=300)
+    ok, why = rows_equal(log.collect(), latency_by_batch(spark, data_dir).collect())
+    assert ok, why

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trendlens.functions.codec import decode_payload, encode_payload
-from trendlens.functions.times import duration_micros, epoch_micros, floor_time, parse_wire_time
+from trendlens.functions.times import duration_micros, epoch_micros, floor_time
 from trendlens.operators.events import known_topics, with_times
 from trendlens.operators.ranking import leaderboard_order, top_n
 from trendlens.operators.sampling import weighted_sample
 from trendlens.operators.validation import validate
-from trendlens.plans.common import load, timed_rows_sql, wire_time_sql
+from trendlens.plans.common import load, wire_time_sql
 from trendlens.schemas import (
     ARCHIVE_FIELDS,
     BROWSE_FIELDS,

@@ -198,3 +198,35 @@ def archive_stream(messages: DataFrame, path: str, checkpoint: str, trigger: str
               .partitionBy("topic")
               .option("path", path))
     return _start(writer, trigger, available_now, timeout)
+
+
+PRODUCT_KEYS = ["product_id", "product_name", "category"]
+
+
+def trending_stream(spark: SparkSession, messages: DataFrame, out_dir: str, kind: str = "products",
+                    trailing: bool = False, n: int = 10, trigger: str | None = TRIGGER,
+                    available_now: bool = False, timeout: float | None = None,
+                    clock: Callable[[int], dt.datetime] | None = None) -> StreamingQuery:
+    """The trending-products (or keywords) service from raw topic messages.
+
+    Keeps the kind's topic, decodes payloads with the declared schema, and runs
+    ``leaderboard_stream``: 30 s watermark, 5-minute windows sliding by 1
+    minute, update mode, a trigger every 10 s, the board republished on each
+    non-empty trigger, and a checkpoint under ``out_dir``.
+    """
+    from trendlens.sources.messages import decode_browse, decode_search
+    if kind == "products":
+        events, keys, count_col = decode_browse(messages), PRODUCT_KEYS, "view_count"
+    else:
+        events, keys, count_col = decode_search(messages), ["keyword"], "search_count"
+    return leaderboard_stream(spark, events, keys, count_col, out_dir, n, trailing, trigger, available_now,
+                              timeout, clock)
+
+
+def latency_monitor(spark: SparkSession, messages: DataFrame, out_dir: str, trigger: str | None = TRIGGER,
+                    available_now: bool = False, timeout: float | None = None,
+                    clock: Callable[[int], dt.datetime] | None = None) -> StreamingQuery:
+    """The latency monitor from raw topic messages: browse events, one metrics line per micro-batch."""
+    from trendlens.sources.messages import decode_browse
+    return latency_monitor_stream(spark, decode_browse(messages), out_dir, trigger, available_now, timeout, clock)
+
