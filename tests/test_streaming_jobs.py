@@ -129,9 +129,9 @@ def test_leaderboard_publishes_the_newest_window_board(spark, scratch_dir):
                                 available_now=True, timeout=300, clock=clock)
     assert q.exception() is None
     from trendlens.schemas import PRODUCT_SNAPSHOT
-    from pyspark.sql.types import StructField, TimestampType
-    schema = PRODUCT_SNAPSHOT.add(StructField("window_start", TimestampType())).add(
-        StructField("window_end", TimestampType()))
+    from pyspark.sql.types import StructField, StructType, TimestampType
+    schema = StructType(PRODUCT_SNAPSHOT.fields + [StructField("window_start", TimestampType()),
+                                                   StructField("window_end", TimestampType())])
     snap = spark.read.schema(schema).json(os.path.join(out, "snapshot"))
     want = st.trending_products_stream(spark, data_dir)
     cols = want.columns

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from trendlens.schemas import KEYWORD_SNAPSHOT, METRICS_LINE, PRODUCT_SNAPSHOT
 from trendlens.sources.tables import read_table
@@ -40,8 +41,8 @@ def replay_trending(spark: SparkSession, data_dir: str, out_dir: str, topic: str
     jobs.trending_stream(spark, replay_stream(spark, out_dir), os.path.join(out_dir, "board"), kind, trailing,
                          available_now=True, timeout=timeout, clock=_bucket_clock(messages))
     base = PRODUCT_SNAPSHOT if kind == "products" else KEYWORD_SNAPSHOT
-    from pyspark.sql.types import StructField, TimestampType
-    schema = base.add(StructField("window_start", TimestampType())).add(StructField("window_end", TimestampType()))
+    schema = StructType(base.fields + [StructField("window_start", TimestampType()),
+                                       StructField("window_end", TimestampType())])
     return spark.read.schema(schema).json(os.path.join(out_dir, "board", "snapshot"))
 
 
