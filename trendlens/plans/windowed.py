@@ -9,6 +9,8 @@ these are the batch counts a streaming job converges to.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,27 +107,39 @@ def keyword_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_window_board(rows: DataFrame, keys: list[str], count_col: str, n: int = 10,
-                        trailing: bool = False, size: str = SIZE, slide: str = SLIDE) -> DataFrame:
+                        trailing: bool = False, size: str = SIZE, slide: str = SLIDE,
+                        text_col: str = "timestamp") -> DataFrame:
     """Top ``n`` keys of the newest sliding window of timed rows.
 
     The newest window has the greatest start, so it holds under one slide of
     events.  With ``trailing`` the window starts ``size - slide`` earlier: the
     earliest window holding the newest event, covering nearly a full ``size``.
-    The newest time is a scalar subquery; the scan then keeps only rows inside
-    the chosen window before counting.
+
+    The newest time is found first (one scalar).  The window is then also
+    stated as a range on the wire-time text, a literal predicate Parquet can
+    check against row-group statistics, so a time-ordered archive is read only
+    where the window lies; the exact filter on the parsed time still decides.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     timed = rows.where(F.col("event_time").isNotNull())
-    newest = epoch_micros(timed.select(F.max("event_time")).scalar())
-    start = newest - F.pmod(newest, F.lit(slide_us))
-    if trailing:
-        start = start - F.lit(size_us - slide_us)
-    t = epoch_micros("event_time")
-    counts = (timed.where((t >= start) & (t < start + F.lit(size_us)))
-                   .groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)))
+    newest = timed.select(epoch_micros(F.max("event_time"))).first()[0]
+    if newest is None:
+        empty = rows.sparkSession.createDataFrame([], timed.select(*keys).schema)
+        start_us = 0
+        counts = empty.withColumn(count_col, F.lit(0).cast("long")).limit(0)
+    else:
+        start_us = newest - newest % slide_us - (size_us - slide_us if trailing else 0)
+        lo = dt.datetime.fromtimestamp(start_us / 1e6, tz=dt.timezone.utc)
+        hi = lo + dt.timedelta(microseconds=size_us)
+        fmt = "%Y-%m-%dT%H:%M:%S"
+        text = F.col(text_col)
+        t = epoch_micros("event_time")
+        counts = (timed.where((text >= F.lit(lo.strftime(fmt))) & (text < F.lit(hi.strftime(fmt))))
+                       .where((t >= F.lit(start_us)) & (t < F.lit(start_us + size_us)))
+                       .groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)))
     board = top_n(counts, leaderboard_order(count_col, keys), n)
-    return board.select("rank", from_epoch_micros(start).alias("window_start"),
-                        from_epoch_micros(start + F.lit(size_us)).alias("window_end"), *keys, count_col)
+    return board.select("rank", from_epoch_micros(F.lit(start_us)).alias("window_start"),
+                        from_epoch_micros(F.lit(start_us + size_us)).alias("window_end"), *keys, count_col)
 
 
 def latest_top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
