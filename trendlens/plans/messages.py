@@ -75,10 +75,9 @@ def latency_log(latencies: DataFrame, interval_sec: int = 10) -> DataFrame:
     """
     hist = materialize(latency_histogram(latencies, ["bucket", "clock_us"]))
     figures = histogram_figures(hist, ["bucket", "clock_us"], interval_sec=interval_sec)
-    ids = batch_ids(hist)
+    numbered = ordinal_within(figures, [], "bucket", "batch_id").withColumn("batch_id", F.col("batch_id") - 1)
     pct = histogram_percentiles(hist, ["bucket"])
-    lines = (figures.join(ids, on="bucket").where(F.col("positive_count") > 0)
-                    .join(pct, on="bucket"))
+    lines = numbered.where(F.col("positive_count") > 0).join(pct, on="bucket")
     numbered = ordinal_within(lines, [], "batch_id", "batch_num")
     return numbered.select(
         F.col("batch_id").cast("long"), "batch_num", "record_count", "avg_latency_ms",

@@ -48,8 +48,13 @@ def search_panes(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFra
     return materialize(model.pane_counts(decoded, keys))
 
 
+def _watermarks(panes: DataFrame) -> DataFrame:
+    """Per-micro-batch watermarks, materialized: one row per trigger, read by several later steps."""
+    return materialize(model.watermarks(panes))
+
+
 def _stream_counts(panes: DataFrame, keys: list[str], count_col: str) -> DataFrame:
-    counts = model.final_counts(model.window_pairs(panes, keys, model.watermarks(panes)), keys)
+    counts = model.final_counts(model.window_pairs(panes, keys, _watermarks(panes)), keys)
     return (counts.where(F.col("stream_count") > 0)
                   .select(*window_columns(F.col("window_start_us"), model.SIZE), *keys,
                           F.col("stream_count").alias(count_col)))
@@ -80,7 +85,7 @@ def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     join is needed; ``difference`` is what the watermark dropped.
     """
     panes = browse_panes(spark, data_dir, PRODUCT_KEYS)
-    counts = model.final_counts(model.window_pairs(panes, PRODUCT_KEYS, model.watermarks(panes)), PRODUCT_KEYS)
+    counts = model.final_counts(model.window_pairs(panes, PRODUCT_KEYS, _watermarks(panes)), PRODUCT_KEYS)
     return counts.select(
         *window_columns(F.col("window_start_us"), model.SIZE), *PRODUCT_KEYS,
         F.col("stream_count").cast("long").alias("stream_count"),
@@ -91,7 +96,7 @@ def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of the browse stream: the watermark it applies and the late pairs it drops."""
     panes = browse_panes(spark, data_dir, [])
-    prof = model.late_profile(panes, model.watermarks(panes))
+    prof = model.late_profile(panes, _watermarks(panes))
     return prof.select("batch_id", from_epoch_micros(F.col("wm_us")).alias("watermark"), "input_rows",
                        "timed_rows", "dropped_pairs", "late_events")
 
@@ -99,7 +104,7 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published_board(panes: DataFrame, keys: list[str], count_col: str, trailing: bool, n: int) -> DataFrame:
     counts = model.newest_window_counts(panes, keys, trailing).withColumnRenamed("count", count_col)
     board = top_n(counts, leaderboard_order(count_col, keys), n)
-    wms = model.watermarks(panes)
+    wms = _watermarks(panes)
     last = (wms.where(F.col("max_us").isNotNull())
                .agg(F.max(F.struct("batch_id", "clock_us")).alias("_l"))
                .select(F.col("_l.batch_id").alias("batch_id"),
@@ -145,7 +150,7 @@ def board_history(panes: DataFrame, keys: list[str], count_col: str, n: int = 10
     changed, and each board takes, per group, the latest running count at or
     before its batch.
     """
-    wms = model.watermarks(panes)
+    wms = _watermarks(panes)
     boards = (wms.where(F.col("max_us").isNotNull())
                  .select(F.col("batch_id").alias("board_batch"),
                          (F.col("seen_us") - F.pmod(F.col("seen_us"), F.lit(SLIDE_US))).alias("window_start_us")))
@@ -176,7 +181,7 @@ def keyword_leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10)
 
 def changed_groups(panes: DataFrame, keys: list[str]) -> DataFrame:
     """Per micro-batch, the (window, keys) groups it changed, with their running totals (update mode)."""
-    pairs = model.window_pairs(panes, keys, model.watermarks(panes)).where(F.col("kept") > 0)
+    pairs = model.window_pairs(panes, keys, _watermarks(panes)).where(F.col("kept") > 0)
     w = (Window.partitionBy("window_start_us", *keys).orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return pairs.withColumn("running", F.sum("kept").over(w).cast("long"))
