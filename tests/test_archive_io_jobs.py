@@ -78,3 +78,15 @@ def test_snapshot_replaces_the_previous_one(spark, data_root, scratch_dir):
     again = io.snapshot_roundtrip(spark, os.path.join(data_root, "sf0.001"), batch_id=2, snapshot_path=path)
     assert {r.batch_id for r in again.collect()} == {2}
     assert len([f for f in os.listdir(path) if f.endswith(".json")]) == 1
+
+
+def test_validation_routes_rows_to_clean_and_quarantine(spark, data_root, scratch_dir):
+    out = os.path.join(scratch_dir, "validated")
+    rows = io.validate_events(spark, os.path.join(data_root, "odd"), output_dir=out)
+    assert sorted(os.path.basename(p) for p in os.listdir(out) if p.startswith("valid=")) == ["valid=false",
+                                                                                                  "valid=true"]
+    clean = spark.read.parquet(os.path.join(out, "valid=true"))
+    quarantine = spark.read.parquet(os.path.join(out, "valid=false"))
+    assert clean.where(F.size("reasons") > 0).count() == 0
+    assert quarantine.where(F.size("reasons") == 0).count() == 0
+    assert clean.count() + quarantine.count() == rows.count()

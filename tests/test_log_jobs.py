@@ -44,3 +44,20 @@ def test_batch_order_spans_blocks(spark):
     for run in (1, 2):
         ids = sorted(b for (r, b) in got if r == run)
         assert [got[(run, b)] for b in ids] == list(range(1, len(ids) + 1))
+
+
+def test_metrics_upsert_replaces_replayed_lines(spark, scratch_dir):
+    from trendlens.operators.runlogs import latest_metric_lines
+    from trendlens.schemas import BATCH_METRICS
+    from trendlens.sources.logs import upsert_partitioned
+    # Metrics lines made up for the test: run 1 replays batch 1 after a restart.
+    first = [(1, 0, 1, 10, 1.0, 2.0, 3.0, 1, 100.0), (1, 1, 2, 20, 1.0, 2.0, 3.0, 2, 110.0),
+             (2, 0, 1, 5, 1.0, 1.0, 1.0, 0, 100.0)]
+    replay = [(1, 1, 1, 25, 9.0, 9.0, 9.0, 2, 130.0), (1, 2, 2, 30, 1.0, 2.0, 3.0, 3, 140.0)]
+    path = os.path.join(scratch_dir, "log")
+    upsert_partitioned(spark, spark.createDataFrame(first, BATCH_METRICS), path, "run_id", latest_metric_lines,
+                       BATCH_METRICS)
+    log = upsert_partitioned(spark, spark.createDataFrame(replay, BATCH_METRICS), path, "run_id",
+                             latest_metric_lines, BATCH_METRICS)
+    got = sorted((r.run_id, r.batch_id, r.record_count) for r in log.collect())
+    assert got == [(1, 0, 10), (1, 1, 25), (1, 2, 30), (2, 0, 5)]
