@@ -81,12 +81,14 @@ def sketched_percentiles(latencies: DataFrame, group_cols: list[str], latency_co
     """Per group, P95 and P99 of positive latencies from one quantile sketch.
 
     The sketch's rank error is at most ``1 / accuracy`` of the group's count.
+    Every group is returned, also those without a positive latency (null
+    percentiles, ``positive_count`` 0), so callers can number groups from the
+    same pass.
     """
     lat = F.col(latency_col)
     q = F.percentile_approx(F.when(lat > 0, lat), [0.95, 0.99], accuracy)
     return (latencies.groupBy(*group_cols)
                      .agg(F.count(F.when(lat > 0, 1)).alias("positive_count"), q.alias("_q"))
-                     .where(F.col("positive_count") > 0)
                      .select(*group_cols, "positive_count",
                              F.col("_q")[0].cast("double").alias("p95_latency_ms"),
                              F.col("_q")[1].cast("double").alias("p99_latency_ms")))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 
 def share_of_total(counts: DataFrame, count_col: str, share_col: str = "share") -> DataFrame:
-    """Add ``count / sum(count over all rows)``.
+    """Add ``count / sum(count over all rows)`` to already-aggregated counts.
 
-    The total is a scalar subquery over the same counts, so no row moves to a
-    single partition and Spark reuses the counts' exchange for it.
+    Meant for low-cardinality dimensions (categories, event types): the
+    aggregated rows meet in one partition to be summed, so the raw input is
+    scanned once - a separate total would scan it a second time.
     """
-    total = counts.select(F.sum(count_col)).scalar()
-    return counts.withColumn(share_col, F.col(count_col) / total)
+    return counts.withColumn(share_col, F.col(count_col) / F.sum(count_col).over(Window.partitionBy()))
 
 
 def share_within(counts: DataFrame, count_col: str, group_cols: list[str], share_col: str = "share") -> DataFrame:

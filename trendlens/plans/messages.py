@@ -24,7 +24,7 @@ from trendlens.operators.sequence import ordinal_within
 from trendlens.plans.common import load, wire_time_sql
 from trendlens.schemas import BROWSE_TOPIC, SEARCH_TOPIC
 from trendlens.sources.messages import decode_browse, decode_search
-from trendlens.streaming.replay import batch_ids, with_bucket
+from trendlens.streaming.replay import with_bucket
 from trendlens.session import materialize
 
 SEND_TIME_ONLY = StructType([StructField("producer_timestamp", StringType(), True)])
@@ -95,9 +95,9 @@ def latency_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch P95 and P99 latency of the browse stream from one quantile sketch."""
-    lat = browse_latencies(_messages(spark, data_dir))
-    sk = sketched_percentiles(lat, ["bucket"])
-    return sk.join(batch_ids(lat), on="bucket").select(
+    sk = sketched_percentiles(browse_latencies(_messages(spark, data_dir)), ["bucket"])
+    numbered = ordinal_within(sk, [], "bucket", "batch_id").withColumn("batch_id", F.col("batch_id") - 1)
+    return numbered.where(F.col("positive_count") > 0).select(
         "batch_id", "positive_count", "p95_latency_ms", "p99_latency_ms")
 
 
