@@ -96,6 +96,14 @@ def current_counts(spark: SparkSession, log_path: str, keys: list[str], count_co
                .select("window_start", "window_end", *keys, F.col(f"_l.{count_col}").alias(count_col)))
 
 
+def _snapshot_window_us(spark: SparkSession, snapshot_path: str) -> int | None:
+    """Window start (epoch micros) of the last published snapshot, if any."""
+    from trendlens.sources.snapshots import read_json_output
+    from pyspark.sql.types import StructField, StructType, TimestampType
+    schema = StructType([StructField("window_start", TimestampType())])
+    return read_json_output(spark, snapshot_path, schema).agg(F.max(F.unix_micros("window_start"))).first()[0]
+
+
 def leaderboard_sink(spark: SparkSession, log_path: str, snapshot_path: str, keys: list[str], count_col: str,
                      n: int = 10, trailing: bool = False, size: str = SIZE, slide: str = SLIDE,
                      clock: Callable[[int], dt.datetime] | None = None,
@@ -103,23 +111,31 @@ def leaderboard_sink(spark: SparkSession, log_path: str, snapshot_path: str, key
     """A sink that keeps an update log and republishes the top-``n`` board of the newest window.
 
     An empty trigger publishes nothing, so the last snapshot stays in place.
-    Otherwise the changed groups are written under their batch id, the newest
-    window start is the greatest in the log, and all groups of the chosen window
-    are ranked from their latest logged counts (``scope="all"``).  With
-    ``scope="changed"`` only the groups this trigger changed are ranked, as a
-    board built straight from update-mode output would be.  The log is read
-    for the chosen window only.
+    Otherwise the changed groups are written to the log under their window and
+    batch id (``window_us=W/batch_id=N``; a replayed batch replaces exactly its
+    own folders).  The newest window start is the greater of this batch's
+    newest and the last snapshot's, so no trigger rescans history; the chosen
+    window's folder alone is read, and all its groups are ranked from their
+    latest logged counts (``scope="all"``).  With ``scope="changed"`` only the
+    groups this trigger changed are ranked, as a board built straight from
+    update-mode output would be.
     """
     back = duration_micros(size) - duration_micros(slide) if trailing else 0
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        write_batch_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_path)
-        log = spark.read.parquet(log_path).where(F.col("batch_id") <= batch_id)
-        newest = log.agg(F.max("window_start")).first()[0]
-        start = newest - dt.timedelta(microseconds=back)
-        window_rows = log.where(F.col("window_start") == F.lit(start))
+        logged = (batch.withColumn("window_us", F.unix_micros("window_start"))
+                       .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("window_us", "batch_id").parquet(log_path))
+        newest = batch.agg(F.max(F.unix_micros("window_start"))).first()[0]
+        previous = _snapshot_window_us(spark, snapshot_path)
+        if previous is not None:
+            newest = max(newest, previous + back)
+        start_us = newest - back
+        window_rows = (spark.read.parquet(log_path)
+                       .where((F.col("window_us") == F.lit(start_us)) & (F.col("batch_id") <= batch_id)))
         if scope == "changed":
             window_rows = window_rows.where(F.col("batch_id") == batch_id)
         latest = F.max(F.struct("batch_id", count_col)).alias("_l")
@@ -153,10 +169,14 @@ def latency_sink(spark: SparkSession, log_path: str, clock: Callable[[int], dt.d
     """A sink logging one metrics line per micro-batch of decoded browse events.
 
     The clock is read once per batch.  Batches without a positive latency
-    write nothing.  ``batch_num`` is one more than the lines already logged for
-    earlier batches, so it keeps counting across a restart, and the line is
-    written under its batch id so a replay replaces it.
+    write nothing.  The line goes under its batch id, so a replay replaces it.
+    ``batch_num`` continues from the last written line, kept in a one-row
+    pointer beside the log (``<log>_last``), so it keeps counting across a
+    restart without rereading the log: a replayed batch finds either its own
+    line there (same number) or the line before it (number plus one).
     """
+    last_path = log_path.rstrip("/") + "_last"
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         now = clock(batch_id) if clock else dt.datetime.now(dt.timezone.utc)
         now_us = int(now.timestamp()) * 1_000_000 + now.microsecond
@@ -167,12 +187,18 @@ def latency_sink(spark: SparkSession, log_path: str, clock: Callable[[int], dt.d
         row = line.join(pct, on="_b").where(F.col("positive_count") > 0).first()
         if row is None:
             return
-        logged = read_published(spark, log_path, METRICS_LINE)
-        earlier = logged.where(F.col("batch_id") < batch_id).count()
-        out = spark.createDataFrame([(batch_id, earlier + 1, row["record_count"], row["avg_latency_ms"],
+        last = read_published(spark, last_path, METRICS_LINE).first()
+        if last is None:
+            num = 1
+        elif last["batch_id"] >= batch_id:
+            num = last["batch_num"]
+        else:
+            num = last["batch_num"] + 1
+        out = spark.createDataFrame([(batch_id, num, row["record_count"], row["avg_latency_ms"],
                                       float(row["p95"]), float(row["p99"]), row["throughput"],
                                       now_us / 1_000_000)], METRICS_LINE)
         write_batch_partition(out, log_path)
+        out.coalesce(1).write.mode("overwrite").parquet(last_path)
     return sink
 
 
