@@ -90,3 +90,19 @@ def test_validation_routes_rows_to_clean_and_quarantine(spark, data_root, scratc
     assert clean.where(F.size("reasons") > 0).count() == 0
     assert quarantine.where(F.size("reasons") == 0).count() == 0
     assert clean.count() + quarantine.count() == rows.count()
+
+
+def test_tagged_archive_round_trip_and_topic_pruning(spark, data_root, scratch_dir):
+    from trendlens.sources.archive import read_archive, tag_events, write_archive
+    from trendlens.sources.messages import decode_browse, decode_search
+    data_dir = os.path.join(data_root, "odd")
+    messages = spark.read.parquet(os.path.join(data_dir, "topic_messages.parquet"))
+    tagged = tag_events(decode_browse(messages), decode_search(messages), "user_browse", "user_search")
+    path = os.path.join(scratch_dir, "archive")
+    write_archive(tagged, path, fmt="json")
+    back = read_archive(spark, path, fmt="json")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, tagged.collect()), key=repr)
+    browse = back.where(F.col("topic") == "user_browse")
+    plan = browse._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(topic" in plan and "user_browse" in plan
+    assert browse.count() == messages.where(F.col("topic") == "user_browse").count()

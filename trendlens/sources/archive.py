@@ -9,11 +9,17 @@ from trendlens.schemas import ARCHIVE, ARCHIVE_FIELDS, BROWSE_FIELDS, SEARCH_FIE
 
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan an archive in Parquet or JSON-lines form with the declared 10-column schema."""
+    """Scan an archive in Parquet or JSON-lines form with the declared 10-column schema.
+
+    A folder partitioned by ``topic`` is read with the topic as a partition
+    column, so a topic filter prunes whole folders.
+    """
     reader = spark.read.schema(ARCHIVE)
     if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
-    return reader.format(fmt).load(path)
+        df = reader.option("mode", "PERMISSIVE").json(path)
+    else:
+        df = reader.format(fmt).load(path)
+    return df.select(*ARCHIVE_FIELDS)
 
 
 def tag_events(browse: DataFrame, search: DataFrame, browse_topic: str, search_topic: str) -> DataFrame:

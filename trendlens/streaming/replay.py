@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.times import duration_micros
-from trendlens.operators.sequence import ordinal_within
 
 # Start of the recorded traffic the buckets are counted from.
 DEFAULT_ORIGIN = dt.datetime(2024, 6, 15, 18, 0, 0, tzinfo=dt.timezone.utc)
@@ -35,14 +34,3 @@ def with_bucket(messages: DataFrame, origin: dt.datetime = DEFAULT_ORIGIN,
     b = F.floor((F.unix_micros(ts_col) - F.lit(o)) / F.lit(step)).cast("long")
     return (messages.withColumn("bucket", b)
                     .withColumn("clock_us", F.lit(o) + (F.col("bucket") + 1) * F.lit(step)))
-
-
-def batch_ids(bucketed: DataFrame) -> DataFrame:
-    """``bucket -> batch_id``: the non-empty buckets numbered 0, 1, 2 in time order.
-
-    Works on the distinct buckets only (one row per interval of the
-    recording), numbered without gathering them into one task.
-    """
-    buckets = bucketed.select("bucket").distinct()
-    return (ordinal_within(buckets, [], "bucket", "batch_id")
-            .withColumn("batch_id", F.col("batch_id") - 1))
