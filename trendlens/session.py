@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
@@ -42,13 +43,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
 
-    Used for small derived tables (pane counts, histograms) that several later
-    steps read, so the raw input is scanned once.
+    Used for small derived tables (pane counts, histograms, per-trigger
+    tables) that several later steps read, so the raw input is scanned and
+    parsed once.  The rows are cached while the checkpoint is written, so they
+    are computed once rather than once for the action and again for the
+    checkpoint file; the cache is dropped afterwards, and the checkpoint files
+    on shared storage survive lost executors.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
