@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.times import duration_micros, epoch_micros
-from trendlens.operators.sequence import ordinal_within, running_max_within
+from trendlens.operators.sequence import running_within
 from trendlens.streaming.replay import with_bucket
 
 SIZE = "5 minutes"
@@ -55,10 +55,10 @@ def watermarks(panes: DataFrame, delay: str = DELAY) -> DataFrame:
     """Per micro-batch: ``bucket, clock_us, batch_id``, its latest event time ``max_us``, the latest
     so far ``seen_us``, and the late-row watermark ``wm_us`` (null until a batch two or more
     before has an event time)."""
-    per_bucket = panes.groupBy("bucket", "clock_us").agg(F.max("max_us").alias("max_us"))
-    numbered = ordinal_within(per_bucket, [], "bucket", "batch_id").withColumn(
-        "batch_id", F.col("batch_id") - 1)
-    seen = running_max_within(numbered, [], "batch_id", "max_us", "seen_us")
+    per_bucket = (panes.groupBy("bucket", "clock_us").agg(F.max("max_us").alias("max_us"))
+                       .withColumn("_one", F.lit(1).cast("long")))
+    running = running_within(per_bucket, [], "bucket", [("_ordinal", "_one", "sum"), ("seen_us", "max_us", "max")])
+    seen = running.withColumn("batch_id", F.col("_ordinal") - 1).drop("_one", "_ordinal")
     shifted = seen.select((F.col("batch_id") + 2).alias("batch_id"),
                           (F.col("seen_us") - F.lit(duration_micros(delay))).alias("wm_us"))
     return seen.join(shifted, on="batch_id", how="left")
