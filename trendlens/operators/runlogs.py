@@ -87,5 +87,5 @@ def stage_shares(stages: DataFrame) -> DataFrame:
         "run_id",
         F.regexp_replace("stage", "_sec$", "").alias("stage"),
         "elapsed_sec",
-        (F.col("elapsed_sec") / F.col("_total")).alias("share"),
+        F.try_divide(F.col("elapsed_sec"), F.col("_total")).alias("share"),
     )
