@@ -214,3 +214,25 @@ def test_live_replay_of_a_recorded_topic_matches_batch_evaluation(spark, scratch
     log = replay_latency_monitor(spark, data_dir, os.path.join(scratch_dir, "live-monitor"), timeout=300)
     ok, why = rows_equal(log.collect(), latency_by_batch(spark, data_dir).collect())
     assert ok, why
+
+
+def test_closed_window_boards_publish_final_counts_once(spark, scratch_dir):
+    from trendlens.operators.ranking import leaderboard_order, top_n_per_group
+    batches = [[("a", at(10, 0)), ("b", at(10, 1)), ("a", at(10, 2))],
+               [("b", at(12, 0)), ("c", at(9, 40))],
+               [("a", at(20, 0))],
+               [("d", at(30, 0))]]
+    data_dir = lay_down(spark, scratch_dir, messages(batches))
+    out = os.path.join(scratch_dir, "closed")
+    q = jobs.closed_window_boards_stream(browse_stream(spark, scratch_dir), KEYS, "view_count", out,
+                                         available_now=True, timeout=300)
+    assert q.exception() is None
+    boards = spark.read.parquet(os.path.join(out, "boards"))
+    assert boards.groupBy("window_start", "rank").count().where("count > 1").count() == 0
+    final = st.stream_product_counts(spark, data_dir)
+    closed_before = boards.agg(F.max("window_end")).first()[0]
+    want = top_n_per_group(final.where(F.col("window_end") <= closed_before), ["window_start"],
+                           leaderboard_order("view_count", KEYS), 10)
+    cols = ["window_start", "rank", *KEYS, "view_count"]
+    ok, why = rows_equal(boards.select(*cols).collect(), want.select(*cols).collect())
+    assert ok, why

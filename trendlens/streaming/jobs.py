@@ -8,6 +8,8 @@
 * ``latency_monitor_stream`` - stateless; per micro-batch, one metrics line
   (record count, mean/P95/P99 latency, throughput) keyed by batch id.
 * ``archive_stream``        - lands both topics in one tagged archive.
+* ``closed_window_boards_stream`` - append mode: the final board of every
+  window, published once, when the watermark closes it.
 
 Every sink is keyed by the micro-batch id, so the batch a restarted query
 replays replaces its own output instead of adding to it.
@@ -25,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendlens.functions.times import duration_micros
 from trendlens.operators.latency import batch_figures, exact_percentiles, latency_ms
-from trendlens.operators.ranking import leaderboard_order, top_n
+from trendlens.operators.ranking import leaderboard_order, top_n, top_n_per_group
 from trendlens.schemas import METRICS_LINE
 from trendlens.sources.logs import read_published
 from trendlens.sources.snapshots import write_snapshot
@@ -256,3 +258,35 @@ def latency_monitor(spark: SparkSession, messages: DataFrame, out_dir: str, trig
     from trendlens.sources.messages import decode_browse
     return latency_monitor_stream(spark, decode_browse(messages), out_dir, trigger, available_now, timeout, clock)
 
+
+
+def closed_window_boards_sink(log_path: str, keys: list[str], count_col: str,
+                              n: int = 10) -> Callable[[DataFrame, int], None]:
+    """A sink ranking windows that have closed: each arrives once, with its final counts.
+
+    In append mode a window's counts are emitted a single time, after the
+    watermark passes its end, so ranking inside the trigger is complete for
+    that window.  Boards are written under the trigger's batch id (replay-safe).
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        ranked = top_n_per_group(batch, ["window_start"], leaderboard_order(count_col, keys), n)
+        write_batch_partition(ranked.withColumn("batch_id", F.lit(batch_id).cast("long")), log_path)
+    return sink
+
+
+def closed_window_boards_stream(events: DataFrame, keys: list[str], count_col: str, out_dir: str, n: int = 10,
+                                trigger: str | None = TRIGGER, available_now: bool = False,
+                                timeout: float | None = None, **window) -> StreamingQuery:
+    """Final top-``n`` board of every window, published once the window closes.
+
+    The windowed counts run in append mode (state for a window is dropped once
+    it is emitted), and ``closed_window_boards_sink`` ranks each emitted window.
+    Boards land in ``out_dir/boards``; the checkpoint in ``out_dir/checkpoint``.
+    """
+    counts = windowed_counts(events, keys, count_col, **window)
+    writer = (counts.writeStream.outputMode("append")
+              .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+              .foreachBatch(closed_window_boards_sink(os.path.join(out_dir, "boards"), keys, count_col, n)))
+    return _start(writer, trigger, available_now, timeout)
