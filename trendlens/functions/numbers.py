@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 def div_round_half_even(num: Column, den: Column | int, scale: int = 0) -> Column:
     """``num / den`` for integers, rounded half-even to ``scale`` decimals, as a double.
 
-    Uses integer quotient and remainder only; null when ``den`` is 0 or null.
+    Uses integer quotient and remainder only (no floating-point step, so it
+    stays exact beyond 2^53); null when ``den`` is 0 or null.
     """
-    den = F.lit(den) if isinstance(den, int) else den
+    den = (F.lit(den) if isinstance(den, int) else den).cast("long")
     n = num.cast("long") * F.lit(10 ** scale)
-    q = F.floor(n / den).cast("long")
+    # Exact integral division (truncating), then moved to floor for a positive divisor.
+    t = F.call_function("div", n, den)
+    q = F.when(n - t * den < 0, t - 1).otherwise(t)
     r = n - q * den
     twice = r * 2
     up = F.when(twice > den, 1).when(twice < den, 0).otherwise(F.pmod(q, F.lit(2)))
