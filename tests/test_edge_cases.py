@@ -127,3 +127,10 @@ def test_latency_figures(spark):
     fig = {r.g: r for r in batch_figures(lat, ["g"]).collect()}
     assert (fig[2].record_count, fig[2].positive_count, fig[2].avg_latency_ms) == (4, 1, 10.0)
     assert fig[3].positive_count == 0 and fig[3].avg_latency_ms is None
+
+
+def test_wire_time_in_a_source_zone(spark):
+    df = spark.createDataFrame([("2024-06-15T18:00:00.000",), ("2024-03-10T02:30:00.000",)], "s string")
+    got = [r[0] for r in df.select(F.unix_micros(parse_wire_time("s", "America/New_York"))).collect()]
+    assert got[0] == int(dt.datetime(2024, 6, 15, 22, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert got[1] is not None

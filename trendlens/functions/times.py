@@ -28,18 +28,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_wire_time(c: Column | str) -> Column:
-    """Wire time text -> UTC timestamp; null unless the text has the exact shape
+def parse_wire_time(c: Column | str, source_tz: str = "UTC") -> Column:
+    """Wire time text -> timestamp; null unless the text has the exact shape
     and names a real date and time.
 
-    A literal ``Z`` is appended and parsed as the zone, so the result does not
-    depend on the session time zone.
+    The text is wall-clock time of ``source_tz`` (UTC by default).  The zone is
+    appended to the text and parsed with it, so the result does not depend on
+    the session time zone.
     """
     c = _col(c)
-    return F.when(
-        c.rlike(WIRE_TIME_SHAPE),
-        F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(WIRE_TIME_PATTERN + "X")),
-    )
+    if source_tz.upper() in ("UTC", "Z"):
+        zoned, pattern = F.concat(c, F.lit("Z")), WIRE_TIME_PATTERN + "X"
+    else:
+        zoned, pattern = F.concat(c, F.lit(" " + source_tz)), WIRE_TIME_PATTERN + " VV"
+    return F.when(c.rlike(WIRE_TIME_SHAPE), F.try_to_timestamp(zoned, F.lit(pattern)))
 
 
 def duration_micros(spec: str | int | float) -> int:
