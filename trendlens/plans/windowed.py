@@ -106,6 +106,32 @@ def keyword_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_within(counts, "search_count", ["window_start", "keyword"])
 
 
+def rising_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per sliding window, the ``n`` products whose browse count grew most over the window one
+    slide earlier - the fastest risers, not merely the biggest.
+
+    A product absent from the earlier window counts 0 there.  Ties go to the
+    higher current count, then to the smaller keys.  The earlier window is found
+    by an equi-join of the window counts on (start - slide, keys), so both sides
+    are already aggregated.
+    """
+    counts = sliding_counts(_browse(spark, data_dir), "event_time", PRODUCT_KEYS, SIZE, SLIDE, "view_count")
+    slide_us = duration_micros(SLIDE)
+    now = counts.withColumn("_ws", epoch_micros("window_start"))
+    before = counts.select((epoch_micros("window_start") + F.lit(slide_us)).alias("_ws"),
+                           *[F.col(k).alias(f"_prev_{k}") for k in PRODUCT_KEYS],
+                           F.col("view_count").alias("previous_count"))
+    cond = [now["_ws"] == before["_ws"]] + [now[k].eqNullSafe(before[f"_prev_{k}"]) for k in PRODUCT_KEYS]
+    joined = now.join(before, on=cond, how="left").select(
+        "window_start", "window_end", *PRODUCT_KEYS, "view_count",
+        F.coalesce(F.col("previous_count"), F.lit(0)).alias("previous_count"))
+    growth = joined.withColumn("growth", F.col("view_count") - F.col("previous_count"))
+    order = [F.col("growth").desc(), F.col("view_count").desc()] + [F.col(k).asc_nulls_last() for k in PRODUCT_KEYS]
+    ranked = top_n_per_group(growth, ["window_start"], order, n)
+    return ranked.select("window_start", "window_end", "rank", *PRODUCT_KEYS, "view_count", "previous_count",
+                         "growth")
+
+
 def newest_window_board(rows: DataFrame, keys: list[str], count_col: str, n: int = 10,
                         trailing: bool = False, size: str = SIZE, slide: str = SLIDE,
                         text_col: str = "timestamp") -> DataFrame:
@@ -256,3 +282,18 @@ LATEST_TOP_PRODUCTS_SQL = _newest_board_sql(BROWSE_TOPIC, PRODUCT_KEYS, "view_co
 LATEST_TOP_KEYWORDS_SQL = _newest_board_sql(SEARCH_TOPIC, ["keyword"], "search_count", 0)
 TRAILING_TOP_PRODUCTS_SQL = _newest_board_sql(BROWSE_TOPIC, PRODUCT_KEYS, "view_count", 4)
 TRAILING_TOP_KEYWORDS_SQL = _newest_board_sql(SEARCH_TOPIC, ["keyword"], "search_count", 4)
+
+RISING_PRODUCTS_SQL = f"""
+WITH c AS (SELECT window_start, window_end, product_id, product_name, category, count(*) AS view_count
+           FROM ({_BROWSE_PAIRS}) GROUP BY ALL)
+SELECT c.window_start, c.window_end,
+       row_number() OVER (PARTITION BY c.window_start
+                          ORDER BY c.view_count - coalesce(p.view_count, 0) DESC, c.view_count DESC,
+                                   c.product_id NULLS LAST, c.product_name NULLS LAST, c.category NULLS LAST) AS rank,
+       c.product_id, c.product_name, c.category, c.view_count, coalesce(p.view_count, 0) AS previous_count,
+       c.view_count - coalesce(p.view_count, 0) AS growth
+FROM c LEFT JOIN c p ON p.window_start = c.window_start - INTERVAL 1 MINUTE
+     AND p.product_id IS NOT DISTINCT FROM c.product_id AND p.product_name IS NOT DISTINCT FROM c.product_name
+     AND p.category IS NOT DISTINCT FROM c.category
+QUALIFY rank <= 10
+"""
