@@ -127,10 +127,10 @@ def minute_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_product_sample(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 7) -> DataFrame:
     """Stand-in product picks with replacement, each with probability proportional to its weight.
 
-    ``n`` defaults to 1,000 draws per catalog row, so the work grows with the catalog.
+    ``n`` defaults to 200 draws per catalog row, so the work grows with the catalog.
     """
     catalog = load(spark, data_dir, "product_catalog")
-    draws = n if n is not None else 1000 * catalog.count()
+    draws = n if n is not None else 200 * catalog.count()
     return weighted_sample(spark, catalog, draws, seed, "product_id").select(
         "row_id", *PRODUCT_KEYS)
 
@@ -138,10 +138,10 @@ def weighted_product_sample(spark: SparkSession, data_dir: str, n: int | None =
 def weighted_keyword_sample(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 7) -> DataFrame:
     """Stand-in search keywords with replacement, each with probability proportional to its weight.
 
-    ``n`` defaults to 1,000 draws per dictionary row.
+    ``n`` defaults to 200 draws per dictionary row.
     """
     terms = load(spark, data_dir, "search_terms")
-    draws = n if n is not None else 1000 * terms.count()
+    draws = n if n is not None else 200 * terms.count()
     return weighted_sample(spark, terms, draws, seed, "keyword").select("row_id", "keyword")
 
 
