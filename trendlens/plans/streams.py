@@ -105,7 +105,9 @@ def _published_board(panes: DataFrame, keys: list[str], count_col: str, trailing
     counts = model.newest_window_counts(panes, keys, trailing).withColumnRenamed("count", count_col)
     board = top_n(counts, leaderboard_order(count_col, keys), n)
     wms = _watermarks(panes)
-    last = (wms.where(F.col("max_us").isNotNull())
+    published = (model.window_pairs(panes, [], wms).where(F.col("kept") > 0)
+                      .select("batch_id").distinct())
+    last = (wms.join(published, on="batch_id", how="left_semi")
                .agg(F.max(F.struct("batch_id", "clock_us")).alias("_l"))
                .select(F.col("_l.batch_id").alias("batch_id"),
                        from_epoch_micros(F.col("_l.clock_us")).alias("process_time")))
@@ -117,10 +119,11 @@ def _published_board(panes: DataFrame, keys: list[str], count_col: str, trailing
 def trending_products_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The last snapshot the trending-products stream publishes: top products of the newest window.
 
-    Every trigger with an event time publishes, and the newest window can
-    never lose a late row (its end is past every watermark), so the last
-    snapshot is the board of the newest window over all messages, stamped
-    with the last trigger that had an event time.
+    A trigger publishes when its update-mode output is not empty (it kept at
+    least one (event, window) pair).  The newest window can never lose a late
+    row (its end is past every watermark), so the last snapshot is the board
+    of the newest window over all messages, stamped with the last trigger that
+    published.
     """
     return _published_board(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count", False, n)
 
@@ -317,7 +320,8 @@ def _published_sql(events: str, keys: list[str], count_col: str, back_minutes: i
     order = ", ".join(f"{x} NULLS LAST" for x in keys)
     return _batches_sql(events) + f""",
      s AS (SELECT make_timestamp((max(epoch_us(event_time)) // 60000000 - {back_minutes}) * 60000000) AS ws FROM m),
-     pub AS (SELECT max(batch_id) AS batch_id, max(bucket) AS bucket FROM w WHERE mx IS NOT NULL)
+     pub AS (SELECT max(batch_id) AS batch_id, max(bucket) AS bucket FROM p
+             WHERE wm IS NULL OR ws + 300000000 > wm)
 SELECT {k}, count(*) AS {count_col}, s.ws AS window_start, s.ws + INTERVAL 5 MINUTE AS window_end,
        pub.batch_id, make_timestamp({_ORIGIN_US} + (pub.bucket + 1) * 10000000) AS process_time
 FROM m, s, pub
