@@ -61,3 +61,26 @@ def test_metrics_upsert_replaces_replayed_lines(spark, scratch_dir):
                              latest_metric_lines, BATCH_METRICS)
     got = sorted((r.run_id, r.batch_id, r.record_count) for r in log.collect())
     assert got == [(1, 0, 10), (1, 1, 25), (1, 2, 30), (2, 0, 5)]
+
+
+def test_board_state_merge_replaces_older_counts(spark, scratch_dir):
+    import datetime as dt
+    from trendlens.operators.boards import board_items, latest_updates
+    from trendlens.schemas import BOARD_ROWS
+    from trendlens.sources.logs import upsert_partitioned
+    from pyspark.sql.types import StructType
+    w = (dt.datetime(2024, 6, 15, 18, 0), dt.datetime(2024, 6, 15, 18, 5))
+    t = dt.datetime(2024, 6, 15, 18, 1)
+    # Published rows made up for the test: keyword "k" grows from 2 to 5 across batches.
+    first = [(1, "keywords", 3, t, w, None, None, None, None, "k", 2),
+             (1, "keywords", 3, t, w, None, None, None, None, "j", 1)]
+    later = [(1, "keywords", 4, t + dt.timedelta(seconds=10), w, None, None, None, None, "k", 5),
+             (1, "keywords", 2, t - dt.timedelta(seconds=10), w, None, None, None, None, "j", 9)]
+    path = os.path.join(scratch_dir, "state")
+    items = board_items(spark.createDataFrame(first, BOARD_ROWS))
+    schema = StructType(items.schema.fields)
+    upsert_partitioned(spark, items, path, "run_id", latest_updates, schema)
+    state = upsert_partitioned(spark, board_items(spark.createDataFrame(later, BOARD_ROWS)), path, "run_id",
+                               latest_updates, schema)
+    got = sorted((r.keyword, r.item_count, r.batch_id) for r in state.collect())
+    assert got == [("j", 1, 3), ("k", 5, 4)]

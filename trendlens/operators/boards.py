@@ -112,14 +112,23 @@ def rank_changes(items: DataFrame) -> DataFrame:
         (prev["previous_rank"] - with_prev["rank"]).alias("rank_change"))
 
 
-def current_counts(items: DataFrame) -> DataFrame:
-    """Per (run, board, window, item): the count of its latest publication and that batch id.
+ITEM_KEY = ["run_id", "board", "window_start", "window_end", *ITEM_COLS]
+
+
+def latest_updates(items: DataFrame) -> DataFrame:
+    """Per (run, board, window, item), its latest published row (greatest batch_id, then process_time).
 
-    Latest is greatest batch_id, then latest process_time; an aggregate of a
-    struct max, so it combines map-side.
+    Input and output have the same columns, so merged state can be merged again
+    with newer updates.
     """
     latest = F.max(F.struct("batch_id", "process_time", "item_count")).alias("_l")
-    return (items.groupBy("run_id", "board", "window_start", "window_end", *ITEM_COLS).agg(latest)
-                 .select("run_id", "board", "window_start", "window_end", *ITEM_COLS,
-                         F.col("_l.item_count").alias("current_count"),
-                         F.col("_l.batch_id").alias("last_batch_id")))
+    return (items.groupBy(*ITEM_KEY).agg(latest)
+                 .select("run_id", "board", F.col("_l.batch_id").alias("batch_id"),
+                         F.col("_l.process_time").alias("process_time"), "window_start", "window_end",
+                         *ITEM_COLS, F.col("_l.item_count").alias("item_count")))
+
+
+def current_counts(items: DataFrame) -> DataFrame:
+    """Per (run, board, window, item): the count of its latest publication and that batch id."""
+    return latest_updates(items).select(
+        *ITEM_KEY, F.col("item_count").alias("current_count"), F.col("batch_id").alias("last_batch_id"))

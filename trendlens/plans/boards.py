@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendlens.operators.boards import (
     ITEM_COLS,
     board_items,
-    current_counts,
     latest_snapshots,
+    latest_updates,
     rank_changes,
     ranked_snapshots,
 )
 from trendlens.schemas import BOARD_ROWS
-from trendlens.session import use_utc
-from trendlens.sources.logs import read_published
+from trendlens.session import run_folder, use_utc
+from trendlens.sources.logs import read_published, upsert_partitioned
 from trendlens.sources.tables import table_path
 
 
@@ -32,9 +33,20 @@ def dashboard_leaderboard(spark: SparkSession, data_dir: str, n: int = 10) -> Da
         *ITEM_COLS, "item_count")
 
 
-def board_current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current count per (run, board, window, item): its latest publication wins."""
-    return current_counts(_items(spark, data_dir))
+def board_current_counts(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+    """Current count per (run, board, window, item): its latest publication wins.
+
+    The published rows are merged into a state table keyed by run, window and
+    item (partitioned by run): each key keeps only its latest update, so a
+    newer publication replaces the older count and only the runs touched are
+    rewritten.  The state is read back as current counts.
+    """
+    items = _items(spark, data_dir)
+    path = state_path or run_folder(spark, "board-state")
+    schema = StructType(items.schema.fields)
+    state = upsert_partitioned(spark, items, path, "run_id", latest_updates, schema)
+    return state.select("run_id", "board", "window_start", "window_end", *ITEM_COLS,
+                        F.col("item_count").alias("current_count"), F.col("batch_id").alias("last_batch_id"))
 
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
