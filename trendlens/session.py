@@ -29,8 +29,9 @@ def shared_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
     when neither is set and the session is local - as in tests - a private
     folder is created; a cluster session without one is an error, since a
-    machine-local folder is not shared.  The folder is also registered as the context's checkpoint dir
-    when the context has none, so ``DataFrame.checkpoint`` can cut lineage.
+    machine-local folder is not shared.  The folder is also registered as the
+    context's checkpoint dir when the context has none, so
+    ``DataFrame.checkpoint`` can cut lineage.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
