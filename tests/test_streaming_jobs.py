@@ -33,7 +33,8 @@ def at(minutes: int, seconds: int) -> str:
 
 
 def messages(batches: list[list[tuple[str, str]]], sent: str | None = None):
-    """Browse messages: batch ``i`` holds ``(product, event time)`` pairs, sent in bucket ``i``."""
+    """Browse messages made up for the test: batch ``i`` holds ``(product, event time)`` pairs,
+    sent in bucket ``i``."""
     rows, offset = [], 0
     for i, events in enumerate(batches):
         broker = DEFAULT_ORIGIN + dt.timedelta(seconds=10 * i + 1)
@@ -193,6 +194,7 @@ def test_dictionary_arrays_and_console_sink(spark, scratch_dir, capsys):
     from trendlens.sources.dictionaries import read_product_catalog
     from trendlens.streaming.sinks import console_sink
     path = os.path.join(scratch_dir, "products.json")
+    # A two-item dictionary made up for the test.
     with open(path, "w", encoding="utf-8") as f:
         json.dump([{"product_id": "p_001", "product_name": "茶壶", "category": "厨房", "weight": 3},
                    {"product_id": "p_002", "product_name": "lamp", "category": None, "weight": 10}], f,
