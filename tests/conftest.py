@@ -38,3 +38,11 @@ def spark() -> SparkSession:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="trendlens-case-")
+
+
+def scale_dir(data_root: str, scale: str) -> str:
+    """The folder of one scale (sf0.001, sf0.01, sf0.1, odd); the test is skipped when it is absent."""
+    path = os.path.join(data_root, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+    return path

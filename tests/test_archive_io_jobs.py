@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import scale_dir
 from tests.oracle import check, duck
 from trendlens.plans import archive_io as io
 from trendlens.plans import batch_report as br
@@ -27,13 +28,13 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_root, scale, job, sql):
-    data_dir = os.path.join(data_root, scale)
+    data_dir = scale_dir(data_root, scale)
     check(job(spark, data_dir), sql, data_dir)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_published_messages_decode_to_the_archived_rows(spark, data_root, scale):
-    data_dir = os.path.join(data_root, scale)
+    data_dir = scale_dir(data_root, scale)
     published = io.publish_events(spark, data_dir)
     decoded = []
     for topic, schema in (("user_browse", BROWSE_PAYLOAD), ("user_search", SEARCH_PAYLOAD)):
@@ -52,8 +53,8 @@ def test_published_messages_decode_to_the_archived_rows(spark, data_root, scale)
 
 def test_batch_report_writes_one_file_per_report_and_a_run_report(spark, data_root, scratch_dir):
     out = os.path.join(scratch_dir, "report")
-    rows, run = br.run_batch_report(spark, spark.read.parquet(os.path.join(data_root, "sf0.001",
-                                                                           "event_archive.parquet")), out)
+    archive = spark.read.parquet(os.path.join(scale_dir(data_root, "sf0.001"), "event_archive.parquet"))
+    rows, run = br.run_batch_report(spark, archive, out)
     for stage, _ in br.STAGES:
         files = [f for f in os.listdir(os.path.join(out, stage)) if f.endswith(".json")]
         assert len(files) == 1
@@ -74,15 +75,15 @@ def test_snapshot_of_missing_path_reads_as_no_rows(spark, scratch_dir):
 
 def test_snapshot_replaces_the_previous_one(spark, data_root, scratch_dir):
     path = os.path.join(scratch_dir, "snap")
-    io.snapshot_roundtrip(spark, os.path.join(data_root, "sf0.01"), batch_id=1, snapshot_path=path)
-    again = io.snapshot_roundtrip(spark, os.path.join(data_root, "sf0.001"), batch_id=2, snapshot_path=path)
+    io.snapshot_roundtrip(spark, scale_dir(data_root, "sf0.01"), batch_id=1, snapshot_path=path)
+    again = io.snapshot_roundtrip(spark, scale_dir(data_root, "sf0.001"), batch_id=2, snapshot_path=path)
     assert {r.batch_id for r in again.collect()} == {2}
     assert len([f for f in os.listdir(path) if f.endswith(".json")]) == 1
 
 
 def test_validation_routes_rows_to_clean_and_quarantine(spark, data_root, scratch_dir):
     out = os.path.join(scratch_dir, "validated")
-    rows = io.validate_events(spark, os.path.join(data_root, "odd"), output_dir=out)
+    rows = io.validate_events(spark, scale_dir(data_root, "odd"), output_dir=out)
     assert sorted(os.path.basename(p) for p in os.listdir(out) if p.startswith("valid=")) == ["valid=false",
                                                                                                   "valid=true"]
     clean = spark.read.parquet(os.path.join(out, "valid=true"))
@@ -95,7 +96,7 @@ def test_validation_routes_rows_to_clean_and_quarantine(spark, data_root, scratc
 def test_tagged_archive_round_trip_and_topic_pruning(spark, data_root, scratch_dir):
     from trendlens.sources.archive import read_archive, tag_events, write_archive
     from trendlens.sources.messages import decode_browse, decode_search
-    data_dir = os.path.join(data_root, "odd")
+    data_dir = scale_dir(data_root, "odd")
     messages = spark.read.parquet(os.path.join(data_dir, "topic_messages.parquet"))
     tagged = tag_events(decode_browse(messages), decode_search(messages), "user_browse", "user_search")
     path = os.path.join(scratch_dir, "archive")

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.conftest import scale_dir
 from tests.oracle import duck
 from trendlens.operators.sampling import weighted_sample
 from trendlens.plans import all_time as at
@@ -15,7 +16,7 @@ from trendlens.plans import messages as ms
 
 
 def test_product_sample_follows_catalog_weights(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+    data_dir = scale_dir(data_root, "sf0.01")
     n = 400_000
     sample = io.weighted_product_sample(spark, data_dir, n=n, seed=11)
     assert sample.count() == n
@@ -37,7 +38,7 @@ def test_product_sample_follows_catalog_weights(spark, data_root):
 
 
 def test_keyword_sample_is_repeatable_and_layout_free(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+    data_dir = scale_dir(data_root, "sf0.01")
     a = io.weighted_keyword_sample(spark, data_dir, n=5000, seed=3)
     terms = spark.read.parquet(os.path.join(data_dir, "search_terms.parquet")).repartition(7)
     b = weighted_sample(spark, terms, 5000, 3, "keyword").select("row_id", "keyword")
@@ -55,7 +56,7 @@ def test_sample_with_odd_weights(spark):
 
 
 def test_sketched_percentiles_within_rank_error(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+    data_dir = scale_dir(data_root, "sf0.01")
     approx = {r.batch_id: r for r in ms.approx_latency_percentiles(spark, data_dir).collect()}
     exact = {r.batch_id: r for r in ms.latency_by_batch(spark, data_dir).collect()}
     assert set(approx) == set(exact)
@@ -77,7 +78,7 @@ def test_sketched_percentiles_within_rank_error(spark, data_root):
 
 
 def test_approx_top_products_within_error(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+    data_dir = scale_dir(data_root, "sf0.01")
     got = at.approx_top_products(spark, data_dir).collect()
     exact = dict(duck(data_dir).execute(
         "SELECT product_id, count(*) FROM event_archive WHERE topic = 'user_browse' GROUP BY 1").fetchall())
