@@ -17,9 +17,7 @@ def _missing(err: AnalysisException) -> bool:
 def read_published(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read published results with a declared schema; a missing location reads as no rows."""
     try:
-        df = spark.read.schema(schema).format(fmt).load(path)
-        df.inputFiles()
-        return df
+        return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], schema)
