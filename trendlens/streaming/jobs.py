@@ -190,6 +190,10 @@ def latency_sink(spark: SparkSession, log_path: str, clock: Callable[[int], dt.d
         if row is None:
             return
         last = read_published(spark, last_path, METRICS_LINE).first()
+        if last is None:
+            # No pointer (first batch, or lost while being replaced): fall back to the log itself.
+            logged = read_published(spark, log_path, METRICS_LINE).where(F.col("batch_id") <= batch_id)
+            last = logged.agg(F.max(F.struct("batch_id", "batch_num")).alias("_l")).first()["_l"]
         if last is None:
             num = 1
         elif last["batch_id"] >= batch_id:
