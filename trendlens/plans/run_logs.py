@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.runlogs import latest_metric_lines, run_report, stage_shares, stage_times
@@ -30,6 +30,13 @@ def metrics_log_dedup(spark: SparkSession, data_dir: str, log_path: str | None =
     return log.select(*BATCH_METRICS.fieldNames())
 
 
+def exact_mean(c: str, scale: int = 6, divisor: int = 1) -> Column:
+    """Mean of a column summed exactly as decimals (the logged figures have 2 decimals), divided
+    once at the end, so the result does not depend on the order rows are added in."""
+    total = F.sum(F.col(c).cast(f"decimal(38,{scale})")).cast("double")
+    return total / (F.count(c) * F.lit(divisor))
+
+
 def stream_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per streaming run: batches, records, unweighted means of avg/P95/P99 latency and throughput.
 
@@ -38,10 +45,10 @@ def stream_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics(spark, data_dir).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("batches"),
         F.sum("record_count").alias("total_records"),
-        F.avg("avg_latency_ms").alias("mean_avg_latency_ms"),
-        F.avg("p95_latency_ms").alias("mean_p95_ms"),
-        F.avg("p99_latency_ms").alias("mean_p99_ms"),
-        F.avg("throughput").alias("mean_throughput"),
+        exact_mean("avg_latency_ms").alias("mean_avg_latency_ms"),
+        exact_mean("p95_latency_ms").alias("mean_p95_ms"),
+        exact_mean("p99_latency_ms").alias("mean_p99_ms"),
+        exact_mean("throughput", 0).alias("mean_throughput"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
     )
@@ -71,14 +78,15 @@ def mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming versus batch processing: runs, typical latency in seconds and throughput."""
     stream = _metrics(spark, data_dir).agg(
         F.count_distinct("run_id").alias("runs"),
-        F.avg(F.col("avg_latency_ms") / 1000).alias("latency_sec"),
-        F.avg(F.col("throughput").cast("double")).alias("throughput"))
+        exact_mean("avg_latency_ms", divisor=1000).alias("latency_sec"),
+        exact_mean("throughput", 0).alias("throughput"))
     complete = stage_times(load(spark, data_dir, "run_stages")).where(F.col("complete"))
-    total = F.col("total_sec").cast("double")
-    batch = complete.agg(
+    rated = complete.withColumn(
+        "_rate", F.try_divide(F.col("total_records").cast("double"), F.col("total_sec").cast("double")))
+    batch = rated.agg(
         F.count(F.lit(1)).alias("runs"),
-        F.avg(total).alias("latency_sec"),
-        F.avg(F.try_divide(F.col("total_records").cast("double"), total)).alias("throughput"))
+        exact_mean("total_sec").alias("latency_sec"),
+        exact_mean("_rate", 10).alias("throughput"))
     return (stream.select(F.lit("stream").alias("mode"), "*")
                   .unionByName(batch.select(F.lit("batch").alias("mode"), "*")))
 
@@ -100,8 +108,10 @@ METRICS_LOG_DEDUP_SQL = f"SELECT * FROM ({_LATEST_LINES})"
 
 STREAM_RUN_SUMMARY_SQL = f"""
 SELECT run_id, count(*) AS batches, sum(record_count) AS total_records,
-       avg(avg_latency_ms) AS mean_avg_latency_ms, avg(p95_latency_ms) AS mean_p95_ms,
-       avg(p99_latency_ms) AS mean_p99_ms, avg(throughput) AS mean_throughput,
+       sum(avg_latency_ms::DECIMAL(38,6))::DOUBLE / count(avg_latency_ms) AS mean_avg_latency_ms,
+       sum(p95_latency_ms::DECIMAL(38,6))::DOUBLE / count(p95_latency_ms) AS mean_p95_ms,
+       sum(p99_latency_ms::DECIMAL(38,6))::DOUBLE / count(p99_latency_ms) AS mean_p99_ms,
+       sum(throughput::DECIMAL(38,0))::DOUBLE / count(throughput) AS mean_throughput,
        min("timestamp") AS first_time, max("timestamp") AS last_time
 FROM ({_LATEST_LINES}) GROUP BY run_id
 """
@@ -161,11 +171,13 @@ SELECT run_id, stage, elapsed_sec, elapsed_sec / total AS share FROM u
 """
 
 MODE_COMPARISON_SQL = f"""
-SELECT 'stream' AS mode, count(DISTINCT run_id) AS runs, avg(avg_latency_ms / 1000) AS latency_sec,
-       avg(throughput::DOUBLE) AS throughput
+SELECT 'stream' AS mode, count(DISTINCT run_id) AS runs,
+       sum(avg_latency_ms::DECIMAL(38,6))::DOUBLE / (count(avg_latency_ms) * 1000) AS latency_sec,
+       sum(throughput::DECIMAL(38,0))::DOUBLE / count(throughput) AS throughput
 FROM ({_LATEST_LINES})
 UNION ALL
-SELECT 'batch', count(*), avg(total_sec::DOUBLE),
-       avg(CASE WHEN total_sec <> 0 THEN total_records::DOUBLE / total_sec::DOUBLE END)
-FROM ({_STAGE_TOTALS}) WHERE total_sec IS NOT NULL
+SELECT 'batch', count(*), sum(total_sec)::DOUBLE / count(total_sec),
+       sum(r::DECIMAL(38,10))::DOUBLE / count(r)
+FROM (SELECT *, CASE WHEN total_sec <> 0 THEN total_records::DOUBLE / total_sec::DOUBLE END AS r
+      FROM ({_STAGE_TOTALS}) WHERE total_sec IS NOT NULL)
 """
