@@ -90,10 +90,14 @@ def previous_snapshot_keys(items: DataFrame) -> DataFrame:
         F.when(same, F.col("_same_prev")).otherwise(F.col("_prev_latest")).alias("prev_process_time"))
 
 
-def rank_changes(items: DataFrame) -> DataFrame:
-    """Every snapshot row with the same item's rank in the preceding snapshot and the change."""
-    ranked = ranked_snapshots(items)
-    with_prev = ranked.join(previous_snapshot_keys(items), on=SNAPSHOT_KEY, how="inner")
+def rank_changes(items: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
+    """Every snapshot row with the same item's rank in the preceding snapshot and the change.
+
+    ``ranked`` may pass ``ranked_snapshots(items)`` already materialized; it is
+    read twice (current and preceding snapshots).
+    """
+    ranked = ranked if ranked is not None else ranked_snapshots(items)
+    with_prev = ranked.join(previous_snapshot_keys(ranked.drop("rank")), on=SNAPSHOT_KEY, how="inner")
     prev = ranked.select(
         "run_id", "board",
         F.col("batch_id").alias("prev_batch_id"),

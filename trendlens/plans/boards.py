@@ -15,7 +15,7 @@ from trendlens.operators.boards import (
     ranked_snapshots,
 )
 from trendlens.schemas import BOARD_ROWS
-from trendlens.session import run_folder, use_utc
+from trendlens.session import materialize, run_folder, use_utc
 from trendlens.sources.logs import read_published, upsert_partitioned
 from trendlens.sources.tables import table_path
 
@@ -51,7 +51,8 @@ def board_current_counts(spark: SparkSession, data_dir: str, state_path: str | N
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published row's rank against the same item's rank in the run's previous board."""
-    return rank_changes(_items(spark, data_dir)).select(
+    ranked = materialize(ranked_snapshots(_items(spark, data_dir)))
+    return rank_changes(ranked.drop("rank"), ranked).select(
         "run_id", "board", "batch_id", "process_time", "rank", *ITEM_COLS, "item_count",
         "previous_rank", "rank_change")
 
