@@ -238,3 +238,20 @@ def test_closed_window_boards_publish_final_counts_once(spark, scratch_dir):
     cols = ["window_start", "rank", *KEYS, "view_count"]
     ok, why = rows_equal(boards.select(*cols).collect(), want.select(*cols).collect())
     assert ok, why
+
+
+def test_changed_scope_ranks_only_groups_the_last_trigger_changed(spark, scratch_dir):
+    rows = messages([[("a", at(10, 0)), ("a", at(10, 1)), ("b", at(10, 2))], [("b", at(10, 10))]])
+    lay_down(spark, scratch_dir, rows)
+    out_all, out_changed = os.path.join(scratch_dir, "all"), os.path.join(scratch_dir, "changed")
+    jobs.leaderboard_stream(spark, browse_stream(spark, scratch_dir), KEYS, "view_count", out_all,
+                            available_now=True, timeout=300)
+    jobs.leaderboard_stream(spark, browse_stream(spark, scratch_dir), KEYS, "view_count", out_changed,
+                            available_now=True, timeout=300, scope="changed")
+    read = spark.read.schema("product_id string, view_count long, batch_id long").json
+    everything = sorted((r.product_id, r.view_count, r.batch_id) for r in read(os.path.join(out_all, "snapshot"))
+                        .collect())
+    changed = sorted((r.product_id, r.view_count, r.batch_id) for r in read(os.path.join(out_changed, "snapshot"))
+                     .collect())
+    assert everything == [("a", 2, 1), ("b", 2, 1)]
+    assert changed == [("b", 2, 1)]

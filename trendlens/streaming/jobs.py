@@ -154,14 +154,15 @@ def leaderboard_sink(spark: SparkSession, log_path: str, snapshot_path: str, key
 def leaderboard_stream(spark: SparkSession, events: DataFrame, keys: list[str], count_col: str, out_dir: str,
                        n: int = 10, trailing: bool = False, trigger: str | None = TRIGGER,
                        available_now: bool = False, timeout: float | None = None,
-                       clock: Callable[[int], dt.datetime] | None = None) -> StreamingQuery:
+                       clock: Callable[[int], dt.datetime] | None = None,
+                       scope: str = "all") -> StreamingQuery:
     """The trending board stream: windowed counts in update mode feeding ``leaderboard_sink``.
 
     ``out_dir`` holds ``checkpoint``, ``log`` (keep or discard it together with
     the checkpoint) and ``snapshot`` (the published board, one JSON file).
     """
     sink = leaderboard_sink(spark, os.path.join(out_dir, "log"), os.path.join(out_dir, "snapshot"), keys,
-                            count_col, n, trailing, clock=clock)
+                            count_col, n, trailing, clock=clock, scope=scope)
     return window_count_stream(events, keys, count_col, sink, os.path.join(out_dir, "checkpoint"), trigger,
                                available_now, timeout)
 
