@@ -213,6 +213,10 @@ def test_live_replay_of_a_recorded_topic_matches_batch_evaluation(spark, scratch
     want = st.trending_products_stream(spark, data_dir)
     ok, why = rows_equal(board.select(*want.columns).collect(), want.collect())
     assert ok, why
+    from trendlens.streaming.live import replay_window_counts
+    counts = replay_window_counts(spark, data_dir, os.path.join(scratch_dir, "live-counts"), timeout=300)
+    ok, why = rows_equal(counts.collect(), st.stream_product_counts(spark, data_dir).collect())
+    assert ok, why
     log = replay_latency_monitor(spark, data_dir, os.path.join(scratch_dir, "live-monitor"), timeout=300)
     ok, why = rows_equal(log.collect(), latency_by_batch(spark, data_dir).collect())
     assert ok, why

@@ -57,4 +57,22 @@ def replay_latency_monitor(spark: SparkSession, data_dir: str, out_dir: str,
     return log.select(*METRICS_LINE.fieldNames())
 
 
-__all__ = ["replay_latency_monitor", "replay_trending"]
+def replay_window_counts(spark: SparkSession, data_dir: str, out_dir: str, topic: str = "user_browse",
+                         timeout: float | None = None) -> DataFrame:
+    """Replay one topic through the live watermarked window-count stream (update mode) and return
+    each group's final running total, read back from the update log."""
+    from trendlens.sources.messages import decode_browse, decode_search
+    messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
+    write_replay_files(messages, out_dir)
+    stream = replay_stream(spark, out_dir)
+    if topic == "user_browse":
+        events, keys, count_col = decode_browse(stream), ["product_id", "product_name", "category"], "view_count"
+    else:
+        events, keys, count_col = decode_search(stream), ["keyword"], "search_count"
+    log = os.path.join(out_dir, "counts", "log")
+    jobs.window_count_stream(events, keys, count_col, jobs.update_log_sink(log), os.path.join(out_dir, "counts",
+                             "checkpoint"), available_now=True, timeout=timeout)
+    return jobs.current_counts(spark, log, keys, count_col)
+
+
+__all__ = ["replay_latency_monitor", "replay_trending", "replay_window_counts"]
