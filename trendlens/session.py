@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -26,19 +25,15 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
-    when neither is set and the session is local - as in tests - a private
-    folder is created; a cluster session without one is an error, since a
-    machine-local folder is not shared.  The folder is also registered as the
-    context's checkpoint dir when the context has none, so
-    ``DataFrame.checkpoint`` can cut lineage.
+    This is ``spark.checkpoint.dir`` (or the context's own checkpoint folder).
+    Where neither is set it is a folder under ``spark.sql.warehouse.dir``, which
+    the cluster shares as well.  The folder is registered as the context's
+    checkpoint folder when it has none, so ``DataFrame.checkpoint`` can cut
+    lineage.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="trendlens-")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/trendlens-scratch")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     if root.startswith("file:"):
