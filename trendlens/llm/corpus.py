@@ -121,9 +121,3 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3)
             break
     scaled = w[:-1] / spread
     return [*scaled.tolist(), float(w[-1] - scaled @ centre)]
-
-
-def logistic(features: np.ndarray, weights: list[float]) -> np.ndarray:
-    """Probability of class 1 for every row of ``features``."""
-    features = np.asarray(features, float).reshape(-1, len(weights) - 1)
-    return 1 / (1 + np.exp(-np.clip(features @ np.array(weights[:-1]) + weights[-1], -30, 30)))

@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.corpus import fit_logistic, is_held_out, labelled_sample, logistic, read_corpus
+from trendlens.llm.corpus import fit_logistic, is_held_out, labelled_sample, read_corpus
 
 PASSAGE_BYTES = 512
 EXCERPT_CHARS = 8192

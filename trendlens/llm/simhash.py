@@ -25,6 +25,8 @@ SHINGLE_WORDS = 3
 DISTANCE = 3
 #: Buckets with more fingerprints are dealt out again by further bits.
 BUCKET_ROWS = 4096
+#: Rows that one task searches, roughly.
+SHARD_ROWS = 50_000
 FANOUT = 8
 #: Pairs of index nodes compared at once, which bounds a task's memory.
 PAIRS_AT_ONCE = 1 << 19
@@ -163,8 +165,8 @@ def near_links(fingerprints: DataFrame, distance: int = DISTANCE, bucket_rows: i
         linked = joined != np.arange(len(values))
         return pd.DataFrame({"a": values[joined[linked]].view(np.int64), "b": values[linked].view(np.int64)})
 
-    shards = F.pmod(F.xxhash64("mask", "bucket"), F.lit(1 + fingerprints.count() * bands // 50_000 * 2 + 11))
-    return dealt.withColumn("shard", shards).groupBy("shard").applyInPandas(link, "a bigint, b bigint")
+    shards = 12 + fingerprints.count() * bands // SHARD_ROWS
+    return dealt.withColumn("shard", F.pmod(F.xxhash64("mask", "bucket"), F.lit(shards))).groupBy("shard").applyInPandas(link, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:

@@ -14,14 +14,12 @@ import math
 import re
 from collections import Counter, deque
 from collections.abc import Iterator
-from itertools import product
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.corpus import fit_logistic, is_held_out, labelled_sample, logistic, read_corpus
+from trendlens.llm.corpus import fit_logistic, is_held_out, labelled_sample, read_corpus
 from trendlens.session import materialize
 
 #: Words that insult in most texts, with all their endings.
@@ -38,14 +36,14 @@ CLASSES = {
     "report": "said says called wrote quoted claimed sagte schrieb nannte dit écrit disait dijo escribió llamó",
 }
 THREAT_WEIGHT = 3.0
-SHORTEST, LONGEST = 4, 8
+SHORTEST, LONGEST = 4, 12
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
 END = ".!?;\n"
 #: Words that one task remembers before it starts anew.
 REMEMBERED = 500_000
 
 # A transducer maps (state, class of the word) to (next state, factor on the weight of an insult, own weight).
-# State 0 is the start; a pair that isn't listed leads to "else", which by default keeps the state.
+# State 0 is the start; a pair that isn't listed keeps the state and changes no weight.
 NEGATION = {(s, "negation"): (3, 1.0, 0.0) for s in range(4)} | {
     (s, c): (s - 1, 0.4 if c == "insult" else 1.0, 0.0)
     for s in (1, 2, 3) for c in ("insult", "target", "intent", "harm", "report", "other")}
@@ -160,7 +158,7 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     return {row["term"]: row["odds"] for row in telling.select("term", odds.alias("odds")).collect()}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> tuple[dict[str, float], list[float]]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 12_000) -> tuple[dict[str, float], list[float]]:
     """Learn the lexicon and the curve from clause weights to a probability.
 
     Learns from about ``per_class`` labelled documents of either class, half for
