@@ -1,25 +1,53 @@
 """Removing passages that an earlier document already has.
 
-Lines are hashed, and each line is looked up in the first document that holds it,
-so a line in half of all documents pairs each of them with one other and not with
-all.  A document is aligned with every earlier document found that way by patience
-diff: lines that occur once are matched in the longest order both share.  Aligned
-blocks of enough words are deleted from the later document.
+Texts are read line by line, and line by line means sentence by sentence where a
+line holds a whole paragraph.  Each line is looked up by its hash in the first
+document that holds it, so a line in half of all documents pairs each of them with
+one other and not with all.  A document is aligned with every earlier document
+found that way by patience diff: lines that occur once are matched in the longest
+order both share.  Aligned blocks of enough words are deleted from the later
+document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from trendlens.llm.corpus import read_corpus, word_count
+from trendlens.llm.corpus import read_corpus
+from trendlens.session import materialize
 
 #: Shorter common blocks are left: they are headings and phrases, not passages.
-MIN_WORDS = 50
+MIN_WORDS = 30
+#: Lines that the earlier document may have in between two neighbours of the later one.
+SLACK = 2
+#: Rows sent on together.
+ROWS = 50_000
+
+
+def lines_of(text: bytes) -> list[tuple[bytes, int, int]]:
+    """Lines of a text, ended by a line break or a sentence's end, and where they begin and end.
+
+    A line said several times in a row is one; blank lines belong to the one before.
+    """
+    found: list[tuple[bytes, int, int]] = []
+    at = 0
+    for line in text.replace(b". ", b".\n").replace(b"! ", b"!\n").replace(b"? ", b"?\n").split(b"\n"):
+        end = at + len(line) + 1
+        line = line.strip()
+        if found and (not line or line == found[-1][0]):
+            found[-1] = (found[-1][0], found[-1][1], end)
+        elif line:
+            found.append((line, at, end))
+        at = end
+    return found
 
 
 def _longest_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -46,8 +74,9 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
     ``shared`` has (line, words, earlier document, line there).  Each earlier
     document is aligned in turn, first by lines that occur once, then again on
     what is left, so that moved and repeated passages are found as well.  A block
-    runs over neighbouring lines of both documents; lines between that a still
-    earlier document has belong to it.  A block of ``min_words`` is deleted with
+    runs over neighbouring lines of both documents, give or take ``SLACK`` lines
+    of the earlier one; lines between that a still earlier document has belong
+    to it.  A block of ``min_words`` is deleted with
     the shared lines it touches.
     """
     words = {line: count for line, count, _, _ in shared}
@@ -63,7 +92,7 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
             last = None
             for line, there in [*aligned, (-1, -1)]:
                 between = range(last[0] + 1, line) if last else ()
-                if last and line - last[0] == there - last[1] > 0 and all(x in words for x in between):
+                if last and 0 < there - last[1] <= line - last[0] + SLACK and all(x in words for x in between):
                     block += [*between, line]
                 else:
                     if sum(words[x] for x in block) >= min_words:
@@ -81,33 +110,59 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines of each document to delete, as ``doc_id`` and ``cut`` (line numbers from 0).
+    """Lines of each document to delete, as ``doc_id`` and ``cut`` (numbers of lines from 0).
 
     Only documents that lose lines have a row.  Earlier means a smaller
-    ``doc_id``; blank lines are passed over, and rows without an id or text take
-    no part.
+    ``doc_id``; rows without an id or text take no part.
     """
-    line = F.trim("line")
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, ats, hashes, words = [], [], [], []
+
+        def rows() -> pd.DataFrame:
+            out = pd.DataFrame({"doc_id": ids, "at": ats, "hash": np.array(hashes, np.uint64).view(np.int64),
+                                "words": words})
+            for column in (ids, ats, hashes, words):
+                column.clear()
+            return out
+
+        for batch in batches:
+            for doc, text in zip(batch.doc_id, batch.text, strict=True):
+                for at, (line, start, end) in enumerate(lines_of(text)):
+                    ids.append(doc)
+                    ats.append(at)
+                    hashes.append(xxh64_intdigest(line))
+                    words.append(text.count(b" ", start, end - 1) + 1)
+                if len(ids) >= ROWS:
+                    yield rows()
+        yield rows()
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
     lines = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .where(line != "")
-             .select("doc_id", "at", F.xxhash64(line).alias("hash"), word_count(F.col("line")).alias("words")))
-    firsts = (lines.groupBy("hash", "words")
-              .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
-              .where("last_id > first.doc_id")
-              .select("hash", "words", F.col("first.doc_id").alias("there_id"), F.col("first.at").alias("there_at")))
-    shared = (lines.join(firsts, ["hash", "words"]).where("doc_id > there_id")
-              .groupBy("doc_id")
-              .agg(F.sum("words").alias("words"),
-                   F.collect_list(F.struct("at", "words", "there_id", "there_at")).alias("shared"))
-              .where(F.col("words") >= min_words))
+             .select("doc_id", F.col("text").cast("binary").alias("text"))
+             .mapInPandas(read, f"doc_id {kind}, at int, hash bigint, words int"))
+    common = (lines.groupBy("hash").agg(F.min("doc_id").alias("there_id"), F.max("doc_id").alias("last_id"))
+              .where("last_id > there_id").drop("last_id"))
+    shared = materialize(lines.join(common, "hash"))
+    firsts = shared.where("doc_id = there_id").groupBy("hash").agg(F.min("at").alias("there_at"))
+    later = (shared.where("doc_id > there_id").join(firsts, "hash").groupBy("doc_id")
+             .agg(F.sum("words").alias("words"),
+                  F.collect_list(F.struct("at", "words", "there_id", "there_at")).alias("shared"))
+             .where(F.col("words") >= min_words))
 
     @F.pandas_udf("array<int>")
     def cut(documents: pd.Series) -> pd.Series:
         return pd.Series([common_blocks([(x["at"], x["words"], x["there_id"], x["there_at"]) for x in found],
                                         min_words) for found in documents])
 
-    return shared.select("doc_id", cut("shared").alias("cut")).where(F.size("cut") > 0)
+    return later.select("doc_id", cut("shared").alias("cut")).where(F.size("cut") > 0)
+
+
+def without_lines(text: bytes, cut: set[int]) -> str:
+    """The text without some of its lines; what stays is as it was, white space included."""
+    lines = lines_of(text)
+    kept = b"".join(text[start:end] for at, (_, start, end) in enumerate(lines) if at not in cut)
+    return (kept.rstrip() if len(lines) - 1 in cut else kept).decode()
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -117,10 +172,16 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     ``n_chars``, where there is one, counts it anew.  A copy of an earlier
     document loses all its lines and keeps an empty text.
     """
+
+    @F.pandas_udf("string")
+    def shorten(texts: pd.Series, cuts: pd.Series) -> pd.Series:
+        return pd.Series([None if cut is None else without_lines(text, set(cut))
+                          for text, cut in zip(texts, cuts, strict=True)])
+
     cuts = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_cut_id"), F.col("cut").alias("_cut"))
-    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_cut", at))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(cuts, docs.doc_id == F.col("_cut_id"), "left").withColumn("text", text)
+    changed = F.when(F.col("_cut").isNotNull(), F.col("text").cast("binary"))
+    joined = (docs.join(cuts, docs.doc_id == F.col("_cut_id"), "left")
+              .withColumn("_short", shorten(changed, "_cut")).withColumn("text", F.coalesce("_short", "text")))
     if "n_chars" in docs.columns:
         count = F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         joined = joined.withColumn("n_chars", count.cast(docs.schema["n_chars"].dataType))
