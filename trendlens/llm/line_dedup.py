@@ -141,10 +141,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = (docs.where("doc_id is not null and text is not null")
              .select("doc_id", F.col("text").cast("binary").alias("text"))
              .mapInPandas(read, f"doc_id {kind}, at int, hash bigint, words int"))
-    common = (lines.groupBy("hash").agg(F.min("doc_id").alias("there_id"), F.max("doc_id").alias("last_id"))
-              .where("last_id > there_id").drop("last_id"))
+    # Written tables on this side of a join let Spark split a line that very many documents have.
+    common = materialize(lines.groupBy("hash").agg(F.min("doc_id").alias("there_id"), F.max("doc_id").alias("last_id"))
+                         .where("last_id > there_id").drop("last_id"))
     shared = materialize(lines.join(common, "hash"))
-    firsts = shared.where("doc_id = there_id").groupBy("hash").agg(F.min("at").alias("there_at"))
+    firsts = materialize(shared.where("doc_id = there_id").groupBy("hash").agg(F.min("at").alias("there_at")))
     later = (shared.where("doc_id > there_id").join(firsts, "hash").groupBy("doc_id")
              .agg(F.sum("words").alias("words"),
                   F.collect_list(F.struct("at", "words", "there_id", "there_at")).alias("shared"))
