@@ -75,22 +75,26 @@ def pair_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
 
     sums = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "cell int, times bigint")
             .groupBy("cell").agg(F.sum("times").alias("times")).toPandas())
-    table = np.zeros(VOCABULARY ** 2)
-    table[sums.cell.to_numpy(np.int64)] = sums.times
+    table = np.zeros(VOCABULARY ** 2, np.float32)
+    table[sums.cell.to_numpy()] = sums.times.to_numpy()
     return table.reshape(VOCABULARY, VOCABULARY)
 
 
-def losses(counts: np.ndarray, total: float) -> np.ndarray:
-    """Negative log probability of each word after each, from counts scaled to ``total`` words.
+def to_losses(counts: np.ndarray, total: float) -> None:
+    """Turn counts, scaled to ``total`` words, into the negative log probability of each word after each.
 
     Scaling gives both models the same weight against their smoothing: towards a
-    word's own frequency, and that towards an even one.
+    word's own frequency, and that towards an even one.  The table is changed in
+    place, since it is large.
     """
-    counts = counts * (total / max(1.0, counts.sum()))
-    single = counts.sum(axis=0) + 1.0
-    single /= single.sum()
-    after = (counts + SMOOTHING * single) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
-    return -np.log(after).astype(np.float32).ravel()
+    counts *= total / max(1.0, counts.sum(dtype=float))
+    single = counts.sum(axis=0, dtype=float) + 1.0
+    single *= SMOOTHING / single.sum()
+    before = counts.sum(axis=1, keepdims=True, dtype=float) + SMOOTHING
+    counts += single.astype(np.float32)
+    counts /= before.astype(np.float32)
+    np.log(counts, out=counts)
+    np.negative(counts, out=counts)
 
 
 def score_like(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -102,9 +106,10 @@ def score_like(docs: DataFrame, target: DataFrame) -> DataFrame:
     an even one.
     """
     words = frequent_words(docs)
-    wanted, all_pairs = pair_counts(target, words), pair_counts(docs, words)
-    total = float(wanted.sum() or all_pairs.sum())
-    models = np.stack([losses(wanted, total), losses(all_pairs, total)])
+    tables = [pair_counts(target, words), pair_counts(docs, words)]
+    total = next((size for size in (table.sum(dtype=float) for table in tables) if size), 1.0)
+    for table in tables:
+        to_losses(table, total)
 
     @F.pandas_udf("n_words bigint, target_loss double, background_loss double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -113,7 +118,8 @@ def score_like(docs: DataFrame, target: DataFrame) -> DataFrame:
             for hashes, sizes in _in_groups(batch):
                 cells = word_pairs(hashes, sizes, words)
                 sums = np.zeros((2, len(cells) + 1))
-                sums[:, 1:] = models[:, cells].cumsum(axis=1, dtype=float)
+                for sum_, table in zip(sums, tables, strict=True):
+                    table.ravel()[cells].cumsum(dtype=float, out=sum_[1:])
                 ends = sizes.cumsum()
                 means = (sums[:, ends] - sums[:, ends - sizes]) / np.maximum(sizes, 1)
                 parts.append(pd.DataFrame({"n_words": sizes, "target_loss": means[0], "background_loss": means[1]}))
