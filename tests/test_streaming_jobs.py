@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_equal
-from trendlens.plans import streams as st
+from tests import stream_expectations as st
 from trendlens.plans.messages import latency_by_batch
 from trendlens.schemas import METRICS_LINE, TOPIC_MESSAGE
 from trendlens.sources.messages import decode_browse

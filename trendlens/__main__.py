@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m trendlens windowed.window_top_products /data/shop --show 20
-    python -m trendlens streams.stream_product_counts /data/shop --out /data/out/counts
+    python -m trendlens streams.trending_products_stream /data/shop --out /data/out/counts
 
 The job is named as ``<module>.<function>`` under ``trendlens.plans``; it is
 called with ``(spark, data_dir)``.  ``--out`` writes the result as Parquet,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def payload_text(value: Column | str) -> Column:
@@ -20,7 +20,10 @@ def decode_payload(value: Column | str, schema: StructType) -> Column:
     missing fields are null, extra fields are ignored, and null, empty or
     malformed payloads give null fields.
     """
-    return F.from_json(payload_text(value), schema, {"mode": "PERMISSIVE"})
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # As an element of an array, a payload with anything before or after its object is malformed as a whole.
+    found = F.from_json(F.concat(F.lit("["), payload_text(value), F.lit("]")), ArrayType(schema), strict)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def encode_payload(fields: list[str] | tuple[str, ...]) -> Column:

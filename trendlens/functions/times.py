@@ -44,6 +44,11 @@ def parse_wire_time(c: Column | str, source_tz: str = "UTC") -> Column:
     return F.when(c.rlike(WIRE_TIME_SHAPE), F.try_to_timestamp(zoned, F.lit(pattern)))
 
 
+def format_wire_time(c: Column | str) -> Column:
+    """Timestamp -> wire time text in UTC, cut to milliseconds; :func:`parse_wire_time` reads it back."""
+    return F.date_format(F.to_utc_timestamp(_col(c), F.current_timezone()), WIRE_TIME_PATTERN)
+
+
 def duration_micros(spec: str | int | float) -> int:
     """``"5 minutes"``, ``"30 seconds"`` or a number of seconds -> microseconds."""
     if isinstance(spec, (int, float)):

@@ -12,23 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.operators.sequence import running_sum_within
-
 # Draws hash to 62 bits, far more than any total weight, so the modulo bias is negligible.
 _HASH_MASK = (1 << 62) - 1
+BLOCKS = 1024
 
 
 def weight_ranges(items: DataFrame, order_col: str, weight_col: str = "weight") -> DataFrame:
     """Items with positive weight and their ``[lo, hi)`` ranges of the running total.
 
-    Items are laid out in ``order_col`` order.  A dictionary is small and
-    bounded (one row per catalog item), so it is numbered in one ordered
-    partition; the running total then uses the blocked running sum.
+    Items are hashed into a fixed number of blocks and laid out block by block,
+    in ``order_col`` order inside each, so no task sorts the whole dictionary and
+    the ranges don't depend on how it is partitioned.
     """
-    positive = items.where(F.col(weight_col) > 0)
-    numbered = positive.withColumn("_ord", F.row_number().over(Window.orderBy(order_col)).cast("long"))
-    ranged = running_sum_within(numbered, [], "_ord", weight_col, "hi")
-    return ranged.withColumn("lo", F.col("hi") - F.col(weight_col)).drop("_ord")
+    blocked = items.where(F.col(weight_col) > 0).withColumn("_block", F.pmod(F.xxhash64(order_col), F.lit(BLOCKS)))
+    inside = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (blocked.groupBy("_block").agg(F.sum(weight_col).alias("_sum"))
+               .select("_block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
+    return (blocked.withColumn("hi", F.sum(weight_col).over(inside)).join(F.broadcast(offsets), "_block")
+            .withColumn("hi", F.col("hi") + F.col("_before"))
+            .withColumn("lo", F.col("hi") - F.col(weight_col)).drop("_block", "_before"))
 
 
 def weighted_sample(spark: SparkSession, items: DataFrame, n: int, seed: int, order_col: str,

@@ -22,10 +22,11 @@ from trendlens.operators.latency import (
 )
 from trendlens.operators.sequence import ordinal_within
 from trendlens.plans.common import load, wire_time_sql
-from trendlens.schemas import BROWSE_TOPIC, SEARCH_TOPIC
+from trendlens.schemas import BROWSE_TOPIC, METRICS_LINE, SEARCH_TOPIC
 from trendlens.sources.messages import decode_browse, decode_search
 from trendlens.streaming.replay import with_bucket
-from trendlens.session import materialize
+from trendlens.streaming.sinks import write_batch_partition
+from trendlens.session import materialize, run_folder
 
 SEND_TIME_ONLY = StructType([StructField("producer_timestamp", StringType(), True)])
 
@@ -88,9 +89,14 @@ def latency_log(latencies: DataFrame, interval_sec: int = 10) -> DataFrame:
 
 
 def latency_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch latency and throughput of the browse stream on a fixed processing clock,
-    as the latency monitor logs them."""
-    return latency_log(browse_latencies(_messages(spark, data_dir)))
+    """Per micro-batch latency and throughput of the browse stream on a fixed processing clock.
+
+    The lines are written to a log under their batch ids, as the latency monitor
+    keeps them, and read back from it.
+    """
+    log = run_folder(spark, "latency-log")
+    write_batch_partition(latency_log(browse_latencies(_messages(spark, data_dir))), log)
+    return spark.read.schema(METRICS_LINE).parquet(log).select(*METRICS_LINE.fieldNames())
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

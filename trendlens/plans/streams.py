@@ -1,359 +1,80 @@
-"""What the streaming jobs publish over a recorded topic, evaluated exactly in batch.
+"""The live streaming jobs over a recorded topic.
 
-Each job here states the result of one of the Structured Streaming jobs in
-``trendlens.streaming.jobs`` run over the recorded ``topic_messages`` with
-10-second triggers, a 30-second watermark and 5-minute windows sliding by
-1 minute (see ``trendlens.streaming.model`` for the semantics).
+Each job starts the same Structured Streaming query as the service, fed with the
+recorded messages in time order over a dozen triggers, waits until all are read
+and returns what the query has published.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from trendlens.functions.times import duration_micros, from_epoch_micros
-from trendlens.operators.ranking import leaderboard_order, top_n, top_n_per_group
-from trendlens.operators.shares import share_within
-from trendlens.operators.windows import window_columns
 from trendlens.plans.common import load
-from trendlens.plans.messages import browse_latencies, latency_log
-from trendlens.schemas import BROWSE_TOPIC, METRICS_LINE, SEARCH_TOPIC
-from trendlens.session import materialize, run_folder
-from trendlens.sources.messages import decode_browse, decode_search
-from trendlens.streaming import model
-from trendlens.streaming.sinks import read_latest_per_key, write_batch_partition
+from trendlens.schemas import BROWSE_TOPIC, KEYWORD_SNAPSHOT, METRICS_LINE, PRODUCT_SNAPSHOT, SEARCH_TOPIC
+from trendlens.session import run_folder
+from trendlens.sources.messages import decode_browse
+from trendlens.sources.snapshots import read_json_output
+from trendlens.streaming import jobs
+from trendlens.streaming.recorded import replay_in_order
 
-PRODUCT_KEYS = ["product_id", "product_name", "category"]
-SIZE_US = duration_micros(model.SIZE)
-SLIDE_US = duration_micros(model.SLIDE)
+WINDOW = [StructField("window_start", TimestampType()), StructField("window_end", TimestampType())]
 
 
-def _renamed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "topic_messages").withColumnRenamed("timestamp", "broker_ts")
+def _topic(spark: SparkSession, data_dir: str, topic: str, folder: str) -> DataFrame:
+    return replay_in_order(load(spark, data_dir, "topic_messages").where(F.col("topic") == topic), folder)
 
 
-def browse_panes(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
-    """Browse-topic messages decoded and counted per (micro-batch bucket, minute pane, keys).
+def _board(spark: SparkSession, data_dir: str, kind: str, trailing: bool) -> DataFrame:
+    """Run the trending board over one topic and return the snapshot published last."""
+    folder = run_folder(spark, f"{kind}-board")
+    topic, columns = ((BROWSE_TOPIC, PRODUCT_SNAPSHOT) if kind == "products"
+                      else (SEARCH_TOPIC, KEYWORD_SNAPSHOT))
+    jobs.trending_stream(spark, _topic(spark, data_dir, topic, folder), f"{folder}/board", kind, trailing,
+                         available_now=True)
+    schema = StructType(columns.fields + WINDOW)
+    keys = [name for name in schema.fieldNames() if name not in ("window_start", "window_end", "batch_id",
+                                                                 "process_time")]
+    return (read_json_output(spark, f"{folder}/board/snapshot", schema)
+            .select(*keys, "window_start", "window_end", "batch_id", "process_time"))
 
-    The counts are checkpointed: every later step reads this table, so the
-    topic is scanned and its payloads parsed once.
-    """
-    decoded = decode_browse(_renamed(spark, data_dir), BROWSE_TOPIC, keep=("broker_ts",))
-    return materialize(model.pane_counts(decoded, keys))
 
+def trending_products_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most viewed products of the newest window, as the stream published them last."""
+    return _board(spark, data_dir, "products", trailing=False)
 
-def search_panes(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
-    """Search-topic messages decoded and counted per (micro-batch bucket, minute pane, keys)."""
-    decoded = decode_search(_renamed(spark, data_dir), SEARCH_TOPIC, keep=("broker_ts",))
-    return materialize(model.pane_counts(decoded, keys))
 
+def trending_keywords_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most searched keywords of the newest window, as the stream published them last."""
+    return _board(spark, data_dir, "keywords", trailing=False)
 
-def _watermarks(panes: DataFrame) -> DataFrame:
-    """Per-micro-batch watermarks, materialized: one row per trigger, read by several later steps."""
-    return materialize(model.watermarks(panes))
 
+def trailing_products_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most viewed products of the full trailing five minutes, as the stream published them last."""
+    return _board(spark, data_dir, "products", trailing=True)
 
-def _stream_counts(panes: DataFrame, keys: list[str], count_col: str) -> DataFrame:
-    counts = model.final_counts(model.window_pairs(panes, keys, _watermarks(panes)), keys)
-    return (counts.where(F.col("stream_count") > 0)
-                  .select(*window_columns(F.col("window_start_us"), model.SIZE), *keys,
-                          F.col("stream_count").alias(count_col)))
 
+def trailing_keywords_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most searched keywords of the full trailing five minutes, as the stream published them last."""
+    return _board(spark, data_dir, "keywords", trailing=True)
 
-def stream_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final running view counts per (sliding window, product) of the browse stream, late pairs dropped."""
-    return _stream_counts(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count")
 
-
-def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final running search counts per (sliding window, keyword) of the search stream, late pairs dropped."""
-    return _stream_counts(search_panes(spark, data_dir, ["keyword"]), ["keyword"], "search_count")
-
-
-def stream_keyword_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming search counts per (window, keyword, platform) and each platform's share of the
-    keyword's window count."""
-    keys = ["keyword", "platform"]
-    counts = _stream_counts(search_panes(spark, data_dir, keys), keys, "search_count")
-    return share_within(counts, "search_count", ["window_start", "keyword"])
-
-
-def stream_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed window counts (after watermark drops) beside batch counts of the same messages.
-
-    Both counts come from one aggregate over the (event, window) pairs, so no
-    join is needed; ``difference`` is what the watermark dropped.
-    """
-    panes = browse_panes(spark, data_dir, PRODUCT_KEYS)
-    counts = model.final_counts(model.window_pairs(panes, PRODUCT_KEYS, _watermarks(panes)), PRODUCT_KEYS)
-    return counts.select(
-        *window_columns(F.col("window_start_us"), model.SIZE), *PRODUCT_KEYS,
-        F.col("stream_count").cast("long").alias("stream_count"),
-        F.col("batch_count").cast("long").alias("batch_count"),
-        (F.col("batch_count") - F.col("stream_count")).cast("long").alias("difference"))
-
-
-def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch of the browse stream: the watermark it applies and the late pairs it drops."""
-    panes = browse_panes(spark, data_dir, [])
-    prof = model.late_profile(panes, _watermarks(panes))
-    return prof.select("batch_id", from_epoch_micros(F.col("wm_us")).alias("watermark"), "input_rows",
-                       "timed_rows", "dropped_pairs", "late_events")
-
-
-def _published_board(panes: DataFrame, keys: list[str], count_col: str, trailing: bool, n: int) -> DataFrame:
-    counts = model.newest_window_counts(panes, keys, trailing).withColumnRenamed("count", count_col)
-    board = top_n(counts, leaderboard_order(count_col, keys), n)
-    wms = _watermarks(panes)
-    published = (model.window_pairs(panes, [], wms).where(F.col("kept") > 0)
-                      .select("batch_id").distinct())
-    last = (wms.join(published, on="batch_id", how="left_semi")
-               .agg(F.max(F.struct("batch_id", "clock_us")).alias("_l"))
-               .select(F.col("_l.batch_id").alias("batch_id"),
-                       from_epoch_micros(F.col("_l.clock_us")).alias("process_time")))
-    return board.join(F.broadcast(last)).select(
-        *keys, F.col(count_col).cast("long").alias(count_col),
-        *window_columns(F.col("window_start_us"), model.SIZE), "batch_id", "process_time")
-
-
-def trending_products_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The last snapshot the trending-products stream publishes: top products of the newest window.
-
-    A trigger publishes when its update-mode output is not empty (it kept at
-    least one (event, window) pair).  The newest window can never lose a late
-    row (its end is past every watermark), so the last snapshot is the board
-    of the newest window over all messages, stamped with the last trigger that
-    published.
-    """
-    return _published_board(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count", False, n)
-
-
-def trending_keywords_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The last snapshot the trending-keywords stream publishes: top keywords of the newest window."""
-    return _published_board(search_panes(spark, data_dir, ["keyword"]), ["keyword"], "search_count", False, n)
-
-
-def trailing_products_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The last snapshot of the trailing-five-minutes products stream."""
-    return _published_board(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count", True, n)
-
-
-def trailing_keywords_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The last snapshot of the trailing-five-minutes keywords stream."""
-    return _published_board(search_panes(spark, data_dir, ["keyword"]), ["keyword"], "search_count", True, n)
-
-
-def board_history(panes: DataFrame, keys: list[str], count_col: str, n: int = 10) -> DataFrame:
-    """Every trigger's published top-``n`` board of ``keys`` for the newest window.
-
-    For each batch with an event time, the newest window is the one holding the
-    latest event time seen so far; its groups are ranked by their counts over
-    batches up to that one (the newest window never loses a late row).  Per
-    (window, group) running counts are kept only at batches where the group
-    changed, and each board takes, per group, the latest running count at or
-    before its batch.
-    """
-    wms = _watermarks(panes)
-    boards = (wms.where(F.col("max_us").isNotNull())
-                 .select(F.col("batch_id").alias("board_batch"),
-                         (F.col("seen_us") - F.pmod(F.col("seen_us"), F.lit(SLIDE_US))).alias("window_start_us")))
-    newest = boards.select("window_start_us").distinct()
-    pairs = (model.window_pairs(panes, keys, wms)
-                  .join(newest, on="window_start_us", how="left_semi"))
-    w = Window.partitionBy("window_start_us", *keys).orderBy("batch_id")
-    running = (pairs.withColumn(count_col, F.sum("pairs").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                    .withColumn("_next", F.lead("batch_id").over(w)))
-    valid = (running.join(boards, on="window_start_us")
-                    .where((F.col("board_batch") >= F.col("batch_id"))
-                           & (F.col("_next").isNull() | (F.col("board_batch") < F.col("_next")))))
-    ranked = top_n_per_group(valid, ["board_batch"], leaderboard_order(count_col, keys), n)
-    return ranked.select(F.col("board_batch").alias("batch_id"), "rank",
-                         *window_columns(F.col("window_start_us"), model.SIZE), *keys,
-                         F.col(count_col).cast("long").alias(count_col))
-
-
-def leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Every trigger's published top-``n`` product board for the newest window of the browse stream."""
-    return board_history(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS, "view_count", n)
-
-
-def keyword_leaderboard_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Every trigger's published top-``n`` keyword board for the newest window of the search stream."""
-    return board_history(search_panes(spark, data_dir, ["keyword"]), ["keyword"], "search_count", n)
-
-
-def changed_groups(panes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per micro-batch, the (window, keys) groups it changed, with their running totals (update mode)."""
-    pairs = model.window_pairs(panes, keys, _watermarks(panes)).where(F.col("kept") > 0)
-    w = (Window.partitionBy("window_start_us", *keys).orderBy("batch_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return pairs.withColumn("running", F.sum("kept").over(w).cast("long"))
-
-
-def changed_top_products_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Each trigger's ``n`` highest running window counts among product groups it changed."""
-    changed = changed_groups(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS)
-    order = leaderboard_order("running", PRODUCT_KEYS, [F.col("window_start_us").asc()])
-    ranked = top_n_per_group(changed, ["batch_id"], order, n)
-    return ranked.select("batch_id", "rank", *window_columns(F.col("window_start_us"), model.SIZE),
-                         *PRODUCT_KEYS, F.col("running").alias("view_count"))
+def changed_top_products_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trigger's ten highest running window counts among the product groups it changed."""
+    folder = run_folder(spark, "changed-products")
+    events = decode_browse(_topic(spark, data_dir, BROWSE_TOPIC, folder))
+    jobs.window_count_stream(events, jobs.PRODUCT_KEYS, "view_count",
+                             jobs.changed_rows_sink(f"{folder}/log", jobs.PRODUCT_KEYS, "view_count"),
+                             f"{folder}/checkpoint", available_now=True)
+    return spark.read.parquet(f"{folder}/log").select("batch_id", "rank", "window_start", "window_end",
+                                                      *jobs.PRODUCT_KEYS, "view_count")
 
 
 def latency_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics lines the latency monitor stream logs, one per micro-batch with a positive latency."""
-    return latency_log(browse_latencies(load(spark, data_dir, "topic_messages")))
-
-
-def stream_resume_products(spark: SparkSession, data_dir: str, fail_after_batch: int | None = None,
-                           sink_path: str | None = None) -> DataFrame:
-    """Window counts read back from the update sink after a failure and a restart.
-
-    The first run writes the update-mode rows of batches up to ``k`` (one sink
-    partition per batch id) and fails; the restart resumes from the last
-    committed offsets, so batch ``k`` is replayed and overwrites its own
-    partition.  Reading the sink back and keeping each group's row from the
-    greatest batch id gives the final counts, with nothing lost or doubled.
-    ``k`` defaults to the middle batch.
-    """
-    changed = changed_groups(browse_panes(spark, data_dir, PRODUCT_KEYS), PRODUCT_KEYS)
-    updates = changed.select("batch_id", *window_columns(F.col("window_start_us"), model.SIZE), *PRODUCT_KEYS,
-                             F.col("running").alias("view_count"))
-    updates = materialize(updates)
-    path = sink_path or run_folder(spark, "product-counts-sink")
-    k = fail_after_batch
-    if k is None:
-        k = updates.select((F.max("batch_id") / 2).cast("long")).first()[0] or 0
-    write_batch_partition(updates.where(F.col("batch_id") <= k), path)
-    write_batch_partition(updates.where(F.col("batch_id") >= k), path)
-    keys = ["window_start", "window_end", *PRODUCT_KEYS]
-    return read_latest_per_key(spark, path, keys, "view_count").select(*keys, "view_count")
-
-
-def latency_log_resume(spark: SparkSession, data_dir: str, fail_after_batch: int | None = None,
-                       log_path: str | None = None) -> DataFrame:
-    """The metrics log read back after the latency monitor failed past batch ``k`` and restarted.
-
-    Lines are keyed by batch id (one log partition per batch), so the replayed
-    batch replaces its own line; ``batch_num`` counts written lines in batch
-    order across the restart.
-    """
-    lines = materialize(latency_log(browse_latencies(load(spark, data_dir, "topic_messages"))))
-    path = log_path or run_folder(spark, "latency-log")
-    k = fail_after_batch
-    if k is None:
-        k = lines.select((F.max("batch_id") / 2).cast("long")).first()[0] or 0
-    write_batch_partition(lines.where(F.col("batch_id") <= k), path)
-    write_batch_partition(lines.where(F.col("batch_id") >= k), path)
-    return spark.read.schema(METRICS_LINE).parquet(path).select(*METRICS_LINE.fieldNames())
-
-
-# Reference SQL (DuckDB) for the jobs above: a brute-force statement of the same semantics.
-
-_ORIGIN_US = 1718474400000000  # 2024-06-15T18:00:00Z, start of the recorded traffic
-_BROWSE_FIELDS = ("product_id", "product_name", "category", "timestamp")
-_SEARCH_FIELDS = ("keyword", "platform", "timestamp")
-
-
-def _events_sql(topic: str, fields: tuple[str, ...]) -> str:
-    from trendlens.plans.common import wire_time_sql
-    cols = ", ".join(f"CASE WHEN json_valid(txt) THEN json_extract_string(txt, '$.{f}') END AS {f}" for f in fields)
-    return f"""
-SELECT *, {wire_time_sql('"timestamp"')} AS event_time FROM (
-  SELECT partition, "offset", (epoch_us(broker_ts) - {_ORIGIN_US}) // 10000000 AS bucket, {cols}
-  FROM (SELECT partition, "offset", "timestamp" AS broker_ts, decode(value) AS txt
-        FROM topic_messages WHERE topic = '{topic}'))
-"""
-
-
-def _batches_sql(events: str) -> str:
-    return f"""
-WITH m AS ({events}),
-     mb AS (SELECT bucket, max(epoch_us(event_time)) AS mx FROM m GROUP BY bucket),
-     b AS (SELECT bucket, mx, row_number() OVER (ORDER BY bucket) - 1 AS batch_id FROM mb),
-     w AS (SELECT bucket, batch_id, mx,
-                  max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 30000000 AS wm
-           FROM b),
-     p AS (SELECT m.*, w.batch_id, w.wm, (epoch_us(m.event_time) // 60000000 - r.i) * 60000000 AS ws
-           FROM m JOIN w USING (bucket), range(5) r(i) WHERE m.event_time IS NOT NULL)
-"""
-
-
-def _stream_counts_sql(events: str, keys: list[str], count_col: str) -> str:
-    k = ", ".join(keys)
-    return _batches_sql(events) + f"""
-SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end, {k},
-       count(*) FILTER (WHERE wm IS NULL OR ws + 300000000 > wm) AS {count_col}
-FROM p GROUP BY ws, {k} HAVING count(*) FILTER (WHERE wm IS NULL OR ws + 300000000 > wm) > 0
-"""
-
-
-_BROWSE_EVENTS = _events_sql(BROWSE_TOPIC, _BROWSE_FIELDS)
-_SEARCH_EVENTS = _events_sql(SEARCH_TOPIC, _SEARCH_FIELDS)
-
-STREAM_PRODUCT_COUNTS_SQL = _stream_counts_sql(_BROWSE_EVENTS, PRODUCT_KEYS, "view_count")
-STREAM_KEYWORD_COUNTS_SQL = _stream_counts_sql(_SEARCH_EVENTS, ["keyword"], "search_count")
-STREAM_KEYWORD_PLATFORM_SHARE_SQL = f"""
-SELECT *, search_count / sum(search_count) OVER (PARTITION BY window_start, keyword) AS share
-FROM ({_stream_counts_sql(_SEARCH_EVENTS, ["keyword", "platform"], "search_count")})
-"""
-
-STREAM_BATCH_RECONCILE_SQL = _batches_sql(_BROWSE_EVENTS) + """
-SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end,
-       product_id, product_name, category,
-       count(*) FILTER (WHERE wm IS NULL OR ws + 300000000 > wm) AS stream_count, count(*) AS batch_count,
-       count(*) FILTER (WHERE wm IS NOT NULL AND ws + 300000000 <= wm) AS difference
-FROM p GROUP BY ws, product_id, product_name, category
-"""
-
-STREAM_LATE_DATA_SQL = _batches_sql(_BROWSE_EVENTS) + """,
-     d AS (SELECT batch_id, count(*) AS dropped_pairs, count(DISTINCT (partition, "offset")) AS late_events
-           FROM p WHERE wm IS NOT NULL AND ws + 300000000 <= wm GROUP BY batch_id),
-     i AS (SELECT bucket, count(*) AS input_rows, count(event_time) AS timed_rows FROM m GROUP BY bucket)
-SELECT w.batch_id, make_timestamp(w.wm) AS watermark, i.input_rows, i.timed_rows,
-       coalesce(d.dropped_pairs, 0) AS dropped_pairs, coalesce(d.late_events, 0) AS late_events
-FROM w JOIN i USING (bucket) LEFT JOIN d USING (batch_id)
-"""
-
-
-def _published_sql(events: str, keys: list[str], count_col: str, back_minutes: int) -> str:
-    k = ", ".join(keys)
-    order = ", ".join(f"{x} NULLS LAST" for x in keys)
-    return _batches_sql(events) + f""",
-     s AS (SELECT make_timestamp((max(epoch_us(event_time)) // 60000000 - {back_minutes}) * 60000000) AS ws FROM m),
-     pub AS (SELECT max(batch_id) AS batch_id, max(bucket) AS bucket FROM p
-             WHERE wm IS NULL OR ws + 300000000 > wm)
-SELECT {k}, count(*) AS {count_col}, s.ws AS window_start, s.ws + INTERVAL 5 MINUTE AS window_end,
-       pub.batch_id, make_timestamp({_ORIGIN_US} + (pub.bucket + 1) * 10000000) AS process_time
-FROM m, s, pub
-WHERE m.event_time >= s.ws AND m.event_time < s.ws + INTERVAL 5 MINUTE
-GROUP BY {k}, s.ws, pub.batch_id, pub.bucket
-ORDER BY {count_col} DESC, {order}
-LIMIT 10
-"""
-
-
-TRENDING_PRODUCTS_STREAM_SQL = _published_sql(_BROWSE_EVENTS, PRODUCT_KEYS, "view_count", 0)
-TRENDING_KEYWORDS_STREAM_SQL = _published_sql(_SEARCH_EVENTS, ["keyword"], "search_count", 0)
-TRAILING_PRODUCTS_STREAM_SQL = _published_sql(_BROWSE_EVENTS, PRODUCT_KEYS, "view_count", 4)
-TRAILING_KEYWORDS_STREAM_SQL = _published_sql(_SEARCH_EVENTS, ["keyword"], "search_count", 4)
-
-def _board_history_sql(events: str, keys: list[str], count_col: str) -> str:
-    k = ", ".join(keys)
-    order = ", ".join(f"{x} NULLS LAST" for x in keys)
-    return _batches_sql(events) + f""",
-     s AS (SELECT batch_id, (seen // 60000000) * 60000000 AS ws
-           FROM (SELECT batch_id, mx, max(mx) OVER (ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS seen FROM w)
-           WHERE mx IS NOT NULL),
-     e AS (SELECT m.*, w.batch_id AS eb FROM m JOIN w USING (bucket) WHERE m.event_time IS NOT NULL)
-SELECT s.batch_id,
-       row_number() OVER (PARTITION BY s.batch_id ORDER BY count(*) DESC, {order}) AS rank,
-       make_timestamp(s.ws) AS window_start, make_timestamp(s.ws + 300000000) AS window_end,
-       {k}, count(*) AS {count_col}
-FROM s JOIN e ON e.eb <= s.batch_id AND epoch_us(e.event_time) >= s.ws AND epoch_us(e.event_time) < s.ws + 300000000
-GROUP BY s.batch_id, s.ws, {k}
-QUALIFY rank <= 10
-"""
-
-
-LEADERBOARD_HISTORY_SQL = _board_history_sql(_BROWSE_EVENTS, PRODUCT_KEYS, "view_count")
-KEYWORD_LEADERBOARD_HISTORY_SQL = _board_history_sql(_SEARCH_EVENTS, ["keyword"], "search_count")
+    """The metrics line of every trigger: records, latency and throughput on the broker's clock."""
+    folder = run_folder(spark, "latency-monitor")
+    messages = _topic(spark, data_dir, BROWSE_TOPIC, folder).withColumnRenamed("timestamp", "broker_ts")
+    jobs.latency_monitor_stream(spark, decode_browse(messages, keep=("broker_ts",)), folder, available_now=True,
+                                clock_col="broker_ts")
+    return spark.read.schema(METRICS_LINE).parquet(f"{folder}/log").select(*METRICS_LINE.fieldNames())

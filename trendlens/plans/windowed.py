@@ -108,7 +108,7 @@ def keyword_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per sliding window, the ``n`` products whose browse count grew most over the window one
-    slide earlier - the fastest risers, not merely the biggest.
+    slide earlier - the fastest risers, not merely the biggest.  Products that did not grow are left out.
 
     A product absent from the earlier window counts 0 there.  Ties go to the
     higher current count, then to the smaller keys.  The earlier window is found
@@ -125,7 +125,7 @@ def rising_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     joined = now.join(before, on=cond, how="left").select(
         "window_start", "window_end", *PRODUCT_KEYS, "view_count",
         F.coalesce(F.col("previous_count"), F.lit(0)).alias("previous_count"))
-    growth = joined.withColumn("growth", F.col("view_count") - F.col("previous_count"))
+    growth = joined.withColumn("growth", F.col("view_count") - F.col("previous_count")).where("growth > 0")
     order = [F.col("growth").desc(), F.col("view_count").desc()] + [F.col(k).asc_nulls_last() for k in PRODUCT_KEYS]
     ranked = top_n_per_group(growth, ["window_start"], order, n)
     return ranked.select("window_start", "window_end", "rank", *PRODUCT_KEYS, "view_count", "previous_count",
@@ -155,12 +155,15 @@ def newest_window_board(rows: DataFrame, keys: list[str], count_col: str, n: int
         counts = empty.withColumn(count_col, F.lit(0).cast("long")).limit(0)
     else:
         start_us = newest - newest % slide_us - (size_us - slide_us if trailing else 0)
-        lo = dt.datetime.fromtimestamp(start_us / 1e6, tz=dt.timezone.utc)
-        hi = lo + dt.timedelta(microseconds=size_us)
+        lo = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=start_us)
         fmt = "%Y-%m-%dT%H:%M:%S"
         text = F.col(text_col)
         t = epoch_micros("event_time")
-        counts = (timed.where((text >= F.lit(lo.strftime(fmt))) & (text < F.lit(hi.strftime(fmt))))
+        near = text >= F.lit(lo.strftime(fmt))
+        size = dt.timedelta(microseconds=size_us)
+        if lo < dt.datetime.max.replace(tzinfo=dt.timezone.utc) - size:  # else no later text exists
+            near &= text < F.lit((lo + size).strftime(fmt))
+        counts = (timed.where(near)
                        .where((t >= F.lit(start_us)) & (t < F.lit(start_us + size_us)))
                        .groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)))
     board = top_n(counts, leaderboard_order(count_col, keys), n)
@@ -295,5 +298,6 @@ SELECT c.window_start, c.window_end,
 FROM c LEFT JOIN c p ON p.window_start = c.window_start - INTERVAL 1 MINUTE
      AND p.product_id IS NOT DISTINCT FROM c.product_id AND p.product_name IS NOT DISTINCT FROM c.product_name
      AND p.category IS NOT DISTINCT FROM c.category
+WHERE c.view_count > coalesce(p.view_count, 0)
 QUALIFY rank <= 10
 """

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trendlens.schemas import PRODUCT_CATALOG, SEARCH_TERMS
 
@@ -14,8 +15,14 @@ def read_dictionary(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_product_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """``product_id, product_name, category, weight`` rows from JSON-array files."""
-    return read_dictionary(spark, path, PRODUCT_CATALOG)
+    """``product_id, product_name, category, weight`` rows from JSON-array files.
+
+    The files may name the first two ``id`` and ``name``, as shops export them.
+    """
+    schema = StructType([*PRODUCT_CATALOG.fields, StructField("id", StringType()), StructField("name", StringType())])
+    return (read_dictionary(spark, path, schema)
+            .select(F.coalesce("product_id", "id").alias("product_id"),
+                    F.coalesce("product_name", "name").alias("product_name"), "category", "weight"))
 
 
 def read_search_terms(spark: SparkSession, path: str) -> DataFrame:

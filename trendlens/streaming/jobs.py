@@ -52,8 +52,9 @@ def _start(writer, trigger: str | None, available_now: bool, timeout: float | No
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
     query = writer.start()
-    if available_now:
-        query.awaitTermination(timeout)
+    if available_now and query.awaitTermination(timeout) is False:
+        query.stop()
+        raise TimeoutError(f"the stream had not read all input after {timeout} seconds")
     return query
 
 
@@ -98,12 +99,21 @@ def current_counts(spark: SparkSession, log_path: str, keys: list[str], count_co
                .select("window_start", "window_end", *keys, F.col(f"_l.{count_col}").alias(count_col)))
 
 
-def _snapshot_window_us(spark: SparkSession, snapshot_path: str) -> int | None:
-    """Window start (epoch micros) of the last published snapshot, if any."""
-    from trendlens.sources.snapshots import read_json_output
-    from pyspark.sql.types import StructField, StructType, TimestampType
-    schema = StructType([StructField("window_start", TimestampType())])
-    return read_json_output(spark, snapshot_path, schema).agg(F.max(F.unix_micros("window_start"))).first()[0]
+def _newest_logged_window(spark: SparkSession, log_path: str) -> int:
+    """Greatest window start (epoch micros) among the log's window folders."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(log_path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return max(int(name.removeprefix("window_us=")) for name in names if name.startswith("window_us="))
+
+
+def changed_rows_sink(path: str, keys: list[str], count_col: str, n: int = 10) -> Callable[[DataFrame, int], None]:
+    """A sink that keeps, by batch id, the ``n`` highest running counts among the groups a trigger changed."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        order = leaderboard_order(count_col, keys, [F.col("window_start").asc()])
+        write_batch_partition(top_n(batch, order, n).withColumn("batch_id", F.lit(batch_id).cast("long")), path)
+    return sink
 
 
 def leaderboard_sink(spark: SparkSession, log_path: str, snapshot_path: str, keys: list[str], count_col: str,
@@ -115,29 +125,26 @@ def leaderboard_sink(spark: SparkSession, log_path: str, snapshot_path: str, key
     An empty trigger publishes nothing, so the last snapshot stays in place.
     Otherwise the changed groups are written to the log under their window and
     batch id (``window_us=W/batch_id=N``; a replayed batch replaces exactly its
-    own folders).  The newest window start is the greater of this batch's
-    newest and the last snapshot's, so no trigger rescans history; the chosen
-    window's folder alone is read, and all its groups are ranked from their
-    latest logged counts (``scope="all"``).  With ``scope="changed"`` only the
+    own folders).  The log's folder names tell the newest window; its folder
+    alone is read, and all its groups are ranked from their latest logged counts (``scope="all"``).  With ``scope="changed"`` only the
     groups this trigger changed are ranked, as a board built straight from
     update-mode output would be.
     """
     back = duration_micros(size) - duration_micros(slide) if trailing else 0
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
         logged = (batch.withColumn("window_us", F.unix_micros("window_start"))
                        .withColumn("batch_id", F.lit(batch_id).cast("long")))
         (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("window_us", "batch_id").parquet(log_path))
-        newest = batch.agg(F.max(F.unix_micros("window_start"))).first()[0]
-        previous = _snapshot_window_us(spark, snapshot_path)
-        if previous is not None:
-            newest = max(newest, previous + back)
-        start_us = newest - back
-        window_rows = (spark.read.parquet(log_path)
-                       .where((F.col("window_us") == F.lit(start_us)) & (F.col("batch_id") <= batch_id)))
+        batch.unpersist()
+        start_us = _newest_logged_window(spark, log_path) - back
+        window_rows = (spark.read.parquet(os.path.join(log_path, f"window_us={start_us}"))
+                       .where(F.col("batch_id") <= batch_id))
         if scope == "changed":
             window_rows = window_rows.where(F.col("batch_id") == batch_id)
         latest = F.max(F.struct("batch_id", count_col)).alias("_l")
@@ -168,10 +175,11 @@ def leaderboard_stream(spark: SparkSession, events: DataFrame, keys: list[str],
 
 
 def latency_sink(spark: SparkSession, log_path: str, clock: Callable[[int], dt.datetime] | None = None,
-                 interval_sec: int = 10) -> Callable[[DataFrame, int], None]:
+                 interval_sec: int = 10, clock_col: str | None = None) -> Callable[[DataFrame, int], None]:
     """A sink logging one metrics line per micro-batch of decoded browse events.
 
-    The clock is read once per batch.  Batches without a positive latency
+    The clock is read once per batch; in a replay of recorded messages it is the
+    latest value of ``clock_col``, the time the broker got them.  Batches without a positive latency
     write nothing.  The line goes under its batch id, so a replay replaces it.
     ``batch_num`` continues from the last written line, kept in a one-row
     pointer beside the log (``<log>_last``), so it keeps counting across a
@@ -183,11 +191,15 @@ def latency_sink(spark: SparkSession, log_path: str, clock: Callable[[int], dt.d
     def sink(batch: DataFrame, batch_id: int) -> None:
         now = clock(batch_id) if clock else dt.datetime.now(dt.timezone.utc)
         now_us = int(now.timestamp()) * 1_000_000 + now.microsecond
+        batch = batch.select("producer_ts", *([clock_col] if clock_col else [])).persist()
+        if clock_col:
+            now_us = batch.agg(F.max(F.unix_micros(clock_col))).first()[0] or now_us
         lat = batch.select(latency_ms(F.lit(now_us), F.col("producer_ts")).alias("latency_ms"))
         line = batch_figures(lat.withColumn("_b", F.lit(0)), ["_b"], interval_sec=interval_sec)
         pct = exact_percentiles(lat.where(F.col("latency_ms") > 0).withColumn("_b", F.lit(0)), ["_b"],
                                 "latency_ms")
         row = line.join(pct, on="_b").where(F.col("positive_count") > 0).first()
+        batch.unpersist()
         if row is None:
             return
         last = read_published(spark, last_path, METRICS_LINE).first()
@@ -212,9 +224,10 @@ def latency_sink(spark: SparkSession, log_path: str, clock: Callable[[int], dt.d
 def latency_monitor_stream(spark: SparkSession, events: DataFrame, out_dir: str,
                            trigger: str | None = TRIGGER, available_now: bool = False,
                            timeout: float | None = None,
-                           clock: Callable[[int], dt.datetime] | None = None) -> StreamingQuery:
+                           clock: Callable[[int], dt.datetime] | None = None,
+                           clock_col: str | None = None) -> StreamingQuery:
     """Stateless append-mode stream of decoded browse events feeding ``latency_sink``."""
-    sink = latency_sink(spark, os.path.join(out_dir, "log"), clock)
+    sink = latency_sink(spark, os.path.join(out_dir, "log"), clock, clock_col=clock_col)
     writer = (events.writeStream.outputMode("append")
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
               .foreachBatch(sink))

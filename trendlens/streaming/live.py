@@ -2,9 +2,8 @@
 
 This is the slow, literal path: each non-empty bucket of the recording is
 replayed as one micro-batch of the real query, on a fixed clock (the bucket
-end).  ``trendlens.plans.streams`` gives the same results by batch
-evaluation; use this path to exercise the streaming machinery itself
-(state store, watermark, update mode, checkpoints, sinks).
+end), with the state store, watermark, update mode, checkpoints and sinks of
+the live service.
 """
 
 from __future__ import annotations

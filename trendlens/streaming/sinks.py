@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def write_batch_partition(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write rows (with a ``batch_id`` column) so each batch id replaces its own partition only."""
-    (rows.repartition("batch_id").write.mode("overwrite")
+    (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").format(fmt).save(path))
 
