@@ -103,7 +103,8 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3)
     Where only one class (or no row at all) is given, the model is the smoothed
     share of class 1.
     """
-    features = np.asarray(features, float).reshape(len(labels), -1)
+    features = np.asarray(features, float)
+    features = features[:, None] if features.ndim == 1 else features
     labels = np.asarray(labels, float)
     ones = labels.sum()
     if ones in (0, len(labels)):

@@ -149,6 +149,8 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, co
                 texts = part.text.tolist()
                 rows = [(text, name, share, len(texts[text][:start].decode()), texts[text][start:end].decode())
                         for text, name, share, start, end in index.find(texts, coverage)]
+                if not rows:
+                    continue
                 yield pd.DataFrame({"doc_id": part.doc_id.iloc[[row[0] for row in rows]].reset_index(drop=True),
                                     "license": [row[1] for row in rows], "coverage": [row[2] for row in rows],
                                     "start": [row[3] for row in rows], "end": [row[3] + len(row[4]) for row in rows],

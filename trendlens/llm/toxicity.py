@@ -142,9 +142,9 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
                 words = {w for w in TOKEN.findall(text.lower()) if len(w) >= SHORTEST}
                 found = {w[:end] for w in words for end in range(SHORTEST, min(len(w), LONGEST) + 1)}
                 (toxic if label else clean).update(found)
-            terms = list(toxic | clean)
-            yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms],
-                                "clean": [clean[t] for t in terms]})
+            if terms := list(toxic | clean):
+                yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms],
+                                    "clean": [clean[t] for t in terms]})
 
     sizes = {row["label"]: row["n"] for row in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     ill, well = sizes.get(1, 0), sizes.get(0, 0)
