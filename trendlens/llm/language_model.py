@@ -74,9 +74,10 @@ def pair_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
             yield pd.DataFrame({"cell": part, "times": table[part]})
 
     sums = (docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "cell int, times bigint")
-            .groupBy("cell").agg(F.sum("times").alias("times")).toPandas())
+            .groupBy("cell").agg(F.sum("times").cast("float").alias("times")).toArrow())
     table = np.zeros(VOCABULARY ** 2, np.float32)
-    table[sums.cell.to_numpy()] = sums.times.to_numpy()
+    for part in sums.to_batches():
+        table[part["cell"].to_numpy()] = part["times"].to_numpy()
     return table.reshape(VOCABULARY, VOCABULARY)
 
 
@@ -110,16 +111,19 @@ def score_like(docs: DataFrame, target: DataFrame) -> DataFrame:
     total = next((size for size in (table.sum(dtype=float) for table in tables) if size), 1.0)
     for table in tables:
         to_losses(table, total)
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    del tables
 
     @F.pandas_udf("n_words bigint, target_loss double, background_loss double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tables = [table.ravel() for table in shared.value]
         for batch in batches:
             parts = []
             for hashes, sizes in _in_groups(batch):
                 cells = word_pairs(hashes, sizes, words)
                 sums = np.zeros((2, len(cells) + 1))
                 for sum_, table in zip(sums, tables, strict=True):
-                    table.ravel()[cells].cumsum(dtype=float, out=sum_[1:])
+                    table[cells].cumsum(dtype=float, out=sum_[1:])
                 ends = sizes.cumsum()
                 means = (sums[:, ends] - sums[:, ends - sizes]) / np.maximum(sizes, 1)
                 parts.append(pd.DataFrame({"n_words": sizes, "target_loss": means[0], "background_loss": means[1]}))
