@@ -72,8 +72,8 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
     """Lines to delete from a document, given those it shares with earlier documents.
 
     ``shared`` has (line, words, earlier document, line there).  Each earlier
-    document is aligned in turn, first by lines that occur once, then again on
-    what is left, so that moved and repeated passages are found as well.  A block
+    document is aligned in turn by lines that occur once; what is left falls into
+    runs that follow it as well, which are moved and repeated passages.  A block
     runs over neighbouring lines of both documents, give or take ``SLACK`` lines
     of the earlier one; lines between that a still earlier document has belong
     to it.  A block of ``min_words`` is deleted with
@@ -84,23 +84,22 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
     for line, _, document, there in sorted(shared):
         by_document[document].append((line, there))
     cut: set[int] = set()
-    for left in by_document.values():
-        while left:
-            times = Counter(there for _, there in left)
-            aligned = _longest_order([p for p in left if times[p[1]] == 1]) or _longest_order(left)
-            block: list[int] = []
+    for pairs in by_document.values():
+        times = Counter(there for _, there in pairs)
+        aligned = _longest_order([p for p in pairs if times[p[1]] == 1])
+        chosen = set(aligned)
+        block: list[int] = []
+        for part in (aligned, [p for p in pairs if p not in chosen]):
             last = None
-            for line, there in [*aligned, (-1, -1)]:
+            for line, there in [*part, (-1, -1)]:
                 between = range(last[0] + 1, line) if last else ()
                 if last and 0 < there - last[1] <= line - last[0] + SLACK and all(x in words for x in between):
                     block += [*between, line]
                 else:
                     if sum(words[x] for x in block) >= min_words:
                         cut.update(block)
-                    block = [line]
+                    block = [line] if line >= 0 else []
                 last = (line, there)
-            done = set(aligned)
-            left = [p for p in left if p not in done]
     for step in (1, -1):
         for line in sorted(cut, reverse=step < 0):
             while line + step in words and line + step not in cut:
@@ -152,11 +151,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
              .where(F.col("words") >= min_words))
 
     @F.pandas_udf("array<int>")
-    def cut(documents: pd.Series) -> pd.Series:
-        return pd.Series([common_blocks([(x["at"], x["words"], x["there_id"], x["there_at"]) for x in found],
-                                        min_words) for found in documents])
+    def cut(at: pd.Series, words: pd.Series, there_id: pd.Series, there_at: pd.Series) -> pd.Series:
+        return pd.Series([common_blocks(list(zip(*(column.tolist() for column in found), strict=True)), min_words)
+                          for found in zip(at, words, there_id, there_at, strict=True)])
 
-    return later.select("doc_id", cut("shared").alias("cut")).where(F.size("cut") > 0)
+    found = cut("shared.at", "shared.words", "shared.there_id", "shared.there_at")
+    return later.select("doc_id", found.alias("cut")).where(F.size("cut") > 0)
 
 
 def without_lines(text: bytes, cut: set[int]) -> str:
