@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("event_archive", "topic_messages", "product_catalog", "search_terms", "batch_metrics",
-          "board_rows", "run_stages")
+          "board_rows", "run_stages", "run_deliveries")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

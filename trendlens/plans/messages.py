@@ -174,7 +174,7 @@ FROM f JOIN b USING (bucket) JOIN p USING (bucket) WHERE f.pos > 0
 """
 
 # Half-even rounding of an integer ratio, in integer arithmetic.
-def _half_even_sql(num: str, den: str, scale: int) -> str:
+def half_even_sql(num: str, den: str, scale: int) -> str:
     n = f"({num}) * {10 ** scale}"
     q = f"(({n}) // ({den}))"
     r = f"(({n}) - {q} * ({den}))"
@@ -184,9 +184,9 @@ def _half_even_sql(num: str, den: str, scale: int) -> str:
 
 LATENCY_BY_BATCH_SQL = f"""
 SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS batch_num, record_count,
-       {_half_even_sql('pos_sum', 'pos', 2)} AS avg_latency_ms,
+       {half_even_sql('pos_sum', 'pos', 2)} AS avg_latency_ms,
        p95::DOUBLE AS p95_latency_ms, p99::DOUBLE AS p99_latency_ms,
-       {_half_even_sql('record_count', '10', 0)}::BIGINT AS throughput,
+       {half_even_sql('record_count', '10', 0)}::BIGINT AS throughput,
        clock_us / 1000000 AS "timestamp"
 FROM ({_BATCH_LINES})
 """
@@ -197,7 +197,7 @@ WITH l AS ({_BROWSE_LATENCIES}),
      cum AS (SELECT latency_ms, sum(n) OVER (ORDER BY latency_ms) AS cum, sum(n) OVER () AS tot FROM c)
 SELECT (SELECT count(*) FROM l) AS record_count,
        (SELECT count(*) FROM l WHERE latency_ms > 0) AS positive_count,
-       (SELECT {_half_even_sql('sum(latency_ms)', 'count(*)', 2)} FROM l WHERE latency_ms > 0) AS avg_latency_ms,
+       (SELECT {half_even_sql('sum(latency_ms)', 'count(*)', 2)} FROM l WHERE latency_ms > 0) AS avg_latency_ms,
        (SELECT min(latency_ms) FROM cum WHERE cum * 100 >= tot * 95)::DOUBLE AS p95_latency_ms,
        (SELECT min(latency_ms) FROM cum WHERE cum * 100 >= tot * 99)::DOUBLE AS p99_latency_ms
 """

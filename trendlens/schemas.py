@@ -102,6 +102,16 @@ RUN_STAGES = StructType([
     StructField("total_records", LongType(), True),
 ])
 
+# What the sinks of streaming runs received, message by message.
+RUN_DELIVERIES = StructType([
+    StructField("run_id", LongType(), True),
+    StructField("batch_id", LongType(), True),
+    StructField("topic", StringType(), True),
+    StructField("partition", LongType(), True),
+    StructField("offset", LongType(), True),
+    StructField("written_at", TimestampType(), True),
+])
+
 # Published product snapshot (one JSON file per publication).
 PRODUCT_SNAPSHOT = StructType(_strings("product_id", "product_name", "category") + [
     StructField("view_count", LongType(), True),
@@ -128,4 +138,5 @@ TABLES = {
     "batch_metrics": BATCH_METRICS,
     "board_rows": BOARD_ROWS,
     "run_stages": RUN_STAGES,
+    "run_deliveries": RUN_DELIVERIES,
 }
