@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import documents, prose, words
 from trendlens.llm.corpus import is_held_out
-from trendlens.llm.language_model import score_like
+from trendlens.llm.language_model import SMOOTHING, START, score_like
 from trendlens.llm.quality import fit_quality, good_documents, with_quality
 from trendlens.llm.token_counts import WORD_START, TokenCounter, token_count
 from trendlens.llm.toxicity import INSULTS, Reader, clause_features, fit_toxicity
@@ -63,6 +65,31 @@ def test_target_texts_score_higher(spark):
     assert math.isclose(rows[3].score, rows[3].background_loss - rows[3].target_loss)
 
 
+def test_rarer_words_are_learned_as_well(spark):
+    frequent = [f"w{k}" for k in range(START - 1)]
+    texts = {k: " ".join(random.Random(k).choices(["red", "green", "w1", "w2"] if k % 2 else ["up", "down", "w1", "w2"],
+                                                  k=9)) for k in range(20)} | {50: " ".join(frequent * 120)}
+    good = {1, 3, 5, 7}
+    docs = documents(spark, texts)
+    rows = {r.doc_id: r for r in score_like(docs, docs.where(F.col("doc_id").isin(good))).collect()}
+    assert min(rows[k].score for k in range(1, 20, 2)) > max(rows[k].score for k in range(0, 20, 2))
+
+    words = {k: ["", *text.split()] for k, text in texts.items()}
+    sizes = [sum(len(words[k]) - 1 for k in some) for some in (good, texts)]
+    for k in range(20):
+        losses = []
+        for some, size in zip((good, texts), sizes, strict=True):
+            scale = sizes[0] / size
+            pairs = Counter(pair for j in some if j != k for pair in pairwise(words[j]))
+            single = Counter(w for j in some for w in words[j] if j != k or w in ("", "w1", "w2"))
+            losses.append(sum(
+                math.log(scale * single[v] + SMOOTHING)
+                - math.log(scale * pairs[v, w] + SMOOTHING * (scale * single[w] + 1) / (sizes[0] + START + 3))
+                for v, w in pairwise(words[k])) / 9)
+        assert math.isclose(rows[k].target_loss, losses[0], rel_tol=1e-5)
+        assert math.isclose(rows[k].background_loss, losses[1], rel_tol=1e-5)
+
+
 def test_token_counts_match_every_segmentation():
     pick = random.Random(1)
     pieces = {"".join(pick.choices("ab" + WORD_START, k=pick.randint(1, 4))) for _ in range(60)}
