@@ -23,6 +23,13 @@ def test_repeated_passages_go_from_the_later_document(spark):
     assert new[5].text == prose(4, 2) + "\n" + prose(5)  # twenty words are no passage
 
 
+def test_rows_that_share_an_id(spark, odd_documents):
+    new = without_repeated_lines(odd_documents).where("doc_id in (5, 6)").collect()
+    assert sorted((r.doc_id, r.text) for r in new) == [(5, prose(5)), (6, ""), (6, "")]
+    docs = documents(spark, {1: prose(1)}).union(documents(spark, {2: prose(1)})).union(documents(spark, {2: prose(2)}))
+    assert sorted(r.text for r in without_repeated_lines(docs).where("doc_id = 2").collect()) == ["", prose(2)]
+
+
 def test_moved_and_repeated_blocks_are_aligned():
     there = [(line, 10, 1, (line + 5) % 10) for line in range(10)]  # the two halves have changed places
     assert common_blocks(there, 50) == list(range(10))

@@ -81,9 +81,9 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
     """
     words = {line: count for line, count, _, _ in shared}
     by_document = defaultdict(list)
+    cut: set[int] = set()
     for line, _, document, there in sorted(shared):
         by_document[document].append((line, there))
-    cut: set[int] = set()
     for pairs in by_document.values():
         times = Counter(there for _, there in pairs)
         aligned = _longest_order([p for p in pairs if times[p[1]] == 1])
@@ -109,26 +109,29 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines of each document to delete, as ``doc_id`` and ``cut`` (numbers of lines from 0).
+    """Lines of each document to delete, as ``doc_id``, ``version`` and ``cut`` (numbers of lines from 0).
 
     Only documents that lose lines have a row.  Earlier means a smaller
-    ``doc_id``; rows without an id or text take no part.
+    ``doc_id``; rows without an id or text take no part.  ``version`` is the
+    text's XXH64 hash: rows that repeat a document are one, and other texts under
+    the same id have their own cuts.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, ats, hashes, words = [], [], [], []
+        ids, versions, ats, hashes, words = [], [], [], [], []
 
         def rows() -> pd.DataFrame:
-            out = pd.DataFrame({"doc_id": ids, "at": ats, "hash": np.array(hashes, np.uint64).view(np.int64),
+            out = pd.DataFrame({"doc_id": ids, "version": versions, "at": ats, "hash": np.array(hashes, np.uint64).view(np.int64),
                                 "words": words})
-            for column in (ids, ats, hashes, words):
+            for column in (ids, versions, ats, hashes, words):
                 column.clear()
             return out
 
         for batch in batches:
-            for doc, text in zip(batch.doc_id, batch.text, strict=True):
+            for doc, version, text in zip(batch.doc_id, batch.version, batch.text, strict=True):
                 for at, (line, start, end) in enumerate(lines_of(text)):
                     ids.append(doc)
+                    versions.append(version)
                     ats.append(at)
                     hashes.append(xxh64_intdigest(line))
                     words.append(text.count(b" ", start, end - 1) + 1)
@@ -138,16 +141,17 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     lines = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", F.col("text").cast("binary").alias("text"))
-             .mapInPandas(read, f"doc_id {kind}, at int, hash bigint, words int"))
+             .select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
+             .mapInPandas(read, f"doc_id {kind}, version bigint, at int, hash bigint, words int"))
     # Written tables on this side of a join let Spark split a line that very many documents have.
     common = materialize(lines.groupBy("hash").agg(F.min("doc_id").alias("there_id"), F.max("doc_id").alias("last_id"))
                          .where("last_id > there_id").drop("last_id"))
     shared = materialize(lines.join(common, "hash"))
     firsts = materialize(shared.where("doc_id = there_id").groupBy("hash").agg(F.min("at").alias("there_at")))
-    later = (shared.where("doc_id > there_id").join(firsts, "hash").groupBy("doc_id")
+    document = ["doc_id", "version"]
+    later = (shared.where("doc_id > there_id").join(firsts, "hash").groupBy(*document)
              .agg(F.sum("words").alias("words"),
-                  F.collect_list(F.struct("at", "words", "there_id", "there_at")).alias("shared"))
+                  F.collect_set(F.struct("at", "words", "there_id", "there_at")).alias("shared"))
              .where(F.col("words") >= min_words))
 
     @F.pandas_udf("array<int>")
@@ -156,7 +160,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                           for found in zip(at, words, there_id, there_at, strict=True)])
 
     found = cut("shared.at", "shared.words", "shared.there_id", "shared.there_at")
-    return later.select("doc_id", found.alias("cut")).where(F.size("cut") > 0)
+    return later.select(*document, found.alias("cut")).where(F.size("cut") > 0)
 
 
 def without_lines(text: bytes, cut: set[int]) -> str:
@@ -179,9 +183,11 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         return pd.Series([None if cut is None else without_lines(text, set(cut))
                           for text, cut in zip(texts, cuts, strict=True)])
 
-    cuts = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_cut_id"), F.col("cut").alias("_cut"))
+    cuts = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_cut_id"), F.col("version").alias("_version"),
+                                                  F.col("cut").alias("_cut"))
     changed = F.when(F.col("_cut").isNotNull(), F.col("text").cast("binary"))
-    joined = (docs.join(cuts, docs.doc_id == F.col("_cut_id"), "left")
+    same = (docs.doc_id == F.col("_cut_id")) & (F.xxhash64(docs.text) == F.col("_version"))
+    joined = (docs.join(cuts, same, "left")
               .withColumn("_short", shorten(changed, "_cut")).withColumn("text", F.coalesce("_short", "text")))
     if "n_chars" in docs.columns:
         count = F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("text"))
