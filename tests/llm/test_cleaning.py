@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tests.llm.conftest import documents, prose
+from tests.llm.conftest import documents, prose, words
 from trendlens.llm.corpus import hashed_words, words_of
 from trendlens.llm.decontamination import ItemIndex, benchmark_passages, bit_sums, window_fingerprints
 from trendlens.llm.licenses import license_notices
@@ -23,6 +23,14 @@ def test_repeated_passages_go_from_the_later_document(spark):
     assert new[5].text == prose(4, 2) + "\n" + prose(5)  # twenty words are no passage
 
 
+def test_passage_of_lines_that_others_had_first(spark):
+    lines = [" ".join(words(60 + k, 13)) + "." for k in range(4)]
+    docs = documents(spark, {k + 1: prose(k) + " " + line for k, line in enumerate(lines)} | {
+        100: prose(10) + " " + " ".join(lines), 200: prose(20) + " " + " ".join(lines) + " " + prose(21)})
+    new = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert new[100] == prose(10) + " " + " ".join(lines) and new[200] == prose(20) + " " + prose(21)
+
+
 def test_rows_that_share_an_id(spark, odd_documents):
     new = without_repeated_lines(odd_documents).where("doc_id in (5, 6)").collect()
     assert sorted((r.doc_id, r.text) for r in new) == [(5, prose(5)), (6, ""), (6, "")]

@@ -7,6 +7,10 @@ one other and not with all.  A document is aligned with every earlier document
 found that way by patience diff: lines that occur once are matched in the longest
 order both share.  Aligned blocks of enough words are deleted from the later
 document.
+
+The first documents that hold the lines of a passage may all be different ones.
+So runs of lines that are long enough to be a passage are looked up as well, each
+as a whole.
 """
 
 from __future__ import annotations
@@ -77,13 +81,17 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
     runs over neighbouring lines of both documents, give or take ``SLACK`` lines
     of the earlier one; lines between that a still earlier document has belong
     to it.  A block of ``min_words`` is deleted with
-    the shared lines it touches.
+    the shared lines it touches.  An entry whose last number is negative, -1 - n,
+    says that an earlier document has all from its line to line n.
     """
-    words = {line: count for line, count, _, _ in shared}
+    words = {line: count for line, count, _, there in shared if there >= 0}
     by_document = defaultdict(list)
     cut: set[int] = set()
     for line, _, document, there in sorted(shared):
-        by_document[document].append((line, there))
+        if there >= 0:
+            by_document[document].append((line, there))
+        else:
+            cut.update(range(line, -there))
     for pairs in by_document.values():
         times = Counter(there for _, there in pairs)
         aligned = _longest_order([p for p in pairs if times[p[1]] == 1])
@@ -108,6 +116,26 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
     return sorted(cut)
 
 
+def passages(lines: list[tuple[int, int, int]], min_words: int) -> list[tuple[int, int, int]]:
+    """The shortest run of ``min_words`` from each line on: its hash, first and last line.
+
+    ``lines`` has (line, hash, words); a run has no gaps.
+    """
+    lines = sorted(lines)
+    found, end, count = [], 0, 0
+    for start, (first, _, words) in enumerate(lines):
+        if end <= start:
+            end, count = start + 1, words
+        while count < min_words and end < len(lines) and lines[end][0] == lines[end - 1][0] + 1:
+            count += lines[end][2]
+            end += 1
+        if count >= min_words:
+            hashes = np.array([line[1] for line in lines[start:end]], np.int64)
+            found.append((xxh64_intdigest(hashes.tobytes()) - (1 << 63), first, lines[end - 1][0]))
+        count -= words
+    return found
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines of each document to delete, as ``doc_id``, ``version`` and ``cut`` (numbers of lines from 0).
 
@@ -148,8 +176,26 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                          .where("last_id > there_id").drop("last_id"))
     shared = materialize(lines.join(common, "hash"))
     firsts = materialize(shared.where("doc_id = there_id").groupBy("hash").agg(F.min("at").alias("there_at")))
+
+    @F.pandas_udf("array<struct<run: bigint, at: int, last: int>>")
+    def runs_of(at: pd.Series, hashes: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("run", "at", "last"), run, strict=True)) for run in passages(
+            list(zip(*(column.tolist() for column in found), strict=True)), min_words)]
+            for found in zip(at, hashes, words, strict=True)])
+
     document = ["doc_id", "version"]
-    later = (shared.where("doc_id > there_id").join(firsts, "hash").groupBy(*document)
+    held = (shared.groupBy(*document).agg(F.sum("words").alias("words"),
+                                          F.collect_set(F.struct("at", "hash", "words")).alias("lines"))
+            .where(F.col("words") >= min_words))
+    runs = materialize(held.select(*document, F.explode(runs_of("lines.at", "lines.hash", "lines.words")).alias("of"))
+                       .select(*document, "of.*"))
+    first_runs = materialize(runs.groupBy("run")
+                             .agg(F.min("doc_id").alias("there_id"), F.max("doc_id").alias("last_id"))
+                             .where("last_id > there_id").drop("last_id"))
+    whole = (runs.join(first_runs, "run").where("doc_id > there_id")
+             .select(*document, "at", F.lit(0).alias("words"), "there_id", (-1 - F.col("last")).alias("there_at")))
+    later = (shared.where("doc_id > there_id").join(firsts, "hash")
+             .select(*document, "at", "words", "there_id", "there_at").unionByName(whole).groupBy(*document)
              .agg(F.sum("words").alias("words"),
                   F.collect_set(F.struct("at", "words", "there_id", "there_at")).alias("shared"))
              .where(F.col("words") >= min_words))
