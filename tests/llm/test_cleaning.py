@@ -7,7 +7,7 @@ import numpy as np
 from tests.llm.conftest import documents, prose, words
 from trendlens.llm.corpus import hashed_words, words_of
 from trendlens.llm.decontamination import ItemIndex, benchmark_passages, bit_sums, window_fingerprints
-from trendlens.llm.licenses import license_notices
+from trendlens.llm.licenses import NOTICES, license_notices
 from trendlens.llm.line_dedup import common_blocks, lines_of, without_lines, without_repeated_lines
 
 
@@ -85,6 +85,14 @@ def test_licence_notices_and_their_place(spark):
     assert found[1].start == len("Ñandú " + prose(1) + " ") and found[1].end == found[1].start + len(notice)
 
 
+def test_only_the_best_licence_of_a_passage_is_reported(spark):
+    lesser = NOTICES["GPL terms"].replace("General", "Lesser General")
+    docs = documents(spark, {1: "Licensed under CC BY-NC 4.0", 2: lesser,
+                             3: "Licensed under CC BY 4.0. " + prose(1) + " Released under the MIT License"})
+    assert sorted((r.doc_id, r.license, r.coverage) for r in license_notices(docs).collect()) == [
+        (1, "CC-BY-NC-4.0", 1.0), (2, "LGPL terms", 1.0), (3, "CC-BY-4.0", 1.0), (3, "MIT", 1.0)]
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     bench = spark.createDataFrame([(1, prose(5)), (None, "one")], "item_id bigint, text string")
     for docs, rows in ((odd_documents, 11), (no_documents, 0)):

@@ -32,6 +32,16 @@ NOTICES = {
     "GPL-3.0": "licensed under the GNU General Public License, version 3",
     "GPL terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                  "published by the Free Software Foundation",
+    "LGPL terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                  "published by the Free Software Foundation",
+    "AGPL terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                  "published by the Free Software Foundation",
+    "ISC terms": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+                 "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+                 "copies",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+               "License 2.0",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
@@ -103,7 +113,11 @@ class TemplateIndex:
         self.marks[(self.prints >> np.uint64(48)).astype(np.int64)] = True
 
     def find(self, texts: list[bytes | None], coverage: float) -> Iterator[tuple[int, str, float, int, int]]:
-        """Text, template, share of its words present, and the first and last byte."""
+        """Text, template, coverage, and the first and last byte.
+
+        Coverage is the share of words that template and passage have in common,
+        so words put in between lower it.  Of overlapping matches the best stays.
+        """
         texts = [(text or b"").translate(_BLANK) for text in texts]
         hashes, sizes = hashed_words(texts)
         ends = sizes.cumsum()
@@ -120,22 +134,30 @@ class TemplateIndex:
             spans = [m.span() for m in _WORD.finditer(texts[text])]
             words = words_of(texts[text])
             taken: dict[str, int] = {}
+            matches: list[tuple[float, int, int, int, str]] = []
             for name, shift in sorted(found):
                 if shift + BAND <= taken.get(name, -BAND - len(words)):
                     continue
                 matched, start, end = align(self.words[name], words, shift)
-                if matched >= coverage * len(self.words[name]):
+                size = len(self.words[name]) + end - start + 1 - matched
+                if matched and matched >= coverage * size:
                     if start <= taken.get(name, -1):
                         continue
                     taken[name] = end
-                    yield text, name, matched / len(self.words[name]), spans[start][0], spans[end][1]
+                    matches.append((-matched / size, -matched, start, end, name))
+            kept: list[tuple[int, int, float, str]] = []
+            for share, _, start, end, name in sorted(matches):
+                if all(end < first or start > last for first, last, _, _ in kept):
+                    kept.append((start, end, -share, name))
+            for start, end, share, name in sorted(kept):
+                yield text, name, share, spans[start][0], spans[end][1]
 
 
 def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = COVERAGE) -> DataFrame:
     """Find licence notices in every whole text.
 
     Returns a row for each: ``doc_id``, ``license`` (the template's name),
-    ``coverage`` (share of its words present, in order), ``start`` and ``end``
+    ``coverage`` (share of words in common, in order), ``start`` and ``end``
     (characters from 0, end excluded) and ``notice``, the text between.  Case
     and punctuation don't matter.  Null and empty texts have none.
     """
