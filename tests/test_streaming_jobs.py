@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from tests.oracle import rows_equal
 from tests import stream_expectations as st
 from trendlens.plans.messages import latency_by_batch
-from trendlens.schemas import METRICS_LINE, TOPIC_MESSAGE
+from trendlens.schemas import TOPIC_MESSAGE
 from trendlens.sources.messages import decode_browse
+from trendlens.sources.snapshots import TIME_FORMAT
 from trendlens.streaming import jobs
 from trendlens.streaming.recorded import replay_stream, write_replay_files
 from trendlens.streaming.replay import DEFAULT_ORIGIN
+from trendlens.streaming.stores import read_newest
 
 KEYS = ["product_id", "product_name", "category"]
 
@@ -133,7 +135,7 @@ def test_leaderboard_publishes_the_newest_window_board(spark, scratch_dir):
     from pyspark.sql.types import StructField, StructType, TimestampType
     schema = StructType(PRODUCT_SNAPSHOT.fields + [StructField("window_start", TimestampType()),
                                                    StructField("window_end", TimestampType())])
-    snap = spark.read.schema(schema).json(os.path.join(out, "snapshot"))
+    snap = read_newest(spark, os.path.join(out, "snapshot"), schema, "json", **TIME_FORMAT)
     want = st.trending_products_stream(spark, data_dir)
     cols = want.columns
     ok, why = rows_equal(snap.select(*cols).collect(), want.collect())
@@ -167,11 +169,11 @@ def test_latency_monitor_restart_logs_one_line_per_batch(spark, scratch_dir):
     w = (stream.writeStream.outputMode("append").option("checkpointLocation", os.path.join(out, "checkpoint"))
          .foreachBatch(failing))
     with pytest.raises(Exception, match="injected failure"):
-        jobs._start(w, None, True, 300)
+        jobs.start_query(w, None, True, 300)
     again = jobs.latency_monitor_stream(spark, browse_stream(spark, scratch_dir), out, available_now=True,
                                         timeout=300, clock=clock)
     assert again.exception() is None
-    got = spark.read.schema(METRICS_LINE).parquet(os.path.join(out, "log")).select(*METRICS_LINE.fieldNames())
+    got = jobs.read_latency_log(spark, os.path.join(out, "log"))
     ok, why = rows_equal(got.collect(), latency_by_batch(spark, data_dir).collect())
     assert ok, why
 
@@ -252,7 +254,9 @@ def test_changed_scope_ranks_only_groups_the_last_trigger_changed(spark, scratch
                             available_now=True, timeout=300)
     jobs.leaderboard_stream(spark, browse_stream(spark, scratch_dir), KEYS, "view_count", out_changed,
                             available_now=True, timeout=300, scope="changed")
-    read = spark.read.schema("product_id string, view_count long, batch_id long").json
+    def read(path):
+        return read_newest(spark, path, "product_id string, view_count long, batch_id long", "json")
+
     everything = sorted((r.product_id, r.view_count, r.batch_id) for r in read(os.path.join(out_all, "snapshot"))
                         .collect())
     changed = sorted((r.product_id, r.view_count, r.batch_id) for r in read(os.path.join(out_changed, "snapshot"))

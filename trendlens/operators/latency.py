@@ -16,8 +16,28 @@ from trendlens.operators.sequence import running_sum_within
 
 
 def latency_ms(clock_us: Column, sent: Column) -> Column:
-    """Milliseconds from a send time to a clock (epoch micros); times carry whole milliseconds."""
-    return F.floor((clock_us - F.unix_micros(sent)) / F.lit(1000)).cast("long")
+    """Milliseconds from a send time to a clock (epoch micros), exact to the microsecond."""
+    return (clock_us - F.unix_micros(sent)) / F.lit(1000)
+
+
+def _micros(latency: Column) -> Column:
+    return F.round(latency * 1000).cast("long")
+
+
+def latency_figures(latencies: DataFrame, interval_sec: int = 10, latency_col: str = "latency_ms") -> DataFrame:
+    """One metrics line over all latencies in a single aggregate, rounded as logged.
+
+    Mean and percentiles are over positive latencies, null where there are none.
+    """
+    positive = F.when(F.col(latency_col) > 0, F.col(latency_col))
+    disc = "percentile_disc({}) WITHIN GROUP (ORDER BY _p)"
+    totals = latencies.select(positive.alias("_p")).agg(
+        F.count(F.lit(1)).alias("record_count"), F.count("_p").alias("_n"), F.sum(_micros(F.col("_p"))).alias("_sum"),
+        *(F.expr(disc.format(p / 100)).alias(f"_p{p}") for p in (95, 99)))
+    return totals.select(
+        "record_count", div_round_half_even(F.col("_sum"), F.col("_n") * 1000, 2).alias("avg_latency_ms"),
+        *(F.bround(f"_p{p}", 2).alias(f"p{p}_latency_ms") for p in (95, 99)),
+        div_round_half_even(F.col("record_count"), interval_sec, 0).cast("long").alias("throughput"))
 
 
 def latency_histogram(latencies: DataFrame, group_cols: list[str], latency_col: str = "latency_ms") -> DataFrame:
@@ -38,7 +58,7 @@ def histogram_percentiles(hist: DataFrame, group_cols: list[str], latency_col: s
     cum = running_sum_within(pos, groups, latency_col, "records", "_cum")
     totals = pos.groupBy(*groups).agg(F.sum("records").alias("_tot"))
     joined = cum.join(totals if group_cols else F.broadcast(totals), on=groups)
-    picks = [F.min(F.when(F.col("_cum") * 100 >= F.col("_tot") * p, F.col(latency_col))).alias(f"p{p}")
+    picks = [F.bround(F.min(F.when(F.col("_cum") * 100 >= F.col("_tot") * p, F.col(latency_col))).cast("double"), 2).alias(f"p{p}")
              for p in percents]
     out = joined.groupBy(*groups).agg(*picks)
     return out if group_cols else out.drop("_all")
@@ -50,7 +70,7 @@ def histogram_figures(hist: DataFrame, group_cols: list[str], latency_col: str =
 
     ``record_count`` counts every record (also null or non-positive latency);
     the mean is over positive latencies, rounded half-even to 2 decimals from the
-    exact integer ratio; throughput is ``record_count / interval_sec`` rounded
+    exact ratio; throughput is ``record_count / interval_sec`` rounded
     half-even to a whole number.
     """
     lat = F.col(latency_col)
@@ -58,8 +78,8 @@ def histogram_figures(hist: DataFrame, group_cols: list[str], latency_col: str =
     agg = hist.groupBy(*group_cols).agg(
         F.sum("records").alias("record_count"),
         F.sum(F.when(pos, F.col("records")).otherwise(0)).alias("positive_count"),
-        F.sum(F.when(pos, lat * F.col("records"))).alias("_pos_sum"))
-    return (agg.withColumn("avg_latency_ms", div_round_half_even(F.col("_pos_sum"), F.col("positive_count"), 2))
+        F.sum(F.when(pos, _micros(lat) * F.col("records"))).alias("_pos_sum"))
+    return (agg.withColumn("avg_latency_ms", div_round_half_even(F.col("_pos_sum"), F.col("positive_count") * 1000, 2))
                .withColumn("throughput", div_round_half_even(F.col("record_count"), interval_sec, 0).cast("long"))
                .drop("_pos_sum"))
 

@@ -13,9 +13,10 @@ from trendlens.functions.codec import decode_payload
 from trendlens.functions.times import parse_wire_time
 from trendlens.operators.latency import histogram_figures, histogram_percentiles, latency_histogram, latency_ms
 from trendlens.operators.sequence import running_sum_within
+from trendlens.operators.sketches import latency_summaries, merged_summaries, summary_percentiles
 from trendlens.plans.common import load, wire_time_sql
 from trendlens.plans.messages import SEND_TIME_ONLY, half_even_sql
-from trendlens.session import materialize
+from trendlens.session import materialize, run_folder
 
 MESSAGE = ["topic", "partition", "offset"]
 STRETCH = ["run_id", "topic", "partition"]
@@ -75,6 +76,27 @@ def stream_end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("longest").cast("double").alias("max_latency_ms")))
 
 
+def latency_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency percentiles per topic for every minute, every hour and the whole time.
+
+    Each minute is stored as one small summary.  Hours and the whole are merged
+    from the stored summaries alone, so the history outlives the messages.
+    """
+    sent = parse_wire_time(decode_payload("value", SEND_TIME_ONLY).getField("producer_timestamp"))
+    source = load(spark, data_dir, "topic_messages").select(*MESSAGE, sent.alias("sent"))
+    latencies = load(spark, data_dir, "run_deliveries").join(source, MESSAGE).select(
+        "topic", F.date_trunc("minute", "written_at").alias("period_start"),
+        latency_ms(F.unix_micros("written_at"), F.col("sent")).alias("latency_ms"))
+    stored = run_folder(spark, "latency-history")
+    latency_summaries(latencies, ["topic", "period_start"]).write.parquet(stored)
+    minutes = spark.read.parquet(stored)
+    hours = merged_summaries(minutes.withColumn("period_start", F.date_trunc("hour", "period_start")), ["topic", "period_start"])
+    whole = merged_summaries(minutes, ["topic"]).withColumn("period_start", F.lit(None).cast("timestamp"))
+    levels = [part.withColumn("level", F.lit(level)) for level, part in (("minute", minutes), ("hour", hours), ("all", whole))]
+    return summary_percentiles(levels[0].unionByName(levels[1]).unionByName(levels[2])).select(
+        "topic", "level", "period_start", "record_count", "positive_count", "p50_latency_ms", "p95_latency_ms", "p99_latency_ms")
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 STREAM_DELIVERY_AUDIT_SQL = """

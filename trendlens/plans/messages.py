@@ -20,12 +20,13 @@ from trendlens.operators.latency import (
     latency_ms,
     sketched_percentiles,
 )
+from trendlens.operators.runlogs import latest_metric_lines
 from trendlens.operators.sequence import ordinal_within
 from trendlens.plans.common import load, wire_time_sql
 from trendlens.schemas import BROWSE_TOPIC, METRICS_LINE, SEARCH_TOPIC
 from trendlens.sources.messages import decode_browse, decode_search
 from trendlens.streaming.replay import with_bucket
-from trendlens.streaming.sinks import write_batch_partition
+from trendlens.streaming.stores import CompactedLog
 from trendlens.session import materialize, run_folder
 
 SEND_TIME_ONLY = StructType([StructField("producer_timestamp", StringType(), True)])
@@ -94,9 +95,9 @@ def latency_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     The lines are written to a log under their batch ids, as the latency monitor
     keeps them, and read back from it.
     """
-    log = run_folder(spark, "latency-log")
-    write_batch_partition(latency_log(browse_latencies(_messages(spark, data_dir))), log)
-    return spark.read.schema(METRICS_LINE).parquet(log).select(*METRICS_LINE.fieldNames())
+    log = CompactedLog(spark, run_folder(spark, "latency-log"), lambda lines: latest_metric_lines(lines, ("batch_id",)))
+    log.add(latency_log(browse_latencies(_messages(spark, data_dir))), 0)
+    return log.read(METRICS_LINE).select(*METRICS_LINE.fieldNames())
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

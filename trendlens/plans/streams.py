@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from trendlens.plans.common import load
-from trendlens.schemas import BROWSE_TOPIC, KEYWORD_SNAPSHOT, METRICS_LINE, PRODUCT_SNAPSHOT, SEARCH_TOPIC
+from trendlens.schemas import BROWSE_TOPIC, KEYWORD_SNAPSHOT, PRODUCT_SNAPSHOT, SEARCH_TOPIC
 from trendlens.session import run_folder
 from trendlens.sources.messages import decode_browse
-from trendlens.sources.snapshots import read_json_output
+from trendlens.sources.snapshots import TIME_FORMAT
 from trendlens.streaming import jobs
 from trendlens.streaming.recorded import replay_in_order
+from trendlens.streaming.stores import read_newest
 
 WINDOW = [StructField("window_start", TimestampType()), StructField("window_end", TimestampType())]
 
@@ -36,7 +37,7 @@ def _board(spark: SparkSession, data_dir: str, kind: str, trailing: bool) -> Dat
     schema = StructType(columns.fields + WINDOW)
     keys = [name for name in schema.fieldNames() if name not in ("window_start", "window_end", "batch_id",
                                                                  "process_time")]
-    return (read_json_output(spark, f"{folder}/board/snapshot", schema)
+    return (read_newest(spark, f"{folder}/board/snapshot", schema, "json", **TIME_FORMAT)
             .select(*keys, "window_start", "window_end", "batch_id", "process_time"))
 
 
@@ -77,4 +78,4 @@ def latency_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = _topic(spark, data_dir, BROWSE_TOPIC, folder).withColumnRenamed("timestamp", "broker_ts")
     jobs.latency_monitor_stream(spark, decode_browse(messages, keep=("broker_ts",)), folder, available_now=True,
                                 clock_col="broker_ts")
-    return spark.read.schema(METRICS_LINE).parquet(f"{folder}/log").select(*METRICS_LINE.fieldNames())
+    return jobs.read_latency_log(spark, f"{folder}/log")

@@ -24,34 +24,48 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from trendlens.functions.times import duration_micros
-from trendlens.operators.latency import batch_figures, exact_percentiles, latency_ms
+from trendlens.operators.latency import latency_figures, latency_ms
 from trendlens.operators.ranking import leaderboard_order, top_n, top_n_per_group
+from trendlens.operators.sequence import ordinal_within
 from trendlens.schemas import METRICS_LINE
-from trendlens.sources.logs import read_published
-from trendlens.sources.snapshots import write_snapshot
+from trendlens.sources.snapshots import TIME_FORMAT
 from trendlens.streaming.sinks import write_batch_partition
+from trendlens.streaming.stores import CompactedLog, Versions
 
 SIZE = "5 minutes"
 SLIDE = "1 minute"
 DELAY = "30 seconds"
 TRIGGER = "10 seconds"
+#: What the latency monitor logs for every micro-batch.
+LOGGED = StructType([field for field in METRICS_LINE.fields if field.name != "batch_num"])
 
 
-def _start(writer, trigger: str | None, available_now: bool, timeout: float | None) -> StreamingQuery:
-    """Start a query with one micro-batch per trigger that has data.
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-    Extra no-data batches (run when only the watermark moved) are turned off,
-    so batch ids count the triggers that received data and the late-row
-    watermark of batch ``b`` comes from the data of batches up to ``b - 2``.
+
+def start_query(writer, trigger: str | None, available_now: bool, timeout: float | None,
+                no_data_batches: bool = False) -> StreamingQuery:
+    """Start a query, by default with one micro-batch per trigger that has data.
+
+    Without extra batches when only the watermark moved, batch ids count the
+    triggers that received data.  Jobs that publish windows once they close need
+    such batches, or the last windows would wait for new data.  The setting holds
+    for this query alone.
     """
-    SparkSession.getActiveSession().conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    session = SparkSession.getActiveSession()
+    before = session.conf.get(NO_DATA_BATCHES)
+    session.conf.set(NO_DATA_BATCHES, str(no_data_batches).lower())
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    query = writer.start()
+    try:
+        query = writer.start()
+    finally:
+        session.conf.set(NO_DATA_BATCHES, before)
     if available_now and query.awaitTermination(timeout) is False:
         query.stop()
         raise TimeoutError(f"the stream had not read all input after {timeout} seconds")
@@ -74,14 +88,15 @@ def windowed_counts(events: DataFrame, keys: list[str], count_col: str, size: st
 
 def window_count_stream(events: DataFrame, keys: list[str], count_col: str,
                         sink: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None = TRIGGER,
-                        available_now: bool = False, timeout: float | None = None, **window) -> StreamingQuery:
+                        available_now: bool = False, timeout: float | None = None, name: str | None = None,
+                        **window) -> StreamingQuery:
     """Run ``windowed_counts`` in update mode: each trigger hands only the changed groups,
     with their running totals, to ``sink(batch_df, batch_id)``."""
     counts = windowed_counts(events, keys, count_col, **window)
     writer = (counts.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
-    return _start(writer, trigger, available_now, timeout)
+    return start_query(writer.queryName(name) if name else writer, trigger, available_now, timeout)
 
 
 def update_log_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -99,13 +114,11 @@ def current_counts(spark: SparkSession, log_path: str, keys: list[str], count_co
                .select("window_start", "window_end", *keys, F.col(f"_l.{count_col}").alias(count_col)))
 
 
-def _newest_logged_window(spark: SparkSession, log_path: str) -> int:
-    """Greatest window start (epoch micros) among the log's window folders."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(log_path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
-    return max(int(name.removeprefix("window_us=")) for name in names if name.startswith("window_us="))
+def latest_counts(rows: DataFrame, keys: list[str], count_col: str) -> DataFrame:
+    """Of every (window, keys) the count that the latest batch logged."""
+    latest = F.max(F.struct("batch_id", count_col)).alias("_l")
+    return (rows.groupBy("window_start", "window_end", *keys).agg(latest)
+                .select("window_start", "window_end", *keys, "_l.*"))
 
 
 def changed_rows_sink(path: str, keys: list[str], count_col: str, n: int = 10) -> Callable[[DataFrame, int], None]:
@@ -123,38 +136,41 @@ def leaderboard_sink(spark: SparkSession, log_path: str, snapshot_path: str, key
     """A sink that keeps an update log and republishes the top-``n`` board of the newest window.
 
     An empty trigger publishes nothing, so the last snapshot stays in place.
-    Otherwise the changed groups are written to the log under their window and
-    batch id (``window_us=W/batch_id=N``; a replayed batch replaces exactly its
-    own folders).  The log's folder names tell the newest window; its folder
-    alone is read, and all its groups are ranked from their latest logged counts (``scope="all"``).  With ``scope="changed"`` only the
-    groups this trigger changed are ranked, as a board built straight from
-    update-mode output would be.
+    Otherwise the changed groups go to a compacted log, which keeps the latest
+    count of every group and forgets windows older than the one on the board.
+    All groups of that window are ranked (``scope="all"``), or only those that
+    this trigger changed (``scope="changed"``), as a board built straight from
+    update-mode output would be.  Every board is a version of its own, so readers
+    always find a complete one.
     """
-    back = duration_micros(size) - duration_micros(slide) if trailing else 0
+    back = dt.timedelta(microseconds=duration_micros(size) - duration_micros(slide) if trailing else 0)
+
+    def open_windows(rows: DataFrame) -> DataFrame:
+        newest = rows.agg(F.max("window_start")).first()[0]
+        kept = rows if newest is None else rows.where(F.col("window_start") >= F.lit(newest - back))
+        return latest_counts(kept, keys, count_col)
+
+    log = CompactedLog(spark, log_path, open_windows)
+    boards = Versions(spark, snapshot_path, "json", **TIME_FORMAT)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.select("window_start", "window_end", *keys, count_col,
+                             F.lit(batch_id).cast("long").alias("batch_id")).persist()
         if batch.isEmpty():
             batch.unpersist()
             return
-        logged = (batch.withColumn("window_us", F.unix_micros("window_start"))
-                       .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("window_us", "batch_id").parquet(log_path))
-        batch.unpersist()
-        start_us = _newest_logged_window(spark, log_path) - back
-        window_rows = (spark.read.parquet(os.path.join(log_path, f"window_us={start_us}"))
-                       .where(F.col("batch_id") <= batch_id))
+        log.add(batch, batch_id)
+        counts = log.read(batch.schema).persist()
+        start = counts.agg(F.max("window_start")).first()[0] - back
+        shown = counts.where(F.col("window_start") == F.lit(start))
         if scope == "changed":
-            window_rows = window_rows.where(F.col("batch_id") == batch_id)
-        latest = F.max(F.struct("batch_id", count_col)).alias("_l")
-        counts = (window_rows.groupBy("window_start", "window_end", *keys).agg(latest)
-                             .select(*keys, F.col(f"_l.{count_col}").alias(count_col), "window_start", "window_end"))
-        board = top_n(counts, leaderboard_order(count_col, keys), n).drop("rank")
+            shown = shown.where(F.col("batch_id") == batch_id)
+        board = top_n(shown, leaderboard_order(count_col, keys), n).select(*keys, count_col, "window_start", "window_end")
         now = clock(batch_id) if clock else dt.datetime.now(dt.timezone.utc)
-        stamped = board.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn(
-            "process_time", F.lit(now).cast("timestamp"))
-        write_snapshot(stamped, snapshot_path)
+        boards.publish(board.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                            .withColumn("process_time", F.lit(now).cast("timestamp")).coalesce(1), batch_id)
+        counts.unpersist()
+        batch.unpersist()
     return sink
 
 
@@ -166,7 +182,7 @@ def leaderboard_stream(spark: SparkSession, events: DataFrame, keys: list[str],
     """The trending board stream: windowed counts in update mode feeding ``leaderboard_sink``.
 
     ``out_dir`` holds ``checkpoint``, ``log`` (keep or discard it together with
-    the checkpoint) and ``snapshot`` (the published board, one JSON file).
+    the checkpoint) and ``snapshot`` (the published boards, one version each).
     """
     sink = leaderboard_sink(spark, os.path.join(out_dir, "log"), os.path.join(out_dir, "snapshot"), keys,
                             count_col, n, trailing, clock=clock, scope=scope)
@@ -179,48 +195,34 @@ def latency_sink(spark: SparkSession, log_path: str, clock: Callable[[int], dt.d
     """A sink logging one metrics line per micro-batch of decoded browse events.
 
     The clock is read once per batch; in a replay of recorded messages it is the
-    latest value of ``clock_col``, the time the broker got them.  Batches without a positive latency
-    write nothing.  The line goes under its batch id, so a replay replaces it.
-    ``batch_num`` continues from the last written line, kept in a one-row
-    pointer beside the log (``<log>_last``), so it keeps counting across a
-    restart without rereading the log: a replayed batch finds either its own
-    line there (same number) or the line before it (number plus one).
+    latest value of ``clock_col``, the time the broker got them.  Batches without a
+    positive latency write nothing.  A replayed batch replaces its line;
+    :func:`read_latency_log` numbers the lines.
     """
-    last_path = log_path.rstrip("/") + "_last"
+    log = CompactedLog(spark, log_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         now = clock(batch_id) if clock else dt.datetime.now(dt.timezone.utc)
         now_us = int(now.timestamp()) * 1_000_000 + now.microsecond
-        batch = batch.select("producer_ts", *([clock_col] if clock_col else [])).persist()
         if clock_col:
+            batch = batch.select("producer_ts", clock_col).persist()
             now_us = batch.agg(F.max(F.unix_micros(clock_col))).first()[0] or now_us
-        lat = batch.select(latency_ms(F.lit(now_us), F.col("producer_ts")).alias("latency_ms"))
-        line = batch_figures(lat.withColumn("_b", F.lit(0)), ["_b"], interval_sec=interval_sec)
-        pct = exact_percentiles(lat.where(F.col("latency_ms") > 0).withColumn("_b", F.lit(0)), ["_b"],
-                                "latency_ms")
-        row = line.join(pct, on="_b").where(F.col("positive_count") > 0).first()
-        batch.unpersist()
-        if row is None:
-            return
-        last = read_published(spark, last_path, METRICS_LINE).first()
-        if last is None:
-            # No pointer (first batch, or lost while being replaced): fall back to the log itself.
-            logged = read_published(spark, log_path, METRICS_LINE).where(F.col("batch_id") <= batch_id)
-            last = logged.agg(F.max(F.struct("batch_id", "batch_num")).alias("_l")).first()["_l"]
-        if last is None:
-            num = 1
-        elif last["batch_id"] >= batch_id:
-            num = last["batch_num"]
-        else:
-            num = last["batch_num"] + 1
-        out = spark.createDataFrame([(batch_id, num, row["record_count"], row["avg_latency_ms"],
-                                      float(row["p95"]), float(row["p99"]), row["throughput"],
-                                      now_us / 1_000_000)], METRICS_LINE)
-        write_batch_partition(out, log_path)
-        out.coalesce(1).write.mode("overwrite").parquet(last_path)
+        line = (latency_figures(batch.select(latency_ms(F.lit(now_us), F.col("producer_ts")).alias("latency_ms")), interval_sec)
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .withColumn("timestamp", F.lit(now_us / 1_000_000))).first()
+        if clock_col:
+            batch.unpersist()
+        if line["avg_latency_ms"] is not None:
+            log.add(spark.createDataFrame([tuple(line[name] for name in LOGGED.fieldNames())], LOGGED), batch_id)
     return sink
 
 
+def read_latency_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The latency monitor's lines, numbered from 1 by batch id."""
+    lines = ordinal_within(CompactedLog(spark, log_path).read(LOGGED), [], "batch_id", "batch_num")
+    return lines.select(*METRICS_LINE.fieldNames())
+
+
 def latency_monitor_stream(spark: SparkSession, events: DataFrame, out_dir: str,
                            trigger: str | None = TRIGGER, available_now: bool = False,
                            timeout: float | None = None,
@@ -231,7 +233,7 @@ def latency_monitor_stream(spark: SparkSession, events: DataFrame, out_dir: str,
     writer = (events.writeStream.outputMode("append")
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
               .foreachBatch(sink))
-    return _start(writer, trigger, available_now, timeout)
+    return start_query(writer, trigger, available_now, timeout)
 
 
 def archive_stream(messages: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
@@ -243,7 +245,7 @@ def archive_stream(messages: DataFrame, path: str, checkpoint: str, trigger: str
               .option("checkpointLocation", checkpoint)
               .partitionBy("topic")
               .option("path", path))
-    return _start(writer, trigger, available_now, timeout)
+    return start_query(writer, trigger, available_now, timeout)
 
 
 PRODUCT_KEYS = ["product_id", "product_name", "category"]
@@ -307,4 +309,33 @@ def closed_window_boards_stream(events: DataFrame, keys: list[str], count_col: s
     writer = (counts.writeStream.outputMode("append")
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
               .foreachBatch(closed_window_boards_sink(os.path.join(out_dir, "boards"), keys, count_col, n)))
-    return _start(writer, trigger, available_now, timeout)
+    return start_query(writer, trigger, available_now, timeout, no_data_batches=True)
+
+
+PLATFORM_SHARE = ("window_start timestamp, window_end timestamp, platform string, search_count bigint, share double, "
+                  "batch_id bigint")
+
+
+def platform_share_stream(searches: DataFrame, out_dir: str, trigger: str | None = TRIGGER, available_now: bool = False,
+                          timeout: float | None = None) -> StreamingQuery:
+    """Publish every window's platforms, with their shares of its searches, once the window has closed.
+
+    Searches are first counted by window and platform.  A second stateful
+    aggregate gathers the few platforms of each window: windows end a slide apart,
+    so a slide-long window over their end times holds exactly one of them.  The
+    shares land in ``out_dir/shares`` under the batch that closed the window.
+    """
+    counts = (searches.withWatermark("event_time", DELAY)
+              .groupBy(F.window("event_time", SIZE, SLIDE).alias("window"), "platform").agg(F.count(F.lit(1)).alias("search_count")))
+    closed = (counts.groupBy(F.window(F.window_time("window"), SLIDE).alias("last_slide"))
+              .agg(F.sum("search_count").alias("total"), F.collect_list(F.struct("platform", "search_count")).alias("platforms")))
+    shares = closed.select(F.expr(f"last_slide.end - INTERVAL {SIZE}").alias("window_start"), F.col("last_slide.end").alias("window_end"),
+                           "total", F.explode("platforms").alias("_p")).select(
+        "window_start", "window_end", "_p.platform", "_p.search_count", (F.col("_p.search_count") / F.col("total")).alias("share"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), os.path.join(out_dir, "shares"))
+
+    writer = (shares.writeStream.outputMode("append").option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+              .foreachBatch(sink))
+    return start_query(writer, trigger, available_now, timeout, no_data_batches=True)

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from trendlens.schemas import KEYWORD_SNAPSHOT, METRICS_LINE, PRODUCT_SNAPSHOT
+from trendlens.schemas import KEYWORD_SNAPSHOT, PRODUCT_SNAPSHOT
+from trendlens.sources.snapshots import TIME_FORMAT
 from trendlens.sources.tables import read_table
 from trendlens.streaming import jobs
 from trendlens.streaming.recorded import replay_stream, write_replay_files
 from trendlens.streaming.replay import with_bucket
+from trendlens.streaming.stores import read_newest
 
 
 def _bucket_clock(messages: DataFrame):
@@ -42,7 +44,7 @@ def replay_trending(spark: SparkSession, data_dir: str, out_dir: str, topic: str
     base = PRODUCT_SNAPSHOT if kind == "products" else KEYWORD_SNAPSHOT
     schema = StructType(base.fields + [StructField("window_start", TimestampType()),
                                        StructField("window_end", TimestampType())])
-    return spark.read.schema(schema).json(os.path.join(out_dir, "board", "snapshot"))
+    return read_newest(spark, os.path.join(out_dir, "board", "snapshot"), schema, "json", **TIME_FORMAT)
 
 
 def replay_latency_monitor(spark: SparkSession, data_dir: str, out_dir: str,
@@ -52,8 +54,7 @@ def replay_latency_monitor(spark: SparkSession, data_dir: str, out_dir: str,
     write_replay_files(messages, out_dir)
     jobs.latency_monitor(spark, replay_stream(spark, out_dir), os.path.join(out_dir, "monitor"),
                          available_now=True, timeout=timeout, clock=_bucket_clock(messages))
-    log = spark.read.schema(METRICS_LINE).parquet(os.path.join(out_dir, "monitor", "log"))
-    return log.select(*METRICS_LINE.fieldNames())
+    return jobs.read_latency_log(spark, os.path.join(out_dir, "monitor", "log"))
 
 
 def replay_window_counts(spark: SparkSession, data_dir: str, out_dir: str, topic: str = "user_browse",
