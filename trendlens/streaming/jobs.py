@@ -145,31 +145,33 @@ def leaderboard_sink(spark: SparkSession, log_path: str, snapshot_path: str, key
     """
     back = dt.timedelta(microseconds=duration_micros(size) - duration_micros(slide) if trailing else 0)
 
+    newest: dt.datetime | None = None
+
     def open_windows(rows: DataFrame) -> DataFrame:
-        newest = rows.agg(F.max("window_start")).first()[0]
-        kept = rows if newest is None else rows.where(F.col("window_start") >= F.lit(newest - back))
-        return latest_counts(kept, keys, count_col)
+        return latest_counts(rows if newest is None else rows.where(F.col("window_start") >= F.lit(newest - back)), keys, count_col)
 
     log = CompactedLog(spark, log_path, open_windows)
     boards = Versions(spark, snapshot_path, "json", **TIME_FORMAT)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        nonlocal newest
         batch = batch.select("window_start", "window_end", *keys, count_col,
                              F.lit(batch_id).cast("long").alias("batch_id")).persist()
-        if batch.isEmpty():
+        start = batch.agg(F.max("window_start")).first()[0]
+        if start is None:
             batch.unpersist()
             return
+        if newest is None:  # this run's first batch: an earlier run may have seen a newer window
+            newest = log.read(batch.schema).agg(F.max("window_start")).first()[0]
+        newest = max(start, newest or start)
         log.add(batch, batch_id)
-        counts = log.read(batch.schema).persist()
-        start = counts.agg(F.max("window_start")).first()[0] - back
-        shown = counts.where(F.col("window_start") == F.lit(start))
+        shown = log.read(batch.schema).where(F.col("window_start") == F.lit(newest - back))
         if scope == "changed":
             shown = shown.where(F.col("batch_id") == batch_id)
         board = top_n(shown, leaderboard_order(count_col, keys), n).select(*keys, count_col, "window_start", "window_end")
         now = clock(batch_id) if clock else dt.datetime.now(dt.timezone.utc)
         boards.publish(board.withColumn("batch_id", F.lit(batch_id).cast("long"))
                             .withColumn("process_time", F.lit(now).cast("timestamp")).coalesce(1), batch_id)
-        counts.unpersist()
         batch.unpersist()
     return sink
 
