@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pytest
 
 from tests.llm.conftest import documents, prose, words
 from trendlens.llm.corpus import hashed_words, words_of
-from trendlens.llm.decontamination import ItemIndex, benchmark_passages, bit_sums, window_fingerprints
+from trendlens.llm.decontamination import SIMILARITY, ItemIndex, benchmark_passages, bit_sums, window_fingerprints
 from trendlens.llm.licenses import NOTICES, license_notices
 from trendlens.llm.line_dedup import common_blocks, lines_of, without_lines, without_repeated_lines
 
@@ -23,6 +26,12 @@ def test_repeated_passages_go_from_the_later_document(spark):
     assert new[5].text == prose(4, 2) + "\n" + prose(5)  # twenty words are no passage
 
 
+def test_only_aligned_blocks_are_deleted():
+    """Three lines stand in document 1, the next two in other documents: these two are no passage."""
+    shared = [(0, 12, 1, 0), (1, 12, 1, 1), (2, 12, 1, 2), (3, 3, 9, 0), (4, 3, 7, 5)]
+    assert common_blocks(shared, 30) == [0, 1, 2]
+
+
 def test_passage_of_lines_that_others_had_first(spark):
     lines = [" ".join(words(60 + k, 13)) + "." for k in range(4)]
     docs = documents(spark, {k + 1: prose(k) + " " + line for k, line in enumerate(lines)} | {
@@ -63,6 +72,33 @@ def test_benchmark_passages_are_found(spark):
     assert found[1, 7].first_word == 80 and found[1, 7].similarity == 1 and found[4, 7].similarity < 1
 
 
+@pytest.mark.parametrize("changes", [0, 1, 2, 3])
+def test_edited_items_are_found(changes):
+    """Against comparing every passage with every item; nothing else is reported."""
+    pick = random.Random(changes)
+    items = [(k, words_of(" ".join(words(900 + k, pick.randint(15, 60))).encode())) for k in range(60)]
+    items.append((60, words_of(prose(77, 40).encode())))  # longer than any window
+    texts, held = [], set()
+    for k, item in items:
+        item = list(item)
+        for at in pick.sample(range(len(item)), changes):
+            item[at] = b"changed%d" % at
+        texts += [" ".join(words(k, 40)).encode() + b" " + b" ".join(item) + b" and so on", " ".join(words(2000 + k, 90)).encode()]
+        held.add((len(texts) - 2, k))
+    index = ItemIndex(items)
+    split = [words_of(text) for text in texts]
+    plain = {(t, k) for t, there in enumerate(split) for k, item in items
+             if any(index.similarity(k, there[at:at + len(item)]) >= SIMILARITY for at in range(max(1, len(there) - len(item) + 1)))}
+    found = set(index.matches(texts, SIMILARITY))
+    assert plain == held and found <= plain and len(found) >= 0.9 * len(plain)
+
+
+def test_short_items_are_not_searched(spark):
+    docs = documents(spark, {1: "the end " + prose(1), 2: " ".join(words(5, 8))})
+    bench = spark.createDataFrame([(1, "the end"), (2, " ".join(words(5, 8)))], "item_id bigint, text string")
+    assert [(row.doc_id, row.item_id) for row in benchmark_passages(docs, bench).collect()] == [(2, 2)]
+
+
 def test_window_fingerprints_and_index_match_brute_force():
     hashes = hashed_words([prose(9, 30).encode()])[0]
     bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).astype(int)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -21,10 +22,16 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.corpus import hashed_words, read_corpus, words_of
 
-SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+#: A changed word breaks two pairs of words.  Items with three words changed keep about half their weight, while
+#: passages that have nothing to do with an item hardly ever share a tenth.
+SHINGLE_WORDS = 2
+SIMILARITY = 0.35
+#: Shorter items are ordinary phrases, which tell nothing about a leak; they aren't searched.
+LEAST_WORDS = 8
+#: Items searched in one pass over the documents, which bounds what every task holds.
+ITEMS_AT_ONCE = 20_000
 #: Largest number of bits in which a window and an item's fingerprint may differ.
-RADIUS = 7
+RADIUS = 10
 BLOCKS = 4
 #: Item lengths less than this factor apart share one window length.
 STEP = 1.25
@@ -70,16 +77,20 @@ class ItemIndex:
         for item, words in items:
             length = min(len(words), LONGEST_WINDOW, int(STEP ** int(math.log(len(words), STEP) + 1e-9)))
             prints = window_fingerprints(bit_sums(hashed_words([b" ".join(words)])[0]), length)
-            for start in {0, len(prints) // 2, len(prints) - 1}:
+            for start in {0, len(prints) // 2, len(prints) - 1, *range(0, len(prints), LONGEST_WINDOW)}:
                 self.by_length.setdefault(length, []).append((int(prints[start]), item, start))
         self.tables = {length: self._table(found) for length, found in self.by_length.items()}
 
     def _table(self, found: list[tuple[int, int, int]]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """For each block, which values come near an item's, and these values in order with their fingerprints."""
-        near = np.array([sum(bits) for n in range(self.radius // BLOCKS + 1)
-                         for bits in combinations([1 << bit for bit in range(16)], n)])
+        """For each block, which values come near an item's, and these values in order with their fingerprints.
+
+        The bits in which blocks may differ add up, with one more for each, to one
+        more than the radius: where all blocks differ in more, so do the fingerprints.
+        """
         marks, lists = np.zeros((BLOCKS, 1 << 16), bool), []
         for block in range(BLOCKS):
+            near = np.array([sum(bits) for n in range((self.radius + 1 + block) // BLOCKS)
+                             for bits in combinations([1 << bit for bit in range(16)], n)])
             values = np.concatenate([(value >> 16 * block & 0xFFFF) ^ near for value, _, _ in found])
             order = values.argsort(kind="stable")
             marks[block, values] = True
@@ -137,7 +148,7 @@ class ItemIndex:
 
 
 def shingle_counts(words: list[bytes]) -> Counter:
-    """How often each run of five words occurs; fewer words are one run."""
+    """How often each pair of neighbouring words occurs; a single word is a run of its own."""
     if len(words) <= SHINGLE_WORDS:
         return Counter([tuple(words)] if words else [])
     return Counter(zip(*(words[i:] for i in range(SHINGLE_WORDS)), strict=False))
@@ -148,13 +159,21 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
 
     Returns ``doc_id``, ``item_id``, ``similarity`` and ``first_word`` for the most
     similar passage of every item that a document has; other documents have no
-    row.  Items without text match nothing, and neither do documents without.
-    The benchmark, not the corpus, is held in memory by every task.
+    row.  Items of fewer than eight words or without text match nothing, and neither
+    do documents without text.  The benchmark, not the corpus, is held in memory
+    by every task; a large one is searched part by part.
     """
-    rows = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text")).distinct()
-    items = [(at, row["item_id"], words_of(bytes(row["text"]))) for at, row in enumerate(rows.collect())]
+    items = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text")).distinct()
+    parts = 1 + items.count() // ITEMS_AT_ONCE
+    part = F.pmod(F.xxhash64("text"), F.lit(parts))
+    return reduce(DataFrame.unionByName, (_passages(docs, items.where(part == at), similarity) for at in range(parts)))
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, similarity: float) -> DataFrame:
+    """What :func:`benchmark_passages` finds of a benchmark that fits in memory."""
+    items = [(at, row["item_id"], words_of(bytes(row["text"]))) for at, row in enumerate(benchmark.collect())]
     names = {at: item for at, item, _ in items}
-    wanted = [(at, words) for at, _, words in items if words]
+    wanted = [(at, words) for at, _, words in items if len(words) >= LEAST_WORDS]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = ItemIndex(wanted)

@@ -80,9 +80,9 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
     runs that follow it as well, which are moved and repeated passages.  A block
     runs over neighbouring lines of both documents, give or take ``SLACK`` lines
     of the earlier one; lines between that a still earlier document has belong
-    to it.  A block of ``min_words`` is deleted with
-    the shared lines it touches.  An entry whose last number is negative, -1 - n,
-    says that an earlier document has all from its line to line n.
+    to it.  A block of ``min_words`` is deleted, and nothing beside it.  An entry
+    whose last number is negative, -1 - n, says that an earlier document has all
+    from its line to line n.
     """
     words = {line: count for line, count, _, there in shared if there >= 0}
     by_document = defaultdict(list)
@@ -108,11 +108,6 @@ def common_blocks(shared: list[tuple[int, int, int, int]], min_words: int) -> li
                         cut.update(block)
                     block = [line] if line >= 0 else []
                 last = (line, there)
-    for step in (1, -1):
-        for line in sorted(cut, reverse=step < 0):
-            while line + step in words and line + step not in cut:
-                line += step
-                cut.add(line)
     return sorted(cut)
 
 
