@@ -34,6 +34,8 @@ MIN_WORDS = 30
 SLACK = 2
 #: Rows sent on together.
 ROWS = 50_000
+#: Words of 64 bits in the table of lines that several documents have; every task holds it, 8 MB whatever the corpus.
+TABLE_WORDS = 1 << 20
 
 
 def lines_of(text: bytes) -> list[tuple[bytes, int, int]]:
@@ -131,6 +133,15 @@ def passages(lines: list[tuple[int, int, int]], min_words: int) -> list[tuple[in
     return found
 
 
+def hash_table(hashes: DataFrame) -> np.ndarray:
+    """A bit for every value of ``hash``, several values to a bit; all that have no bit are certainly not among them."""
+    words = hashes.groupBy(F.shiftright("hash", 6).bitwiseAND(TABLE_WORDS - 1).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(hash & 63 AS INT)))").alias("bits")).toArrow()
+    table = np.zeros(TABLE_WORDS, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines of each document to delete, as ``doc_id``, ``version`` and ``cut`` (numbers of lines from 0).
 
@@ -162,14 +173,20 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     yield rows()
         yield rows()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
-             .mapInPandas(read, f"doc_id {kind}, version bigint, at int, hash bigint, words int"))
+    def read_repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found in read(batches):
+            values = found.hash.to_numpy(np.int64)
+            yield found[(table.value[values >> 6 & TABLE_WORDS - 1] >> (values & 63) & 1).astype(bool)]
+
+    row = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version bigint, at int, hash bigint, words int"
+    texts = (docs.where("doc_id is not null and text is not null")
+             .select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text")))
     # Written tables on this side of a join let Spark split a line that very many documents have.
-    common = materialize(lines.groupBy("hash").agg(F.min("doc_id").alias("there_id"), F.max("doc_id").alias("last_id"))
+    common = materialize(texts.mapInPandas(read, row).groupBy("hash").agg(F.min("doc_id").alias("there_id"), F.max("doc_id").alias("last_id"))
                          .where("last_id > there_id").drop("last_id"))
-    shared = materialize(lines.join(common, "hash"))
+    # Most lines occur once; those never leave the task that reads them.
+    table = docs.sparkSession.sparkContext.broadcast(hash_table(common))
+    shared = materialize(texts.mapInPandas(read_repeated, row).join(common, "hash"))
     firsts = materialize(shared.where("doc_id = there_id").groupBy("hash").agg(F.min("at").alias("there_at")))
 
     @F.pandas_udf("array<struct<run: bigint, at: int, last: int>>")
