@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlens.schemas import BROWSE_TOPIC, SEARCH_TOPIC
 from trendlens.sources.messages import decode_browse, decode_search
 from trendlens.streaming.jobs import SIZE, SLIDE, TRIGGER, start_query
 from trendlens.streaming.stores import CompactedLog
