@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.ranking import leaderboard_order
-from trendlens.operators.sequence import ordinal_within
+from trendlens.operators.sequence import ordinal_within, running_max_within
+from trendlens.session import materialize
 
 ITEM_COLS = ["product_id", "product_name", "category", "keyword"]
 SNAPSHOT_KEY = ["run_id", "board", "batch_id", "process_time"]
 PRODUCTS = "products"
 KEYWORDS = "keywords"
+#: Stretch of publication time, in microseconds, that one task handles.
+STRETCH_US = 3600 * 1_000_000
 
 
 def board_items(rows: DataFrame) -> DataFrame:
@@ -136,3 +139,21 @@ def current_counts(items: DataFrame) -> DataFrame:
     """Per (run, board, window, item): the count of its latest publication and that batch id."""
     return latest_updates(items).select(
         *ITEM_KEY, F.col("item_count").alias("current_count"), F.col("batch_id").alias("last_batch_id"))
+
+
+def shown_periods(snapshots: DataFrame) -> DataFrame:
+    """When each snapshot of ``snapshots`` (distinct snapshot keys) was on show, for those that ever were.
+
+    A snapshot goes on show when it is published, unless one of a greater batch
+    was published by then, and stays until the next one does: ``shown_from`` and
+    ``shown_until``, null for a (run, board)'s last.
+    """
+    board = ["run_id", "board"]
+    moments = (snapshots.groupBy(*board, "process_time").agg(F.max("batch_id").alias("batch_id"))
+               .withColumn("_at", F.unix_micros("process_time")))
+    shown = running_max_within(moments, board, "_at", "batch_id", "_newest", STRETCH_US).where("batch_id = _newest")
+    numbered = materialize(ordinal_within(shown, board, "_at", "_number", STRETCH_US)
+                           .select(*board, "batch_id", "process_time", "_number"))
+    following = numbered.select(*board, (F.col("_number") - 1).alias("_number"), F.col("process_time").alias("shown_until"))
+    return (numbered.join(following, [*board, "_number"], "left")
+            .select(*SNAPSHOT_KEY, F.col("process_time").alias("shown_from"), "shown_until"))

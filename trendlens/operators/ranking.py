@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.session import materialize
+
 
 def leaderboard_order(count_col: str, keys, leading: list[Column] | None = None) -> list[Column]:
     """Sort order of every board: count desc, then ``leading`` columns, then keys asc, nulls last.
@@ -46,3 +48,18 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Data
     a global numbering needs every row in one ordered partition.
     """
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def rank_in_ranges(df: DataFrame, group_cols: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number the rows of every group 1, 2, 3 in ``order``, however many rows a group has.
+
+    Rows are dealt out by ranges of ``order``, numbered inside each range, and
+    shifted by the rows of the ranges before.  ``order`` must leave no ties.
+    """
+    dealt = materialize(df.repartitionByRange(*group_cols, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (dealt.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows"))
+    inside = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*order))
+    return (dealt.withColumn("_inside", inside).join(before, [*group_cols, "_range"])
+            .withColumn(rank_col, F.col("_before") + F.col("_inside")).drop("_range", "_before", "_inside"))

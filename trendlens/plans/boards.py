@@ -8,16 +8,19 @@ from pyspark.sql.types import StructType
 
 from trendlens.operators.boards import (
     ITEM_COLS,
+    SNAPSHOT_KEY,
     board_items,
     latest_snapshots,
     latest_updates,
     rank_changes,
     ranked_snapshots,
+    shown_periods,
 )
 from trendlens.schemas import BOARD_ROWS
 from trendlens.session import materialize, run_folder, use_utc
 from trendlens.sources.logs import read_published, upsert_partitioned
 from trendlens.sources.tables import table_path
+from trendlens.streaming.stores import BoardHistory
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,21 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
         "previous_rank", "rank_change")
 
 
+def board_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leaderboard that was ever on show, with the time it went on show and the time it was replaced.
+
+    The boards are kept in a history of complete publications, from which the
+    timeline is read.
+    """
+    history = BoardHistory(spark, run_folder(spark, "board-history"))
+    history.publish(_items(spark, data_dir))
+    items = history.read()
+    periods = shown_periods(items.select(*SNAPSHOT_KEY).distinct())
+    return ranked_snapshots(items.join(periods, SNAPSHOT_KEY)).select(
+        "run_id", "board", "batch_id", "shown_from", "shown_until", "rank", "window_start", "window_end",
+        *ITEM_COLS, "item_count")
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 _ITEMS = """
@@ -106,3 +124,15 @@ LEFT JOIN r q ON q.run_id = r.run_id AND q.board = r.board AND q.batch_id = p.pb
      AND q.product_id IS NOT DISTINCT FROM r.product_id AND q.product_name IS NOT DISTINCT FROM r.product_name
      AND q.category IS NOT DISTINCT FROM r.category AND q.keyword IS NOT DISTINCT FROM r.keyword
 """
+
+BOARD_TIMELINE_SQL = f"""
+WITH r AS ({_RANKED}),
+     k AS (SELECT DISTINCT run_id, board, batch_id, process_time FROM r),
+     s AS (SELECT * FROM k WHERE NOT EXISTS (
+               SELECT 1 FROM k o WHERE o.run_id = k.run_id AND o.board = k.board AND o.batch_id > k.batch_id
+                                   AND o.process_time <= k.process_time)),
+     n AS (SELECT *, lead(process_time) OVER (PARTITION BY run_id, board ORDER BY process_time) AS shown_until FROM s)
+SELECT run_id, board, batch_id, process_time AS shown_from, shown_until, rank, window_start, window_end,
+       product_id, product_name, category, keyword, item_count
+FROM r JOIN n USING (run_id, board, batch_id, process_time)
+"""
