@@ -14,7 +14,8 @@ from trendlens.llm.corpus import is_held_out
 from trendlens.llm.language_model import SMOOTHING, START, score_like
 from trendlens.llm.quality import fit_quality, good_documents, with_quality
 from trendlens.llm.token_counts import WORD_START, TokenCounter, token_count
-from trendlens.llm.toxicity import INSULTS, Reader, clause_features, fit_toxicity
+from trendlens.llm.toxicity import (GRAMMAR, INSULTS, NEGATION, REPORTED, TARGETED, THREAT, WORD_CLASSES, Reader,
+                                    clause_features, fit_toxicity)
 
 
 def _labelled(spark, folder, ill):
@@ -52,10 +53,32 @@ def test_clauses_weigh_insults_by_what_surrounds_them():
         "what an idiot", "you are an idiot", "this is not an idiot", "he said idiot"))
     assert denied < plain < aimed and quoted < aimed
     assert read("i will kill you. a fine day") == [3.0]
+    threat, denied, quoted, game = (sum(read(text)) for text in (
+        "I will kill you", "I will not kill you", "he said he will kill you", "I will beat you at chess"))
+    assert threat > quoted > denied > game == 0
     assert read("nothing here! not. one idiot")[-1] == 3.0  # a negation ends with its clause
     assert read("") == []
 
 
+def test_the_composed_machine_does_what_its_parts_do():
+    parts, pick = (NEGATION, REPORTED, TARGETED, THREAT), random.Random(5)
+    for _ in range(200):
+        whole, states = 0, [0] * len(parts)
+        for word in pick.choices(WORD_CLASSES, k=12):
+            moves = [part.get((state, word), (state, 1.0, 0.0)) for part, state in zip(parts, states, strict=True)]
+            states = [move[0] for move in moves]
+            whole, factor, own = GRAMMAR[whole][word]
+            assert math.isclose(factor, math.prod(move[1] for move in moves)) and own == sum(move[2] for move in moves)
+
+
+def test_short_insults_are_learned_whole(spark, scratch_dir):
+    # "zok" is an insult made up for this test
+    docs, labels = _labelled(spark, scratch_dir, lambda k: prose(k) + " You zok.")
+    lexicon, _ = fit_toxicity(docs, labels)
+    read = Reader(lexicon).clause_weights
+    assert read("you zok")[0] > 0 and read("you zokel") == []
+
+
 def test_target_texts_score_higher(spark):
     docs = documents(spark, {k: " ".join(random.Random(k).choices(["red", "green"] if k % 2 else ["up", "down"], k=40))
                              for k in range(20)} | {50: None, 51: ""})

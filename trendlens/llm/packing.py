@@ -8,13 +8,27 @@ budget.
 
 from __future__ import annotations
 
+import base64
+import os
+import re
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+import tiktoken
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.llm.corpus import read_corpus, word_count
+from trendlens.llm.corpus import read_corpus
 from trendlens.session import materialize
 
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: How the byte-level vocabulary splits a text before merging bytes.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of blanks are encoded in parts, as the encoder fails on very long ones.
+BLANKS = re.compile(r"\s{5000}")
+
 LONGEST = 2048
 BUCKETS = 12
 BATCH_TOKENS = 65_536
@@ -97,9 +111,45 @@ def pack(lengths: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS,
                            (F.col("number") % room).cast("int").alias("place"))
 
 
-def packed(docs: DataFrame, **settings: int) -> DataFrame:
-    """Pack documents by the number of words in their whole texts; see :func:`pack`."""
-    return pack(materialize(docs.select("doc_id", word_count(F.col("text")).alias("n_tokens"))), **settings)
+@lru_cache(maxsize=1)
+def encoding(ranks: str) -> tiktoken.Encoding:
+    """The byte-level encoding whose token ranks are in the file ``ranks``."""
+    with open(ranks, "rb") as lines:
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("packing", pat_str=SPLITS, mergeable_ranks=tokens, special_tokens={})
+
+
+def encoded_length(text: str | None, encode: tiktoken.Encoding) -> int:
+    """How many tokens a whole text has; 0 for none.  Special tokens' names are ordinary text."""
+    start, size = 0, 0
+    for blanks in BLANKS.finditer(text or ""):
+        size += len(encode.encode_ordinary(text[start:blanks.end()]))
+        start = blanks.end()
+    return size + len(encode.encode_ordinary((text or "")[start:]))
+
+
+def token_lengths(text: Column, ranks: str) -> Column:
+    """The number of tokens in each text under the vocabulary file ``ranks``."""
+
+    @F.pandas_udf("bigint")
+    def lengths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = encoding(ranks)
+        for batch in batches:
+            yield pd.Series([encoded_length(text, encode) for text in batch], dtype="int64")
+
+    return lengths(text)
+
+
+def packed(docs: DataFrame, ranks: str | None = None, **settings: int) -> DataFrame:
+    """Pack documents by the number of tokens in their whole texts; see :func:`pack`.
+
+    ``ranks`` is a file of token ranks; by default one in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    if not ranks and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("name a file of token ranks, or set TOKENIZER_DIR to the folder that holds " + RANKS_FILE)
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    return pack(materialize(docs.select("doc_id", token_lengths(F.col("text"), path).alias("n_tokens"))), **settings)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ the fingerprint, and two documents are as alike as their sets (Jaccard).
 from __future__ import annotations
 
 import hashlib
+import math
 import string
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,6 @@ el los las un una y que del se no al por con su para""".split()
 CHAIN = 3
 #: In a run of content words without a common one, every so many words a chain begins all the same.
 RUN = 4
-#: Sets whose sizes alone keep them from being this alike are not compared.
-LEAST = 0.05
 #: Buckets of neighbouring documents, which bounds what is sent to every task.
 BUCKETS = 100_000
 BUCKET_ROWS = 4096
@@ -75,19 +75,13 @@ def signatures(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of two signature sets; two empty sets are alike.
-
-    Sets of too different size to reach ``LEAST`` count as 0 without being compared.
-    """
-    small, large = sorted((len(a), len(b)))
-    if not large:
+    """Jaccard similarity of two signature sets; two empty sets are alike."""
+    if not len(a) and not len(b):
         return 1.0
-    if small < LEAST * large:
-        return 0.0
     both = np.concatenate([a, b])
     both.sort()
     common = int((both[1:] == both[:-1]).sum())
-    return common / (small + large - common)
+    return common / (len(both) - common)
 
 
 def as_text(signature_set: np.ndarray) -> str:
@@ -95,6 +89,22 @@ def as_text(signature_set: np.ndarray) -> str:
     return signature_set.astype(">u4").tobytes().hex()
 
 
+def in_id_buckets(docs: DataFrame) -> DataFrame:
+    """Add ``bucket``: neighbouring ids share one, and all hold about as many documents.
+
+    Limits are quantiles of the ids, so a few outlying ids or dense clusters crowd no
+    bucket.  Documents without an id are in the first one.
+    """
+    buckets = min(BUCKETS, docs.count() // BUCKET_ROWS + 1)
+    shares = [k / buckets for k in range(1, buckets)]
+    limits = docs.agg(F.percentile_approx("doc_id", shares, 10 * buckets).alias("at")).first()["at"] if shares else []
+    # Ids are compared as doubles: very large neighbours may share a bucket for that, but never swap places.
+    splits = sorted({-math.inf, math.inf, *map(float, limits or [0])})
+    placed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
+    return (Bucketizer(splits=splits, inputCol="_id", outputCol="_at").transform(placed)
+            .withColumn("bucket", F.col("_at").cast("int")).drop("_id", "_at"))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """Add ``next_text``, the text of the document with the next larger ``doc_id``; the last is followed by the first.
 
@@ -102,11 +112,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     every bucket visits the bucket before, so that no sort spans the corpus.
     Rows without an id come first; null texts are empty.
     """
-    of = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
-    buckets = min(BUCKETS, of["n"] // BUCKET_ROWS + 1)
-    width = ((of["high"] or 0) - (of["low"] or 0)) // buckets + 1
-    bucket = F.coalesce(F.floor((F.col("doc_id") - F.lit(of["low"] or 0)) / width), F.lit(0)).cast("int")
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), bucket.alias("bucket"))
+    rows = in_id_buckets(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     order = Window.orderBy("bucket")
     firsts = (rows.groupBy("bucket").agg(F.min("doc_id").alias("first_id"))
               .select("first_id", F.lag("bucket").over(order).alias("before"), F.max("bucket").over(

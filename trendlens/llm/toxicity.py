@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm.corpus import fit_logistic, is_held_out, labelled_sample, read_corpus
+from trendlens.llm.spot_signatures import COMMON_WORDS
 from trendlens.session import materialize
 
 #: Words that insult in most texts, with all their endings.
@@ -33,24 +34,31 @@ CLASSES = {
     "harm": "kill hurt destroy murder beat shoot töten umbringen tuer frapper matar golpear",
     "target": "you your yourself he she they du ihr dich dir tu vous toi te usted ustedes",
     "negation": "not never isn't aren't don't nicht kein keine niemals jamais nunca",
+    "contest": "game match chess race cards quiz spiel schach rennen partie échecs course partido juego ajedrez carrera",
     "report": "said says called wrote quoted claimed sagte schrieb nannte dit écrit disait dijo escribió llamó",
 }
 THREAT_WEIGHT = 3.0
+#: Lengths of the word beginnings that are learned; shorter words are learned whole.
 SHORTEST, LONGEST = 4, 12
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
 END = ".!?;\n"
+#: Never learned as insults.
+NO_INSULTS = {*END, *COMMON_WORDS}
 #: Words that one task remembers before it starts anew.
 REMEMBERED = 500_000
 
-# A transducer maps (state, class of the word) to (next state, factor on the weight of an insult, own weight).
+# A transducer maps (state, class of the word) to (next state, factor on weights, own weight).  The word that
+# completes a threat is its target, so factors on targets change the weight of threats.
 # State 0 is the start; a pair that isn't listed keeps the state and changes no weight.
 NEGATION = {(s, "negation"): (3, 1.0, 0.0) for s in range(4)} | {
-    (s, c): (s - 1, 0.4 if c == "insult" else 1.0, 0.0)
-    for s in (1, 2, 3) for c in ("insult", "target", "intent", "harm", "report", "other")}
-REPORTED = {(0, "report"): (1, 1.0, 0.0), (1, "insult"): (1, 0.6, 0.0)}
+    (s, c): (s - 1, 0.4 if c in ("insult", "target") else 1.0, 0.0)
+    for s in (1, 2, 3) for c in ("insult", "target", "intent", "harm", "contest", "report", "other")}
+REPORTED = {(0, "report"): (1, 1.0, 0.0), (1, "insult"): (1, 0.6, 0.0), (1, "target"): (1, 0.6, 0.0)}
 TARGETED = {(0, "target"): (1, 1.0, 0.0), (1, "insult"): (1, 1.3, 0.0)}
-THREAT = {(0, "intent"): (1, 1.0, 0.0), (1, "harm"): (2, 1.0, 0.0), (2, "target"): (0, 1.0, THREAT_WEIGHT)}
-WORD_CLASSES = ("insult", "intent", "harm", "target", "negation", "report", "other")
+THREAT = {(0, "intent"): (1, 1.0, 0.0), (1, "harm"): (2, 1.0, 0.0), (2, "target"): (3, 1.0, THREAT_WEIGHT),
+          # Who will beat somebody at a game means no harm.
+          (3, "contest"): (0, 1.0, -THREAT_WEIGHT), (3, "intent"): (1, 1.0, 0.0), (3, "harm"): (2, 1.0, 0.0)}
+WORD_CLASSES = ("insult", "intent", "harm", "target", "negation", "contest", "report", "other")
 
 
 def compose(*machines: dict) -> list[dict[str, tuple[int, float, float]]]:
@@ -86,7 +94,7 @@ class Reader:
         found = self.known.get(word)
         if not found:
             found = ("other", 0.0)
-            for end in range(min(len(word), LONGEST), SHORTEST - 1, -1):
+            for end in range(min(len(word), LONGEST), min(len(word), SHORTEST) - 1, -1):
                 if weight := self.lexicon.get(word[:end]):
                     found = ("insult", weight)
                     break
@@ -109,7 +117,7 @@ class Reader:
             if name == "other" and not state:
                 continue
             state, factor, own = GRAMMAR[state][name]
-            clause += weight * factor + own
+            clause = max(0.0, clause + (weight + own) * factor)
         return weights + [clause] * bool(clause)
 
 
@@ -139,8 +147,8 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
         for batch in batches:
             toxic, clean = Counter(), Counter()
             for text, label in zip(batch.text, batch.label, strict=True):
-                words = {w for w in TOKEN.findall(text.lower()) if len(w) >= SHORTEST}
-                found = {w[:end] for w in words for end in range(SHORTEST, min(len(w), LONGEST) + 1)}
+                words = set(TOKEN.findall(text.lower())) - NO_INSULTS
+                found = {w[:end] for w in words for end in range(min(len(w), SHORTEST), min(len(w), LONGEST) + 1)}
                 (toxic if label else clean).update(found)
             if terms := list(toxic | clean):
                 yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms],
