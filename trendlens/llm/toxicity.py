@@ -169,15 +169,17 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 12_000) -> tuple[dict[str, float], list[float]]:
     """Learn the lexicon and the curve from clause weights to a probability.
 
-    Learns from about ``per_class`` labelled documents of either class, half for
-    the lexicon and half for the curve.  Without labels only the common insults
+    Learns from about ``per_class`` labelled documents of either class.  The curve
+    is fitted to one half with the insults that the other half taught, so that it
+    meets new texts; the lexicon then takes in the insults of both.  Without labels only the common insults
     are known and every text gets the same score.
     """
     sample = labelled_sample(docs, labels, "toxic", per_class)
     lexicon = {word[:LONGEST]: INSULT_WEIGHT for word in INSULTS} | learn_insults(sample.where("part = 0"))
     rest = (sample.where("part = 1").select("label", clause_features(F.col("text"), lexicon).alias("of"))
             .select("label", "of.*").toPandas())
-    return lexicon, fit_logistic(rest[["strongest", "total"]].to_numpy(), rest.label.to_numpy())
+    curve = fit_logistic(rest[["strongest", "total"]].to_numpy(), rest.label.to_numpy())
+    return lexicon | learn_insults(sample), curve
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
