@@ -64,6 +64,20 @@ def test_metrics_upsert_replaces_replayed_lines(spark, scratch_dir):
     assert got == [(1, 0, 10), (1, 1, 25), (1, 2, 30), (2, 0, 5)]
 
 
+def data_files(path: str) -> int:
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names)
+
+
+def test_metrics_log_has_few_files_a_run(spark, scratch_dir):
+    from trendlens.schemas import BATCH_METRICS
+    # Metrics lines made up for the test: 30 runs of 40 batches.
+    lines = [(run, batch, batch + 1, 10, 1.0, 2.0, 3.0, 1, 100.0 + batch) for run in range(30) for batch in range(40)]
+    spark.createDataFrame(lines, BATCH_METRICS).write.parquet(f"{scratch_dir}/batch_metrics.parquet")
+    log = rl.metrics_log_dedup(spark, scratch_dir, f"{scratch_dir}/log")
+    assert sorted(map(tuple, log.collect())) == lines
+    assert data_files(f"{scratch_dir}/log") <= 30 + 8  # one a run, and one more wherever a task's range ends
+
+
 def test_board_state_merge_replaces_older_counts(spark, scratch_dir):
     import datetime as dt
     from trendlens.operators.boards import board_items, latest_updates

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -32,15 +33,16 @@ def upsert_partitioned(spark: SparkSession, updates: DataFrame, path: str, parti
     write).  Only partitions named by the updates are read back and replaced
     (dynamic partition overwrite), so the rest of the log is never rewritten.
     The merged rows are checkpointed before the write, so the job does not read
-    the files it is replacing.  They are written as the merge left them (spread
-    by key), not gathered per partition, so a partition holding a third of the
-    log is still written by many tasks.
+    the files it is replacing.  Each task writes a range of them in the order of
+    the partitions.  So small partitions get one file or two, however many tasks
+    write, and one that holds a third of the log is still written by many tasks.
     """
     touched = updates.select(partition_col).distinct()
     existing = read_published(spark, path, schema, fmt)
     existing = existing.join(touched, on=partition_col, how="left_semi")
     merged = materialize(merge(existing.unionByName(updates.select(*schema.fieldNames()))))
-    (merged.write.mode("overwrite")
+    others = [name for name in merged.columns if name != partition_col]
+    (merged.repartitionByRange(partition_col, F.xxhash64(*others)).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col)
            .format(fmt).save(path))
