@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.conftest import documents, words
+from trendlens.llm import shingle_join
 from trendlens.llm.shingle_join import fragment_keys, shingle_groups, similar_documents
 
 
@@ -62,6 +63,27 @@ def test_groups_equal_comparing_all_pairs(spark, scratch_dir, crowd):
     assert len({component for _, component in found.values()}) < len(texts) - 60
 
 
+def test_large_crowd_splits_into_few_rows(spark):
+    """Near copies of one set are hardly ever repeated for the shingles that they lack or add."""
+    pick, members = random.Random(3), []
+    for i in range(300):
+        lost = pick.randrange(0, 40)
+        parts = sorted(set(range(400)) - set(range(start := pick.randrange(360), start + lost))) + [1000 * (i + 1) + k for k in range(lost)]
+        members.append((1, i, len(parts), parts))
+    links, finer = shingle_join._thinned(spark.createDataFrame(members, "crowd bigint, set_id bigint, size bigint, parts array<bigint>"))
+    assert links.count() > 100
+    assert finer.count() < 10 * len(members)
+
+
+def test_candidates_are_found_in_several_scans(spark, scratch_dir, monkeypatch):
+    texts = dict(enumerate(near_copies(1, 20, 80) + near_copies(2, 20, 60)))
+    for scans in (8, 1):  # all parts are sent to the tasks, or the texts are joined in one go
+        monkeypatch.setattr(shingle_join, "SMALL_TABLE", 10)
+        monkeypatch.setattr(shingle_join, "SCANS", scans)
+        found = similar_documents(documents(spark, texts), f"{scratch_dir}/{scans}").collect()
+        assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == groups(texts)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.integers(9, 400), st.integers(0, 2**32), st.floats(0, 1))
 def test_similar_sets_share_a_fragment(size, seed, skew):

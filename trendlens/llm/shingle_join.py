@@ -40,8 +40,12 @@ CROWD_SHINGLES = 4_000_000
 #: Characters of text hashed at once, and cells of one fragment's table; both bound a task's memory.
 CHUNK_CHARS = 4_000_000
 CELLS = 1 << 23
-#: Tables of candidates up to this many rows are sent to every task.
+#: Keys are dealt into 2 ** BIN_BITS bins; inside one, 32 more bits tell them apart.
+BIN_BITS = 10
+#: Rows of a table of candidates that are sent to every task at once.
 SMALL_TABLE = 1_000_000
+#: Times that the texts are read to find the candidates; for more of them, texts are sorted by place.
+SCANS = 8
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -115,7 +119,30 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part, sets in _sets(batches):
         yield pd.DataFrame({"doc_id": part.doc_id.astype("Int64").to_numpy(), "place": part.place.to_numpy(), "n_shingles": list(map(len, sets)),
-                            "set_id": list(map(_set_id, sets)), "keys": [fragment_keys(x).view(np.int64) for x in sets]})
+                            "set_id": list(map(_set_id, sets))})
+
+
+def _deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The keys of all sets, dealt into bins: a row holds many keys and the set of each, which takes 12 bytes a key."""
+    for _, sets in _sets(batches):
+        found = {_set_id(x): fragment_keys(x) for x in sets}
+        keys, ids = np.concatenate(list(found.values())), np.repeat(np.array(list(found), np.int64), list(map(len, found.values())))
+        order = np.argsort(keys)
+        keys, ids = keys[order], ids[order]
+        bins, starts = np.unique(keys >> np.uint64(64 - BIN_BITS), return_index=True)
+        if len(bins):
+            yield pd.DataFrame({"bin": bins.astype(np.int64), "keys": np.split(keys.astype(np.uint32).view(np.int32), starts[1:]),
+                                "sets": np.split(ids, starts[1:])})
+
+
+def _meet(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links from the smallest set with a key to all others that have it, for the keys of one bin."""
+    keys, sets = np.concatenate(rows["keys"].to_list()), np.concatenate(rows.sets.to_list())
+    order = np.lexsort((sets, keys))
+    keys, sets = keys[order], sets[order]
+    _, starts, holders = np.unique(keys, return_index=True, return_counts=True)
+    links = pd.DataFrame({"a": np.repeat(sets[starts], holders), "b": sets})
+    return links[links.a != links.b].drop_duplicates()
 
 
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,9 +181,10 @@ def _thinned(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     With ``far`` = 19 times a set's differences less its size, sets whose ``far``
     add up to 0 at most are similar, whatever they share; each of them is then
-    linked with the nearest one.  Other similar pairs share differences, at least
-    one in the first of them.  As most members lack a difference, a crowd that
-    shares one has at most half as many members.
+    linked with the nearest one.  In every other similar pair one set is farther
+    off than that, and both share many differences: at least one stands among the
+    first of either.  Shingles that most members lack come first, as few share
+    them.  A crowd that shares a difference has at most half as many members.
     """
     counts = crowds.groupBy("crowd").agg(F.count("*").alias("members"))
     held = crowds.select("crowd", F.explode("parts").alias("part")).groupBy("crowd", "part").agg(F.count("*").alias("holders"))
@@ -164,17 +192,20 @@ def _thinned(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
                 .groupBy("crowd").agg(F.collect_list("part").alias("majority")))
     most = F.coalesce("majority", F.array().cast("array<bigint>"))
     moved = materialize(crowds.join(majority, "crowd", "left").select(
-        "crowd", "set_id", "size", F.array_sort(F.concat(F.array_except("parts", most), F.array_except(most, "parts"))).alias("parts"))
+        "crowd", "set_id", "size",
+        F.concat(F.array_sort(F.array_except("parts", most)), F.array_sort(F.array_except(most, "parts"))).alias("parts"))
         .withColumn("far", SHARE * F.size("parts") - F.col("size")))
     nearest = moved.groupBy("crowd").agg(F.min(F.struct("far", "set_id")).alias("nearest"))
-    moved = moved.join(nearest, "crowd").withColumn("sum", F.col("far") + F.col("nearest.far"))
-    links = moved.where("sum <= 0 and set_id <> nearest.set_id").select(F.col("nearest.set_id").alias("a"), F.col("set_id").alias("b"))
-    common = F.greatest(F.lit(1), F.ceil(F.col("sum") / (2 * SHARE)))
+    ranged = moved.join(nearest, "crowd").withColumn("sum", F.col("far") + F.col("nearest.far"))
+    links = ranged.where("sum <= 0 and set_id <> nearest.set_id").select(F.col("nearest.set_id").alias("a"), F.col("set_id").alias("b"))
+    least = F.when(F.col("sum") > 0, F.col("sum")).otherwise(F.col("far") - F.col("nearest.far") + 1)
+    common = F.greatest(F.lit(1), F.ceil(least / (2 * SHARE)), F.size("parts") - F.floor(F.col("size") / PART))
     first = F.greatest(F.lit(0), F.size("parts") - common + 1).cast("int")
-    finer = moved.select(F.explode(F.slice("parts", F.lit(1), first)).alias("part"), "crowd", "set_id", "size", "parts")
-    finer = finer.withColumn("crowd", F.xxhash64("crowd", "part")).drop("part")
-    several = finer.groupBy("crowd").agg(F.count("*").alias("members")).where("members > 1").select("crowd")
-    return links, finer.join(several, "crowd", "left_semi")
+    shared = (ranged.select("crowd", "set_id", "sum", F.explode(F.slice("parts", F.lit(1), first)).alias("part"))
+              .select("crowd", "set_id", "sum", F.xxhash64("crowd", "part").alias("finer")))
+    several = shared.groupBy("finer").agg(F.count("*").alias("members"), F.max("sum").alias("sum")).where("members > 1 and sum > 0")
+    finer = shared.join(several, "finer", "left_semi").groupBy("crowd", "set_id").agg(F.collect_set("finer").alias("finer"))
+    return links, moved.join(finer, ["crowd", "set_id"]).select(F.explode("finer").alias("crowd"), "set_id", "size", "parts")
 
 
 def similar_sets(members: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -207,23 +238,23 @@ def similar_documents(docs: DataFrame, folder: str, crowd: int = CROWD) -> DataF
     ``folder``; equal sets are searched once.
     """
     texts = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("place"), F.col("text").cast("binary").alias("text"))
-    (texts.mapInPandas(_describe, "doc_id bigint, place bigint, n_shingles bigint, set_id bigint, keys array<bigint>")
+    (texts.mapInPandas(_describe, "doc_id bigint, place bigint, n_shingles bigint, set_id bigint")
      .write.parquet(f"{folder}/sets"))
     described = docs.sparkSession.read.parquet(f"{folder}/sets")
     rows = described.select("doc_id", "n_shingles", "set_id")
-    keys = described.select("set_id", F.explode("keys").alias("key"))
-    met = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    met = connected_components(
-        keys.join(met, "key").where("set_id > first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct())
+    bins = texts.select("text").mapInPandas(_deal, "bin bigint, keys array<int>, sets array<bigint>")
+    met = connected_components(bins.groupBy("bin").applyInPandas(_meet, "a bigint, b bigint"))
     crowds = met.select(F.col("node").alias("set_id"), F.col("root").alias("crowd")).unionByName(
         met.select(F.col("root").alias("set_id"), F.col("root").alias("crowd")).distinct())
 
     distinct = materialize(described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min("place").alias("place")))
     wanted = materialize(distinct.join(crowds, "set_id").select("place", "set_id", "crowd"))
-    wanted = F.broadcast(wanted) if wanted.count() <= SMALL_TABLE else wanted
-    (texts.join(wanted, "place").select("text", "set_id", "crowd")
-     .mapInPandas(_members, "crowd bigint, set_id bigint, size bigint, parts array<bigint>").write.parquet(f"{folder}/members"))
+    scans = -(-wanted.count() // SMALL_TABLE) or 1
+    parts = [F.broadcast(wanted.where(F.pmod(F.xxhash64("place"), F.lit(scans)) == i)) for i in range(scans)] if scans <= SCANS else [wanted]
+    for part in parts:
+        (texts.join(part, "place").select("text", "set_id", "crowd")
+         .mapInPandas(_members, "crowd bigint, set_id bigint, size bigint, parts array<bigint>").write.mode("append").parquet(f"{folder}/members"))
     roots = connected_components(similar_sets(docs.sparkSession.read.parquet(f"{folder}/members"), crowd))
 
     named = distinct.join(roots, distinct.set_id == roots.node, "left").select("set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
