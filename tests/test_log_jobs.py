@@ -99,3 +99,18 @@ def test_board_state_merge_replaces_older_counts(spark, scratch_dir):
                                latest_updates, schema)
     got = sorted((r.keyword, r.item_count, r.batch_id) for r in state.collect())
     assert got == [("j", 1, 3), ("k", 5, 4)]
+
+
+def test_board_state_has_few_files_a_run(spark, scratch_dir):
+    import datetime as dt
+    from trendlens.schemas import BOARD_ROWS
+    start = dt.datetime(2024, 6, 15, 18, 0)
+    window = (start, start + dt.timedelta(minutes=5))
+    # Published rows made up for the test: 30 runs count 20 keywords twice.
+    rows = [(run, "keywords", batch, start + dt.timedelta(minutes=batch), window, None, None, None, None, f"k{k}", batch + k)
+            for run in range(30) for batch in (1, 2) for k in range(20)]
+    spark.createDataFrame(rows, BOARD_ROWS).write.parquet(f"{scratch_dir}/board_rows.parquet")
+    state = bd.board_current_counts(spark, scratch_dir, f"{scratch_dir}/state")
+    found = sorted((row.run_id, row.current_count, row.keyword, row.last_batch_id) for row in state.collect())
+    assert found == [(run, 2 + k, f"k{k}", 2) for run in range(30) for k in range(20)]
+    assert data_files(f"{scratch_dir}/state") <= 30 + 8
