@@ -114,3 +114,45 @@ def test_board_state_has_few_files_a_run(spark, scratch_dir):
     found = sorted((row.run_id, row.current_count, row.keyword, row.last_batch_id) for row in state.collect())
     assert found == [(run, 2 + k, f"k{k}", 2) for run in range(30) for k in range(20)]
     assert data_files(f"{scratch_dir}/state") <= 30 + 8
+
+
+def test_logs_of_many_runs_have_few_folders(spark, scratch_dir):
+    import datetime as dt
+    from trendlens.schemas import BATCH_METRICS, BOARD_ROWS
+    from trendlens.sources.logs import LOG_GROUPS
+    start = dt.datetime(2024, 6, 15, 18, 0)
+    window = (start, start + dt.timedelta(minutes=5))
+    # Published rows and metrics lines made up for the test: 400 runs.
+    boards = [(run, "keywords", batch, start, window, None, None, None, None, "k", batch + run)
+              for run in range(400) for batch in (1, 2)]
+    lines = [(run, batch, batch + 1, 10, 1.0, 2.0, 3.0, 1, 100.0 + batch) for run in range(400) for batch in (1, 2)]
+    spark.createDataFrame(boards, BOARD_ROWS).write.parquet(f"{scratch_dir}/board_rows.parquet")
+    spark.createDataFrame(lines, BATCH_METRICS).write.parquet(f"{scratch_dir}/batch_metrics.parquet")
+    state = bd.board_current_counts(spark, scratch_dir, f"{scratch_dir}/state")
+    log = rl.metrics_log_dedup(spark, scratch_dir, f"{scratch_dir}/log")
+    assert sorted((row.run_id, row.current_count) for row in state.collect()) == [(run, run + 2) for run in range(400)]
+    assert sorted(map(tuple, log.collect())) == lines
+    for path in (f"{scratch_dir}/state", f"{scratch_dir}/log"):
+        assert sum("=" in name for name in os.listdir(path)) <= LOG_GROUPS <= 100
+        assert data_files(path) <= LOG_GROUPS + 8
+
+
+@pytest.mark.parametrize("folder_per_run", [False, True])
+def test_upsert_keeps_all_other_runs(spark, scratch_dir, folder_per_run):
+    from trendlens.operators.runlogs import latest_metric_lines
+    from trendlens.schemas import BATCH_METRICS
+    from trendlens.sources.logs import upsert_partitioned
+
+    def lines(runs, count, written):
+        # Metrics lines made up for the test.
+        return spark.createDataFrame([(run, 0, 1, count, 1.0, 2.0, 3.0, 1, written) for run in runs], BATCH_METRICS)
+
+    path = f"{scratch_dir}/log"
+    if folder_per_run:
+        lines(range(100), 10, 100.0).write.partitionBy("run_id").parquet(path)
+    else:
+        upsert_partitioned(spark, lines(range(100), 10, 100.0), path, "run_id", latest_metric_lines, BATCH_METRICS)
+    log = upsert_partitioned(spark, lines([7, 200], 25, 130.0), path, "run_id", latest_metric_lines, BATCH_METRICS)
+    assert log.columns == BATCH_METRICS.fieldNames()
+    assert sorted((row.run_id, row.record_count) for row in log.collect()) == [
+        (run, 25 if run in (7, 200) else 10) for run in [*range(100), 200]]

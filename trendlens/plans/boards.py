@@ -40,9 +40,9 @@ def board_current_counts(spark: SparkSession, data_dir: str, state_path: str | N
     """Current count per (run, board, window, item): its latest publication wins.
 
     The published rows are merged into a state table keyed by run, window and
-    item (partitioned by run): each key keeps only its latest update, so a
-    newer publication replaces the older count and only the runs touched are
-    rewritten.  The state is read back as current counts.
+    item (partitioned by groups of runs): each key keeps only its latest update,
+    so a newer publication replaces the older count and only the groups touched
+    are rewritten.  The state is read back as current counts.
     """
     items = _items(spark, data_dir)
     path = state_path or run_folder(spark, "board-state")

@@ -21,7 +21,7 @@ def metrics_log_dedup(spark: SparkSession, data_dir: str, log_path: str | None =
     """Upsert the metrics log so each (run, micro-batch) keeps exactly one line, the latest write.
 
     The lines are merged into a log keyed by run and batch id (partitioned by
-    run); a replayed batch replaces its earlier line instead of adding one.
+    groups of runs); a replayed batch replaces its earlier line instead of adding one.
     The log is read back as the result.
     """
     lines = load(spark, data_dir, "batch_metrics")
